@@ -26,9 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.10g}")
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
