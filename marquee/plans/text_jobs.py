@@ -33,15 +33,19 @@ def document_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def conversation_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per conversation: roles in turn order joined with '|' (missing roles as NA), and the turn count."""
+    """Per conversation: roles in turn order joined with '|' (missing roles as NA), and the turn count.
+
+    Rows without a turn number go last; equal turns are ordered by role, missing roles last.
+    """
     conv = read_table(spark, base_dir, "conversations")
-    ordered = F.sort_array(F.collect_list(F.struct("turn", F.col("role").isNull().alias("_nullRole"), "role")))
+    ordered = F.sort_array(F.collect_list(F.struct(
+        F.col("turn").isNull().alias("_nullTurn"), "turn", F.col("role").isNull().alias("_nullRole"), "role")))
     out = conv.groupBy("conv_id").agg(ordered.alias("_turns"), F.count(F.lit(1)).alias("turns"))
     return out.select("conv_id", collapse_list(F.col("_turns.role"), "|", "NA").alias("roles"), "turns")
 
 
 COLLAPSE_LISTS_SQL = """
-SELECT conv_id, string_agg(COALESCE(role, 'NA'), '|' ORDER BY turn, role NULLS LAST) AS roles, count(*) AS turns
+SELECT conv_id, string_agg(COALESCE(role, 'NA'), '|' ORDER BY turn NULLS LAST, role NULLS LAST) AS roles, count(*) AS turns
 FROM conversations GROUP BY conv_id
 """
 
