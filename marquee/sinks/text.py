@@ -27,13 +27,15 @@ def write_tsv(df: DataFrame, path: str, null_text: str = "NA") -> str:
 
 
 def read_tsv_fields(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written TSV back as text: header lines dropped, fields split on tabs and unquoted."""
-    header = "\t".join(columns)
-    lines = spark.read.text(path).where(F.col("value") != header)
-    fields = F.split(F.col("value"), "\t", -1)
+    """Read a written TSV back as text fields: header lines skipped, quoted fields unquoted.
 
-    def unquote(c):
-        quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-        return F.when(quoted, F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c)
-
-    return lines.select(*[unquote(F.get(fields, i)).alias(name) for i, name in enumerate(columns)])
+    Nothing is converted: ``NA`` stays the text ``NA``, and an empty field is
+    the empty string.  Quoted fields may hold tabs and line breaks.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    fields = (spark.read.schema(schema)
+              .option("sep", "\t").option("header", True).option("multiLine", True)
+              .option("quote", '"').option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .csv(path))
+    return fields.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
