@@ -14,7 +14,7 @@ from marquee.functions.dates import parse_local_timestamp, readable_local_timest
 from marquee.functions.numbers import read_double, read_int
 from marquee.operators import grouping, reshape, schema
 from marquee.operators.quality import failing_columns
-from marquee.session import run_dir, run_suffix
+from marquee.session import run_dir, run_suffix, shared_dir
 from marquee.sinks.tables import CREATE_IF_NEEDED, WRITE_APPEND, load_table
 from marquee.sources.tables import read_table, revenue_text_columns
 
@@ -146,7 +146,8 @@ def quarantine_checks(raw: DataFrame) -> F.Column:
 def split_quarantine(raw: DataFrame, revenue_table: str, quarantine_table: str,
                      location: str | None = None) -> DataFrame:
     """Write failing rows unchanged to the quarantine table, load the others; return the failure report."""
-    checked = raw.withColumn("_bad", quarantine_checks(raw))
+    shared_dir(raw.sparkSession)
+    checked = raw.withColumn("_bad", quarantine_checks(raw)).checkpoint()
     failing = checked.where(F.size("_bad") > 0)
     passing = checked.where(F.size("_bad") == 0).drop("_bad")
     loc = (lambda t: f"{location.rstrip('/')}/{t}") if location else (lambda t: None)
