@@ -10,9 +10,11 @@ huge share of all hits is spread over many tasks:
 1. Each hit in the last ``gap`` of a day is copied, as a ghost, into the next
    day's bucket.  Within a bucket, ``lag`` then sees every predecessor that
    could be closer than the gap, which is all a session start depends on.
-2. Within a bucket each hit takes the latest start at or before it.  Hits
-   before the bucket's first start continue the latest start of an earlier
-   day, found with a window over one row per (user, day).
+2. Within a bucket each hit takes the latest start at or before it, and the
+   hits are summed per (user, day, session) without a new shuffle.  The sum of
+   the hits before a day's first start continues the latest session of an
+   earlier day, found with a window over these per-session rows, which are
+   far fewer than the hits.
 """
 
 from __future__ import annotations
@@ -55,17 +57,19 @@ def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     running = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     assigned = (flagged.withColumn("_session", F.last("_start", ignorenulls=True).over(running))
                        .where(~F.col("_ghost")))
-
-    earlier_days = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (assigned.groupBy("user_id", "_day").agg(F.max("_start").alias("_last_start"))
-                     .withColumn("_carry", F.max("_last_start").over(earlier_days))
-                     .select("user_id", "_day", "_carry"))
-    located = (assigned.join(carry, ["user_id", "_day"], "left")
-                       .withColumn("_session", F.coalesce("_session", "_carry")))
-    sessions = located.groupBy("user_id", "_session").agg(
+    # Partial sessions per (user, day): already partitioned that way, so no new shuffle.  A NULL
+    # session collects the day's hits that continue a session started on an earlier day.
+    parts = assigned.groupBy("user_id", "_day", "_session").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum(F.col("is_pageview").cast("long")).alias("pageviews"),
     )
+    earlier = (Window.partitionBy("user_id").orderBy(F.col("_day"), F.col("_session").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    located = parts.withColumn("_session", F.coalesce("_session", F.last("_session", ignorenulls=True).over(earlier)))
+    sessions = located.groupBy("user_id", "_session").agg(
+        F.sum("hits").alias("hits"),
+        F.sum("pageviews").alias("pageviews"),
+    )
     return sessions.select("user_id", "_session.*", "hits", "pageviews")
 
 
