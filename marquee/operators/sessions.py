@@ -40,7 +40,7 @@ def _gap(seconds: int) -> Column:
 
 def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """One row per session: user_id, start_ts, start_hit_id, dimensions of the first hit,
-    hits and pageviews.  ``hits`` must already hold one row per hit_id."""
+    hits, pageviews and end_ts (its last hit).  ``hits`` must already hold one row per hit_id."""
     base = hits.select("user_id", "ts", "hit_id", "is_pageview", *DIMENSIONS).withColumn("_day", F.to_date("ts"))
     next_day_start = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
     ghosts = (base.where(F.col("ts") >= next_day_start - _gap(gap_seconds))
@@ -62,6 +62,7 @@ def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     parts = assigned.groupBy("user_id", "_day", "_session").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum(F.col("is_pageview").cast("long")).alias("pageviews"),
+        F.max("ts").alias("end_ts"),
     )
     earlier = (Window.partitionBy("user_id").orderBy(F.col("_day"), F.col("_session").asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -69,8 +70,9 @@ def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     sessions = located.groupBy("user_id", "_session").agg(
         F.sum("hits").alias("hits"),
         F.sum("pageviews").alias("pageviews"),
+        F.max("end_ts").alias("end_ts"),
     )
-    return sessions.select("user_id", "_session.*", "hits", "pageviews")
+    return sessions.select("user_id", "_session.*", "hits", "pageviews", "end_ts")
 
 
 def report_dimensions(sessions: DataFrame) -> DataFrame:

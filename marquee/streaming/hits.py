@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from marquee.operators.sessions import first_arrivals, sessionize, visit_metrics
 from marquee.sources.tables import SCHEMAS
@@ -102,23 +102,88 @@ def read_delay_report(spark: SparkSession, report: str) -> DataFrame:
             .select("date", "hits", "late", "max_delay_s"))
 
 
-def live_visit_metrics(spark: SparkSession, source: str, landed: str, report: str, checkpoint: str,
+SESSION_DDL = ("user_id bigint, start_ts timestamp_ntz, start_hit_id bigint, pagePath string, source string, "
+               "medium string, region string, city string, country string, hits bigint, pageviews bigint, "
+               "end_ts timestamp_ntz, date date, batch_id bigint")
+REPORT_DDL = ("date date, landingPagePath string, medium string, sourceMedium string, region string, city string, "
+              "country string, users bigint, sessions bigint, pageviews bigint, bounceRate double, batch_id bigint")
+MANIFEST_DDL = "date date, batch_id bigint"
+GAP_SECONDS = 1800
+
+
+def _newest(df: DataFrame, manifest: DataFrame, before: int | None = None) -> DataFrame:
+    """Rows of the newest version of every date, as recorded in the manifest (optionally before a batch)."""
+    if before is not None:
+        manifest = manifest.where(F.col("batch_id") < before)
+    newest = manifest.groupBy("date").agg(F.max("batch_id").alias("batch_id"))
+    return df.join(newest, ["date", "batch_id"], "left_semi")
+
+
+def update_visit_metrics(new: DataFrame, batch_id: int, landed: str, sessions_path: str, report: str,
+                         manifest_path: str) -> None:
+    """Fold the newly landed hits ``new`` of one micro-batch into the sessions and the report.
+
+    Only users with new hits are re-sessionized, and only from the start of
+    their first session a new hit can join (one ending less than the gap before
+    the user's earliest new hit), since earlier session boundaries cannot
+    change.  The start dates of replaced and rebuilt sessions are rewritten as a
+    new version, for sessions and report alike; the manifest, written last,
+    names the versions readers should use.
+    """
+    spark = new.sparkSession
+    gap = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
+    manifest = spark.read.schema(MANIFEST_DDL).parquet(manifest_path)
+    sessions_now = _newest(spark.read.schema(SESSION_DDL).parquet(sessions_path), manifest, batch_id).drop("batch_id")
+
+    touched = new.groupBy("user_id").agg(F.min("ts").alias("_firstNew"))
+    open_sessions = (sessions_now.join(touched, "user_id")
+                     .where(F.col("end_ts") >= F.col("_firstNew") - gap)
+                     .groupBy("user_id").agg(F.min("start_ts").alias("_openStart")))
+    starts = (touched.join(open_sessions, "user_id", "left")
+              .select("user_id", F.least("_firstNew", F.coalesce("_openStart", "_firstNew")).alias("_from"))
+              .checkpoint())
+    earliest = starts.agg(F.min("_from")).first()[0]
+    if earliest is None:
+        return
+
+    hits = (read_landed(spark, landed, landed_schema())
+            .where((F.col("batch_id") <= batch_id) & (F.col("date") >= F.lit(earliest).cast("date")))
+            .join(starts, "user_id").where(F.col("ts") >= F.col("_from"))
+            .select(*hit_schema().fieldNames()))
+    rebuilt = sessionize(hits, GAP_SECONDS).withColumn("date", F.to_date("start_ts"))
+    replaced = sessions_now.join(starts, "user_id").where(F.col("start_ts") >= F.col("_from"))
+    days = [r[0] for r in replaced.select("date").union(rebuilt.select("date")).distinct().collect()]
+    if not days:
+        return
+
+    kept = (sessions_now.where(F.col("date").isin(days)).join(starts, "user_id", "left")
+            .where(F.col("_from").isNull() | (F.col("start_ts") < F.col("_from"))).drop("_from"))
+    write_batch(kept.unionByName(rebuilt), sessions_path, batch_id, ["date"])
+    current = spark.read.schema(SESSION_DDL).parquet(sessions_path).where(F.col("batch_id") == batch_id)
+    write_batch(visit_metrics(current), report, batch_id, ["date"])
+    write_batch(spark.createDataFrame([(d,) for d in days], "date date"), manifest_path, batch_id)
+
+
+def live_visit_metrics(spark: SparkSession, source: str, work: str, checkpoint: str,
                        files_per_trigger: int | None = None, pattern: str | None = None):
-    """Keep the visits metrics current: each batch lands new hits and rebuilds the report version."""
+    """Keep the visits metrics current from the hit stream; state lives under ``work``."""
+    landed, sessions_path, report, manifest = (f"{work}/{part}" for part in ("landed", "sessions", "report", "manifest"))
     ensure_dataset(spark, landed, landed_schema())
+    ensure_dataset(spark, sessions_path, StructType.fromDDL(SESSION_DDL))
+    ensure_dataset(spark, report, StructType.fromDDL(REPORT_DDL))
+    ensure_dataset(spark, manifest, StructType.fromDDL(MANIFEST_DDL))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        land_first_arrivals(batch, batch_id, landed)
-        hits = read_first_arrivals(spark, landed)
-        metrics = visit_metrics(sessionize(hits))
-        metrics.write.mode("overwrite").parquet(f"{report}/batch_id={batch_id}")
+        new = land_first_arrivals(batch, batch_id, landed)
+        update_visit_metrics(new, batch_id, landed, sessions_path, report, manifest)
 
     return (read_hit_stream(spark, source, files_per_trigger, pattern).writeStream
             .foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def read_visit_metrics(spark: SparkSession, report: str) -> DataFrame:
-    versions = spark.read.parquet(report)
-    latest = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+def read_visit_metrics(spark: SparkSession, work: str) -> DataFrame:
+    """The current report: the newest version of every date."""
+    manifest = spark.read.schema(MANIFEST_DDL).parquet(f"{work}/manifest")
+    report = spark.read.schema(REPORT_DDL).parquet(f"{work}/report")
+    return _newest(report, manifest).drop("batch_id")

@@ -36,9 +36,8 @@ def visits_stream_late_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = run_dir(spark, "visits-stream")
-    _run(hits.live_visit_metrics(spark, base_dir, f"{work}/landed", f"{work}/report",
-                                 f"{work}/checkpoint", pattern=HITS_FILE))
-    return hits.read_visit_metrics(spark, f"{work}/report").select(
+    _run(hits.live_visit_metrics(spark, base_dir, f"{work}/state", f"{work}/checkpoint", pattern=HITS_FILE))
+    return hits.read_visit_metrics(spark, f"{work}/state").select(
         *REPORT_KEYS, "users", "sessions", "pageviews", "bounceRate")
 
 

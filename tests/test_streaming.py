@@ -3,6 +3,7 @@
 import datetime
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import SCHEMAS
@@ -40,13 +41,22 @@ def test_live_metrics_follow_late_hits(spark, scratch_dir):
     source = f"{scratch_dir}/source"
     os.makedirs(source)
     _land(spark, [_hit(1, 1, 0, 0), _hit(2, 1, 50, 0)], source, "a")
-    work = [f"{scratch_dir}/landed", f"{scratch_dir}/report", f"{scratch_dir}/ckpt"]
+    work = [f"{scratch_dir}/state", f"{scratch_dir}/ckpt"]
     hits.live_visit_metrics(spark, source + "/*", *work).awaitTermination()
-    assert hits.read_visit_metrics(spark, work[1]).first().sessions == 2
+    assert hits.read_visit_metrics(spark, work[0]).first().sessions == 2
     # a late hit bridges the two sessions
     _land(spark, [_hit(3, 1, 25, 2000)], source, "b")
     hits.live_visit_metrics(spark, source + "/*", *work).awaitTermination()
-    assert hits.read_visit_metrics(spark, work[1]).first().sessions == 1
+    assert [r.sessions for r in hits.read_visit_metrics(spark, work[0]).collect()] == [1]
+    # a session before midnight swallows the next day's only session: that day's row disappears
+    _land(spark, [_hit(10, 7, 700, 0), _hit(11, 7, 760, 0)], source, "c")
+    hits.live_visit_metrics(spark, source + "/*", *work).awaitTermination()
+    rows = sorted((str(r.date), r.users, r.sessions) for r in hits.read_visit_metrics(spark, work[0]).collect())
+    assert rows == [("2022-07-01", 2, 2), ("2022-07-02", 1, 1)]
+    _land(spark, [_hit(12, 7, 730, 900)], source, "d")  # 00:10, exactly 30 minutes from both neighbours
+    hits.live_visit_metrics(spark, source + "/*", *work).awaitTermination()
+    rows = sorted((str(r.date), r.users, r.sessions) for r in hits.read_visit_metrics(spark, work[0]).collect())
+    assert rows == [("2022-07-01", 2, 2)]
 
 
 def test_late_hit_monitor(spark, scratch_dir):
@@ -74,3 +84,23 @@ def test_revenue_stream_exactly_once(spark, scratch_dir):
     revenue.revenue_stream(spark, source + "/*", table, checkpoint).awaitTermination()
     out = spark.read.parquet(table)
     assert sorted(r.rowNo for r in out.collect()) == [2, 2, 3]
+
+
+def test_live_metrics_over_many_batches_equal_batch_report(spark, data_root, scratch_dir):
+    from compare import assert_same
+    from marquee.plans import visits
+    from marquee.sources.tables import read_table
+
+    for folder in ("sf0.001", "odd"):
+        base = os.path.join(data_root, folder)
+        source = f"{scratch_dir}/{folder}/source"
+        all_hits = read_table(spark, base, "web_hits")
+        # six landing files in arrival order (a global window is fine on these few rows)
+        ordered = all_hits.withColumn("_part", F.ntile(6).over(Window.orderBy("received", "hit_id")))
+        for part in range(1, 7):
+            ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{source}/{part:02d}")
+        work = f"{scratch_dir}/{folder}/state"
+        hits.live_visit_metrics(spark, source + "/*", work, f"{scratch_dir}/{folder}/ckpt",
+                                files_per_trigger=1).awaitTermination()
+        report = hits.read_visit_metrics(spark, work).select(*visits.REPORT_COLUMNS)
+        assert_same(report, base, visits.VISITS_METRICS_SQL)
