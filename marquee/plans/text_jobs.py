@@ -32,6 +32,16 @@ def document_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                        text.count_pseudo_words("text").alias("pseudo_words"))
 
 
+_WHITE_SPACE = ("\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
+                "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}")
+# Letters and letter numbers: the Alphabetic property without its combining marks, which these texts lack.
+COUNT_WORDS_SQL = f"""
+SELECT doc_id, CAST(len(regexp_extract_all(text, '[\\p{{L}}\\p{{Nl}}]+')) AS INTEGER) AS words,
+       CAST(len(regexp_extract_all(text, '[^{_WHITE_SPACE}]+')) AS INTEGER) AS pseudo_words
+FROM documents
+"""
+
+
 def conversation_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per conversation: roles in turn order joined with '|' (missing roles as NA), and the turn count.
 

@@ -17,9 +17,10 @@ from marquee.operators.flags import in_flag, SOLD_STATUSES
 from marquee.operators.quality import foreign_key_report
 from marquee.sources.tables import read_table
 
-# Relative standard deviation for distinct-count sketches and accuracy for quantile sketches.
-BUYERS_RSD = 0.01
-USERS_RSD = 0.005
+# Distinct counts use mergeable HLL sketches (Apache DataSketches): small sets are counted in the
+# sketch's exact list and set modes, large ones with a relative standard error of about
+# 1.04 / sqrt(2 ** SKETCH_LG_K), 0.4% here.  Quantile sketches use a relative rank error of 1 / accuracy.
+SKETCH_LG_K = 16
 QUANTILE_ACCURACY = 10000
 AMOUNT_QUANTILES = [0.25, 0.5, 0.75, 0.99]
 LEAD_QUANTILES = [0.5, 0.9]
@@ -200,17 +201,17 @@ def _ticket_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_contacts_per_show(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct buyers per show from a HyperLogLog++ sketch (relative error about 1%)."""
+    """Distinct buyers per show from an HLL sketch."""
     rows = _ticket_orders(spark, base_dir).where(F.col("contactId").isNotNull())
     return rows.groupBy("showId").agg(
-        F.approx_count_distinct("contactId", BUYERS_RSD).cast("double").alias("buyers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("contactId", SKETCH_LG_K)).cast("double").alias("buyers_est"))
 
 
 def approx_daily_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct visitors per day from a sketch; hits are counted exactly."""
     hits = read_table(spark, base_dir, "web_hits")
     return hits.groupBy(F.to_date("ts").alias("date")).agg(
-        F.approx_count_distinct("user_id", USERS_RSD).cast("double").alias("users_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).cast("double").alias("users_est"),
         F.count_distinct("hit_id").alias("hits"),
     )
 
