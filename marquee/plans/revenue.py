@@ -164,7 +164,7 @@ def revenue_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements.  The lenient readers are spelled out as SQL expressions.
+# Plain SQL statements of the same results.  The lenient readers are spelled out as SQL expressions.
 
 _NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

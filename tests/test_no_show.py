@@ -1,4 +1,4 @@
-"""The no-show model is judged on tickets of later shows it never saw in training."""
+"""The no-show model is scored on tickets of later shows it never saw in training."""
 
 import os
 
