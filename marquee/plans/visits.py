@@ -42,7 +42,7 @@ def hit_sessions(hits: DataFrame, start=None) -> DataFrame:
         hits = since_day(hits, "ts", start, GAP_SECONDS)
     sessions = sessionize(first_arrivals(hits), GAP_SECONDS)
     if start is not None:
-        sessions = sessions.where(F.to_date("start_ts") >= F.lit(start).cast("date"))
+        sessions = sessions.where(F.to_date("start_ts") >= F.lit(str(start)).cast("date"))
     return sessions
 
 
@@ -52,7 +52,7 @@ def visits_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_for_days(hits: DataFrame, start, end, owner: str = OWNER, shift_days: int = DATE_SHIFT_DAYS) -> DataFrame:
     """The visits report for sessions starting in [start, end], dates shifted, owner tagged."""
-    sessions = hit_sessions(hits, start).where(F.to_date("start_ts") <= F.lit(end).cast("date"))
+    sessions = hit_sessions(hits, start).where(F.to_date("start_ts") <= F.lit(str(end)).cast("date"))
     report = visit_metrics(sessions)
     return (report.withColumn("date", F.date_add("date", shift_days))
                   .withColumn("owner", F.lit(owner))

@@ -16,6 +16,11 @@ def yesterday(today: datetime.date | None = None) -> datetime.date:
     return (today or datetime.date.today()) - datetime.timedelta(days=1)
 
 
+def _wall_clock(value: datetime.datetime, kind: str):
+    """A literal of ``kind`` from wall-clock text, independent of any time zone setting."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast(kind)
+
+
 def between_days(df: DataFrame, ts: str, start, end, margin_seconds: int = 0) -> DataFrame:
     """Rows whose ``ts`` calendar date lies in [start, end] (optionally widened before start).
 
@@ -25,13 +30,13 @@ def between_days(df: DataFrame, ts: str, start, end, margin_seconds: int = 0) ->
     lo = datetime.datetime.combine(_day(start), datetime.time()) - datetime.timedelta(seconds=margin_seconds)
     hi = datetime.datetime.combine(_day(end) + datetime.timedelta(days=1), datetime.time())
     kind = df.schema[ts].dataType.simpleString()
-    return df.where((F.col(ts) >= F.lit(lo).cast(kind)) & (F.col(ts) < F.lit(hi).cast(kind)))
+    return df.where((F.col(ts) >= _wall_clock(lo, kind)) & (F.col(ts) < _wall_clock(hi, kind)))
 
 
 def since_day(df: DataFrame, ts: str, start, margin_seconds: int = 0) -> DataFrame:
     lo = datetime.datetime.combine(_day(start), datetime.time()) - datetime.timedelta(seconds=margin_seconds)
     kind = df.schema[ts].dataType.simpleString()
-    return df.where(F.col(ts) >= F.lit(lo).cast(kind))
+    return df.where(F.col(ts) >= _wall_clock(lo, kind))
 
 
 def read_range(df: DataFrame, ts: str, columns: list[str], start=None, end=None) -> DataFrame:

@@ -147,7 +147,7 @@ def update_visit_metrics(new: DataFrame, batch_id: int, landed: str, sessions_pa
         return
 
     hits = (read_landed(spark, landed, landed_schema())
-            .where((F.col("batch_id") <= batch_id) & (F.col("date") >= F.lit(earliest).cast("date")))
+            .where((F.col("batch_id") <= batch_id) & (F.col("date") >= F.lit(earliest.date().isoformat()).cast("date")))
             .join(starts, "user_id").where(F.col("ts") >= F.col("_from"))
             .select(*hit_schema().fieldNames()))
     rebuilt = sessionize(hits, GAP_SECONDS).withColumn("date", F.to_date("start_ts"))
