@@ -238,3 +238,41 @@ def scan_lead_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("scans"),
         F.percentile_approx("lead", LEAD_QUANTILES, QUANTILE_ACCURACY).alias("_q"))
     return out.select("showId", "scans", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def normalized_channel(c="channel"):
+    """Sales channel as reported: trimmed and lower-cased, blank as NULL."""
+    cleaned = F.lower(F.trim(F.col(c)))
+    return F.when(cleaned != "", cleaned)
+
+
+def channel_sales_by_show(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per show and sales channel: tickets, sold tickets and their revenue, from the stock mart.
+
+    A ticket counts under the channel of the order the mart attributes it to;
+    tickets never ordered count under a NULL channel.
+    """
+    from marquee.plans.ticket_mart import ticket_inventory
+    tickets = read_table(spark, base_dir, "app_tickets").select(F.col("id").alias("ticketId"),
+                                                                 F.col("showId").alias("ticketShowId"))
+    mart = ticket_inventory(spark, base_dir).join(tickets, "ticketId")
+    return mart.groupBy(F.col("ticketShowId").alias("showId"), normalized_channel().alias("channel")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.sum("ticketsTotal").cast("long").alias("sold"),
+        F.coalesce(F.sum(F.when(F.col("ticketsTotal") == 1, F.col("totalAmount"))), F.lit(0))
+         .cast("decimal(31,2)").alias("soldAmount"),
+    )
+
+
+def _channel_sales_sql() -> str:
+    from marquee.plans.ticket_mart import TICKET_INVENTORY_SQL
+    return f"""
+SELECT t.showId, CASE WHEN lower(trim(m.channel)) <> '' THEN lower(trim(m.channel)) END AS channel,
+       count(*) AS tickets, CAST(sum(m.ticketsTotal) AS BIGINT) AS sold,
+       CAST(COALESCE(sum(CASE WHEN m.ticketsTotal = 1 THEN m.totalAmount END), 0) AS DECIMAL(31, 2)) AS soldAmount
+FROM ({TICKET_INVENTORY_SQL}) AS m JOIN app_tickets AS t ON t.id = m.ticketId
+GROUP BY 1, 2
+"""
+
+
+CHANNEL_SALES_BY_SHOW_SQL = _channel_sales_sql()

@@ -112,6 +112,22 @@ def top_landing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("date", "rank", "landingPagePath", "sessions")
 
 
+def site_section(path):
+    """First path segment of a landing page, lower-cased, without query string; '' for the home page."""
+    no_query = F.regexp_replace(F.coalesce(path, F.lit("")), r"[?#].*$", "")
+    return F.lower(F.coalesce(F.get(F.split(no_query, "/", 3), 1), F.lit("")))
+
+
+def section_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session start date and site section: sessions, users and bounce rate."""
+    sessions = report_dimensions(hit_sessions(read_table(spark, base_dir, "web_hits")))
+    return sessions.groupBy("date", site_section(F.col("landingPagePath")).alias("section")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        (F.sum((F.col("hits") == 1).cast("long")) * 100.0 / F.count(F.lit(1))).alias("bounceRate"),
+    )
+
+
 def hit_report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     hits = read_table(spark, base_dir, "web_hits")
     return hits.select("hit_id", "ts", shift_date("ts", DATE_SHIFT_DAYS).alias("report_date"))
@@ -165,6 +181,13 @@ SELECT date, CAST(rank AS INTEGER) AS rank, landingPagePath, sessions FROM (
   FROM sessions GROUP BY date, landingPagePath)
 WHERE rank <= 10
 """
+SECTION_VISITS_SQL = _SESSIONS_SQL + """
+SELECT date, lower(COALESCE(string_split(regexp_replace(COALESCE(landingPagePath, ''), '[?#].*$', ''), '/')[2], ''))
+         AS section,
+       count(*) AS sessions, count(DISTINCT user_id) AS users,
+       CAST(sum(CASE WHEN hits = 1 THEN 1 ELSE 0 END) AS DOUBLE) * 100.0 / count(*) AS bounceRate
+FROM sessions GROUP BY 1, 2
+"""
 SHIFT_DATE_SQL = "SELECT hit_id, ts, CAST(ts AS DATE) + 1 AS report_date FROM web_hits"
 FORMAT_EXPORT_LABEL_SQL = """
 SELECT start, "end", 'visits_web_' || strftime(start, '%Y%m%d') || '_' || strftime("end", '%Y%m%d') || '.csv' AS label
