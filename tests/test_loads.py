@@ -53,7 +53,8 @@ def test_quarantine_split(spark, scratch_dir):
 
     def row(no, **cells):
         values = {c: "1" for c in columns}
-        values.update(date="2022-07-01 12:00:00", **cells)
+        values["date"] = "2022-07-01 12:00:00"
+        values.update(cells)
         return tuple(["wb.xlsx", no] + [values[c] for c in columns])
 
     raw = spark.createDataFrame([row(2), row(3, total="n/a", date="gestern"), row(3, total="n/a", date="gestern"),
