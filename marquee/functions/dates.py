@@ -61,6 +61,26 @@ def parse_local_timestamp(c, tz: str = "Europe/Berlin") -> Column:
     )
 
 
+def local_day(c) -> Column:
+    """Calendar day of wall-clock text in any accepted shape (the local day, whatever the zone)."""
+    text = _col(c)
+    dashed_or_slashed = F.coalesce(
+        F.when(text.rlike(DASHED), F.try_make_timestamp_ntz(*_fields(text, DASHED, (1, 2, 3, 4, 5, 6)))),
+        F.when(text.rlike(SLASHED), F.try_make_timestamp_ntz(*_fields(text, SLASHED, (1, 2, 3, 4, 5, 7)))),
+    )
+    days = text.try_cast("double")
+    serial = F.when(text.rlike(SERIAL) & (days < SERIAL_LIMIT),
+                    F.date_add(F.lit(SERIAL_EPOCH).cast("date"),
+                               F.floor(F.round(days * _DAY_US) / _DAY_US).cast("int")))
+    return F.coalesce(F.to_date(dashed_or_slashed), serial)
+
+
+def _fields(text: Column, pattern: str, groups: tuple[int, ...]) -> list[Column]:
+    y, mo, d, h, mi, s = (F.regexp_extract(text, pattern, g) for g in groups)
+    seconds = F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
+    return [y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), seconds.cast("decimal(8,6)")]
+
+
 def readable_local_timestamp(c) -> Column:
     """True when the text has one of the accepted date shapes."""
     text = _col(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import parse_local_timestamp, readable_local_timestamp
+from marquee.functions.dates import local_day, parse_local_timestamp, readable_local_timestamp
 from marquee.functions.numbers import read_double, read_int
 from marquee.operators import grouping, reshape, schema
 from marquee.operators.quality import failing_columns
@@ -116,6 +116,21 @@ def revenue_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per local (Europe/Berlin) order day: rows, orders, tickets and total; unreadable dates form a NULL day.
+
+    Rows equal in workbook and sheet row count once.
+    """
+    raw = _positions(_raw(spark, base_dir)).withColumn("day", local_day("date"))
+    cleaned = clean_revenue_feed(raw)
+    return cleaned.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("orderId").alias("orders"),
+        F.sum("countTickets").cast("long").alias("tickets"),
+        F.sum("total").alias("total"),
+    )
+
+
 def organizer_settlement_by_adviser(spark: SparkSession, base_dir: str) -> DataFrame:
     cleaned = schema.clean_organizer(_positions(_organizer_raw(spark, base_dir)))
     return cleaned.groupBy("adviser").agg(
@@ -261,6 +276,12 @@ SELECT eventId, count(*) AS rows, count(DISTINCT orderId) AS orders, CAST(sum(co
        sum(total) AS total, sum(netPrice) AS net
 FROM c GROUP BY eventId
 """
+REVENUE_BY_DAY_SQL = f"""
+WITH c AS (SELECT {_revenue_select(False)} FROM (SELECT DISTINCT ON (workbook, rowNo) * FROM revenue_raw))
+SELECT CAST(timezone('Europe/Berlin', date) AS DATE) AS day, count(*) AS rows, count(DISTINCT orderId) AS orders,
+       CAST(sum(countTickets) AS BIGINT) AS tickets, sum(total) AS total
+FROM c GROUP BY 1
+"""
 ORGANIZER_SETTLEMENT_BY_ADVISER_SQL = f"""
 WITH c AS (SELECT {_organizer_select()} FROM (SELECT DISTINCT ON (workbook, rowNo) * FROM organizer_revenue_raw))
 SELECT adviser, count(DISTINCT eventId) AS events, CAST(sum(soldTickets) AS BIGINT) AS sold,

@@ -88,3 +88,8 @@ def test_export_label(spark):
 def test_shift_date(spark):
     df = spark.createDataFrame([(datetime.datetime(2022, 8, 31, 23, 59),)], "ts timestamp_ntz")
     assert df.select(dates.shift_date("ts", 1)).first()[0] == datetime.date(2022, 9, 1)
+
+
+def test_local_day(spark):
+    got = _one(spark, dates.local_day, ["2021-03-28 02:30:00", "2022/07/01 23:59", "44743.99", "junk", None])
+    assert got == [datetime.date(2021, 3, 28), datetime.date(2022, 7, 1), datetime.date(2022, 7, 1), None, None]

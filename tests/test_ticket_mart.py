@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import uuid
 
 from compare import assert_same
 from marquee.plans import ticket_mart
@@ -71,4 +72,8 @@ def test_refresh_publishes_whole_units(spark, scratch_dir):
     build(spark, scratch_dir)
     first = {r.ticketId: r.totalAmount for r in ticket_mart.sold_tickets_refresh(spark, scratch_dir).collect()}
     assert first[1] == 19 and first[4] == 0
+    name = f"mart_{uuid.uuid4().hex[:8]}"
+    ticket_mart.sold_tickets_refresh(spark, scratch_dir, name, f"{scratch_dir}/published")
+    again = ticket_mart.sold_tickets_refresh(spark, scratch_dir, name, f"{scratch_dir}/published")
+    assert again.count() == len(first)  # a rerun replaces, never appends
     assert_same(ticket_mart.sold_tickets_refresh(spark, scratch_dir), scratch_dir, ticket_mart.SOLD_TICKETS_REFRESH_SQL)
