@@ -103,12 +103,28 @@ def visits_daily_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_visit_table(spark, path)
 
 
+def top_per_group(df: DataFrame, group: str, item: str, order, k: int, buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows per ``group`` under a total ``order``, ranked 1..k in column ``rank``.
+
+    Two phases keep a group with very many items from landing in one task: the
+    top ``k`` within (group, hash bucket of the item), then the top ``k`` of
+    those few candidates per group.
+    """
+    bucket = F.pmod(F.hash(F.col(item)), F.lit(buckets))
+    first = Window.partitionBy(group, "_bucket").orderBy(*order)
+    candidates = (df.withColumn("_bucket", bucket)
+                    .withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= k)
+                    .drop("_bucket", "_rank"))
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+
+
 def top_landing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per day the ten landing pages with the most sessions."""
+    """Per day the ten landing pages with the most sessions (ties by path, missing path last)."""
     sessions = report_dimensions(hit_sessions(read_table(spark, base_dir, "web_hits")))
     counts = sessions.groupBy("date", "landingPagePath").agg(F.count(F.lit(1)).alias("sessions"))
-    ranking = Window.partitionBy("date").orderBy(F.col("sessions").desc(), F.col("landingPagePath").asc_nulls_last())
-    ranked = counts.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= TOP_PAGES)
+    order = [F.col("sessions").desc(), F.col("landingPagePath").asc_nulls_last()]
+    ranked = top_per_group(counts, "date", "landingPagePath", order, TOP_PAGES)
     return ranked.select("date", "rank", "landingPagePath", "sessions")
 
 

@@ -135,8 +135,15 @@ def update_visit_metrics(new: DataFrame, batch_id: int, landed: str, sessions_pa
     manifest = spark.read.schema(MANIFEST_DDL).parquet(manifest_path)
     sessions_now = _newest(spark.read.schema(SESSION_DDL).parquet(sessions_path), manifest, batch_id).drop("batch_id")
 
+    first_new = new.agg(F.min("ts")).first()[0]
+    if first_new is None:
+        return
+    # Sessions that ended more than a gap before the earliest new hit cannot change; the bound
+    # lets the Parquet reader skip their row groups.
+    reachable = sessions_now.where(
+        F.col("end_ts") >= F.lit(first_new.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz") - gap)
     touched = new.groupBy("user_id").agg(F.min("ts").alias("_firstNew"))
-    open_sessions = (sessions_now.join(touched, "user_id")
+    open_sessions = (reachable.join(touched, "user_id")
                      .where(F.col("end_ts") >= F.col("_firstNew") - gap)
                      .groupBy("user_id").agg(F.min("start_ts").alias("_openStart")))
     starts = (touched.join(open_sessions, "user_id", "left")
@@ -151,7 +158,7 @@ def update_visit_metrics(new: DataFrame, batch_id: int, landed: str, sessions_pa
             .join(starts, "user_id").where(F.col("ts") >= F.col("_from"))
             .select(*hit_schema().fieldNames()))
     rebuilt = sessionize(hits, GAP_SECONDS).withColumn("date", F.to_date("start_ts"))
-    replaced = sessions_now.join(starts, "user_id").where(F.col("start_ts") >= F.col("_from"))
+    replaced = reachable.join(starts, "user_id").where(F.col("start_ts") >= F.col("_from"))
     days = [r[0] for r in replaced.select("date").union(rebuilt.select("date")).distinct().collect()]
     if not days:
         return
