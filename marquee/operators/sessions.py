@@ -14,7 +14,9 @@ huge share of all hits is spread over many tasks:
    hits are summed per (user, day, session) without a new shuffle.  The sum of
    the hits before a day's first start continues the latest session of an
    earlier day, found with a window over these per-session rows, which are
-   far fewer than the hits.
+   far fewer than the hits.  That window is bounded per user whatever the hit
+   volume: a session start needs a gap of more than 30 minutes before it, so a
+   user starts at most 49 sessions a day.
 """
 
 from __future__ import annotations
