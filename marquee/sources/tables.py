@@ -46,6 +46,20 @@ SCHEMAS: dict[str, str] = {
     "app_order_promotion_references": "orderItemId bigint, promotionId bigint",
     "app_promotions": "id bigint, type string, name string, partnerId bigint",
     "ae_shows": "id bigint, no bigint, stage string, eventId bigint, startDate timestamp_ntz",
+    # lookup tables of the full ticket mart
+    "app_show_contingents": "id bigint, contingentId bigint",
+    "app_contingents": "id bigint, name string",
+    "app_show_seatmap_sections": "id bigint, stage string, seatmapSectionId bigint",
+    "app_seatmap_sections": "id bigint, no bigint, dtype string",
+    "app_seatmap_section_translation": "seatmapSectionId bigint, locale string, title string",
+    "ae_show_translations": "showId bigint, locale string, title string",
+    "ae_events": "id bigint, no bigint, organizerId bigint",
+    "ae_event_translations": "eventId bigint, locale string, title string",
+    "co_accounts": "id bigint, name string",
+    "ae_tariffs": "id bigint, no bigint",
+    "ae_tariff_translations": "tariff_id bigint, locale string, title string",
+    "app_show_prices": "tariffId bigint, amount bigint",
+    "app_access_starticket_show_contingents": "internalId bigint",
     # web tracking
     "web_hits": (
         "hit_id bigint, user_id bigint, ts timestamp_ntz, received timestamp_ntz, "
@@ -77,6 +91,14 @@ TICKETING_TABLES = (
 )
 
 
+LOOKUP_TABLES = (
+    "app_show_contingents", "app_contingents", "app_show_seatmap_sections", "app_seatmap_sections",
+    "app_seatmap_section_translation", "ae_show_translations", "ae_events", "ae_event_translations",
+    "co_accounts", "ae_tariffs", "ae_tariff_translations", "app_show_prices",
+    "app_access_starticket_show_contingents",
+)
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
