@@ -87,6 +87,12 @@ def ingest_revenue(raw: DataFrame, table: str, location: str | None = None) -> D
     return raw.sparkSession.table(table)
 
 
+def ingest_revenue_workbooks(spark: SparkSession, folder: str, table: str, location: str | None = None) -> DataFrame:
+    """Read a folder of revenue workbooks (every cell as text) and append them cleaned to ``table``."""
+    from marquee.sources.workbooks import read_workbooks
+    return ingest_revenue(read_workbooks(spark, folder, revenue_text_columns()), table, location)
+
+
 def revenue_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the revenue feed into a new revenue table; returns the appended rows."""
     table = f"revenue_{run_suffix()}"

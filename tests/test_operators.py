@@ -127,3 +127,9 @@ def test_foreign_key_report(spark):
     parent = spark.createDataFrame([(1,), (1,)], "id int")
     row = quality.foreign_key_report([("c", child, "fk", "p", parent, "id")]).first()
     assert tuple(row) == ("c.fk->p.id", 4, 1, 2)
+
+
+def test_collapse_columns_flattens_nested_lists(spark):
+    df = spark.createDataFrame([([["a", None], ["b"]], [1, None]), ([], None)], "tags array<array<string>>, n array<int>")
+    rows = reshape.collapse_columns(df, ["tags", "n"]).collect()
+    assert [tuple(r) for r in rows] == [("a|NA|b", "1|NA"), ("", None)]

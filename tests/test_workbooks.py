@@ -45,3 +45,24 @@ def test_read_workbook_folder(spark, scratch_dir):
         ("umsatz_2022-07.xlsx", 3, "44743.5", None, " Zürich\t"),
         ("umsatz_2022-07.xlsx", 5, None, "12.0", None),
     ]
+
+
+def test_ingest_workbook_folder(spark, scratch_dir):
+    import uuid
+
+    from marquee.plans.revenue import ingest_revenue_workbooks
+    from marquee.sources.tables import revenue_text_columns
+
+    columns = revenue_text_columns()
+    header = "".join(f'<c r="{chr(65 + i) if i < 26 else "A" + chr(65 + i - 26)}1" t="inlineStr"><is><t>{c}</t></is></c>'
+                     for i, c in enumerate(columns))
+    cells = {"date": "2022/07/01 12:00", "orderId": " 12.7 ", "eventName": "KINO Ä", "adviser": "Max"}
+    row = "".join(f'<c r="{chr(65 + i) if i < 26 else "A" + chr(65 + i - 26)}2" t="inlineStr"><is><t>{cells[c]}</t></is></c>'
+                  for i, c in enumerate(columns) if c in cells)
+    with open(os.path.join(scratch_dir, "umsatz.xlsx"), "wb") as f:
+        f.write(_book(f'<row r="1">{header}</row><row r="2">{row}</row>', []))
+    table = f"revenue_{uuid.uuid4().hex[:8]}"
+    out = ingest_revenue_workbooks(spark, scratch_dir, table, f"{scratch_dir}/table").first()
+    assert (out.workbook, out.rowNo, out.orderId, out.eventName, out.adviser, out.owner) == \
+        ("umsatz.xlsx", 2, 12, "kino ä", "max", "main")
+    assert out.date is not None
