@@ -25,12 +25,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _from_pattern(text: Column, pattern: str, groups: tuple[int, ...], tz: str) -> Column:
-    y, mo, d, h, mi, s = (F.regexp_extract(text, pattern, g) for g in groups)
-    seconds = F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
-    return F.when(text.rlike(pattern), F.try_make_timestamp(
-        y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"),
-        seconds.cast("decimal(8,6)"), F.lit(tz)))
+def _fields(text: Column) -> list[Column]:
+    """Year, month, day, hour, minute and seconds of text already matched by DASHED or SLASHED.
+
+    Both shapes are fixed-width, so the fields sit at fixed positions.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    seconds = F.when(F.length(text) == 19, part(18, 2)).otherwise(F.lit(0))
+    return [part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds.cast("decimal(8,6)")]
+
+
+def _from_pattern(text: Column, pattern: str, tz: str) -> Column:
+    return F.when(text.rlike(pattern), F.try_make_timestamp(*_fields(text), F.lit(tz)))
 
 
 def _from_serial(text: Column, tz: str) -> Column:
@@ -55,8 +63,8 @@ def parse_local_timestamp(c, tz: str = "Europe/Berlin") -> Column:
     """
     text = _col(c)
     return F.coalesce(
-        _from_pattern(text, DASHED, (1, 2, 3, 4, 5, 6), tz),
-        _from_pattern(text, SLASHED, (1, 2, 3, 4, 5, 7), tz),
+        _from_pattern(text, DASHED, tz),
+        _from_pattern(text, SLASHED, tz),
         _from_serial(text, tz),
     )
 
@@ -64,10 +72,7 @@ def parse_local_timestamp(c, tz: str = "Europe/Berlin") -> Column:
 def local_day(c) -> Column:
     """Calendar day of wall-clock text in any accepted shape (the local day, whatever the zone)."""
     text = _col(c)
-    dashed_or_slashed = F.coalesce(
-        F.when(text.rlike(DASHED), F.try_make_timestamp_ntz(*_fields(text, DASHED, (1, 2, 3, 4, 5, 6)))),
-        F.when(text.rlike(SLASHED), F.try_make_timestamp_ntz(*_fields(text, SLASHED, (1, 2, 3, 4, 5, 7)))),
-    )
+    dashed_or_slashed = F.when(text.rlike(DASHED) | text.rlike(SLASHED), F.try_make_timestamp_ntz(*_fields(text)))
     days = text.try_cast("double")
     serial = F.when(text.rlike(SERIAL) & (days < SERIAL_LIMIT),
                     F.date_add(F.lit(SERIAL_EPOCH).cast("date"),
@@ -75,12 +80,6 @@ def local_day(c) -> Column:
     return F.coalesce(F.to_date(dashed_or_slashed), serial)
 
 
-def _fields(text: Column, pattern: str, groups: tuple[int, ...]) -> list[Column]:
-    y, mo, d, h, mi, s = (F.regexp_extract(text, pattern, g) for g in groups)
-    seconds = F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
-    return [y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), seconds.cast("decimal(8,6)")]
-
-
 def readable_local_timestamp(c) -> Column:
     """True when the text has one of the accepted date shapes."""
     text = _col(c)

@@ -24,10 +24,14 @@ def _col(c) -> Column:
 
 
 def read_double(c, blanks: str = ASCII_BLANKS) -> Column:
-    """Decimal or exponent text, optionally padded with ``blanks``, as a double."""
+    """Decimal or exponent text, optionally padded with ``blanks``, as a double.
+
+    The cast itself ignores surrounding spaces and tabs, so text that passed
+    the pattern is cast as it is; other blank sets are stripped first.
+    """
     text = _col(c)
-    stripped = F.regexp_replace(text, f"^{blanks}+|{blanks}+$", "")
-    return F.when(text.rlike(f"^{blanks}*{DECIMAL_TEXT}{blanks}*$"), stripped.try_cast("double"))
+    castable = text if blanks == ASCII_BLANKS else F.regexp_replace(text, f"^{blanks}+|{blanks}+$", "")
+    return F.when(text.rlike(f"^{blanks}*{DECIMAL_TEXT}{blanks}*$"), castable.try_cast("double"))
 
 
 def truncate_to_int(d: Column) -> Column:
