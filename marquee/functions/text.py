@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space property (space, tab, line breaks, U+00A0, U+3000, ...).
+# Unicode White_Space property (space, tab, line breaks, U+00A0, U+3000, ...), as a regex class.
 WHITE_SPACE = r"\p{IsWhite_Space}"
-_EDGE_WHITE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+# The same 25 code points as characters: U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680,
+# U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE_CHARS = "".join(chr(c) for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                             0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 
 # German letters and their ASCII spellings, as used for warehouse-safe text.
 GERMAN_ASCII = [("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss"), ("Ä", "Ae"), ("Ö", "Oe"), ("Ü", "Ue")]
@@ -25,7 +28,7 @@ def _col(c) -> Column:
 
 def trim_unicode(c) -> Column:
     """Strip Unicode white space (not only ASCII blanks) from both ends."""
-    return F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def count_words(c) -> Column:
