@@ -25,6 +25,7 @@ def not_in(c, values) -> Column:
 
 
 def filter_not_in(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose ``column`` is not among ``values`` (NULL-safe, see :func:`not_in`)."""
     return df.where(not_in(column, values))
 
 

@@ -48,4 +48,5 @@ def section_status_flags(title="sectionTitle", status="currentPlace",
 
 
 def with_status_flags(df: DataFrame, status="currentPlace") -> DataFrame:
+    """Add the sales flags of :func:`status_flags` as columns."""
     return df.withColumns(status_flags(status))

@@ -55,12 +55,14 @@ def _titles(translations: DataFrame, key: str, alias: str, locale: str = GERMAN)
 
 
 def contingent_summary(t: dict[str, DataFrame]) -> DataFrame:
+    """Per show contingent: rows it adds to a ticket and its smallest contingent name."""
     contingents = t["app_contingents"].select(F.col("id").alias("_cid"), F.col("name").alias("contingentName"))
     rows = t["app_show_contingents"].join(contingents, F.col("contingentId") == F.col("_cid"), "left")
     return _summary(rows, "id", ["contingentName"], "contingent")
 
 
 def section_summary(t: dict[str, DataFrame]) -> DataFrame:
+    """Per show seat-map section (live only): rows it adds and its smallest (type, German title)."""
     live = t["app_show_seatmap_sections"].where(F.col("stage") == LIVE)
     sections = t["app_seatmap_sections"].select(F.col("id").alias("_sid"), F.col("no").alias("_sectionNo"), "dtype")
     titles = _titles(t["app_seatmap_section_translation"], "seatmapSectionId", "sectionTitle")
@@ -70,6 +72,7 @@ def section_summary(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def show_summary(t: dict[str, DataFrame]) -> DataFrame:
+    """Per live show: rows its titles, event, organizer and access contingents add, and the smallest of them."""
     shows = t["ae_shows"].where(F.col("stage") == LIVE).select(
         F.col("id").alias("_showId"), F.col("no").alias("showNo"), "eventId", "startDate")
     show_titles = _titles(t["ae_show_translations"], "showId", "showTitle")
@@ -86,6 +89,7 @@ def show_summary(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def tariff_summary(t: dict[str, DataFrame]) -> DataFrame:
+    """Per tariff id: rows its German titles and prices add, and the smallest (price, title)."""
     titles = _titles(t["ae_tariff_translations"], "tariff_id", "tariffTitle")
     prices = t["app_show_prices"].select(F.col("tariffId").alias("_priceTariff"), F.col("amount").alias("ticketprice"))
     rows = (t["ae_tariffs"].join(titles, F.col("no") == F.col("_tariffTitleNo"), "left")
@@ -189,6 +193,7 @@ def full_ticket_mart(t: dict[str, DataFrame], cutoff: str | None = CUTOFF) -> Da
 
 
 def read_full_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The ticketing and lookup tables under ``base_dir``, read with their declared schemas."""
     return read_tables(spark, base_dir, TICKETING_TABLES + LOOKUP_TABLES)
 
 

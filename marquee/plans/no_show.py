@@ -68,6 +68,7 @@ def ticket_features(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def no_show_pipeline(seed: int = 7) -> Pipeline:
+    """Channel encoding, feature vector and gradient-boosted trees, as one Spark ML pipeline."""
     return Pipeline(stages=[
         StringIndexer(inputCol="channel", outputCol="channelIndex", handleInvalid="keep"),
         OneHotEncoder(inputCols=["channelIndex"], outputCols=["channelVector"], handleInvalid="keep"),
@@ -87,6 +88,7 @@ def score_later_shows(features: DataFrame, split: str = SPLIT_DATE) -> DataFrame
 
 
 def no_show_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scanned-at-entry probability for sold tickets of shows from 2022 on, trained on earlier shows."""
     shared_dir(spark)
     features = ticket_features(read_tables(spark, base_dir)).checkpoint()
     return score_later_shows(features)

@@ -48,14 +48,17 @@ def clean_revenue_feed(raw: DataFrame) -> DataFrame:
 
 
 def clean_revenue_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order revenue feed typed (sales feed, Berlin dates, owner 'main')."""
     return clean_revenue_feed(_raw(spark, base_dir))
 
 
 def lowered_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order revenue feed with name columns and adviser lower-cased, nothing else changed."""
     return schema.lower_columns(_raw(spark, base_dir), is_sales=True)
 
 
 def revenue_without_adviser(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order revenue feed as a non-sales feed: every column but adviser."""
     return schema.keep_or_drop(_raw(spark, base_dir), "adviser", keep=False)
 
 
@@ -65,14 +68,17 @@ def first_revenue_row_per_order(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def stacked_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both revenue feeds stacked by column name; columns a feed lacks are NULL."""
     return reshape.stack_by_name(_raw(spark, base_dir), _organizer_raw(spark, base_dir))
 
 
 def trimmed_organizer_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The organizer feed with every text cell stripped of Unicode white space."""
     return schema.trim_columns(_organizer_raw(spark, base_dir))
 
 
 def clean_organizer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The organizer feed trimmed, typed and with names lower-cased."""
     return schema.clean_organizer(_organizer_raw(spark, base_dir))
 
 
@@ -112,6 +118,7 @@ def _positions(df: DataFrame) -> DataFrame:
 
 
 def revenue_by_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cleaned event id: rows, distinct orders, tickets, total and net (re-deliveries once)."""
     cleaned = clean_revenue_feed(_positions(_raw(spark, base_dir)))
     return cleaned.groupBy("eventId").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -138,6 +145,7 @@ def revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def organizer_settlement_by_adviser(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cleaned adviser: distinct events, sold tickets and revenue (re-deliveries once)."""
     cleaned = schema.clean_organizer(_positions(_organizer_raw(spark, base_dir)))
     return cleaned.groupBy("adviser").agg(
         F.count_distinct("eventId").alias("events"),
@@ -147,6 +155,7 @@ def organizer_settlement_by_adviser(spark: SparkSession, base_dir: str) -> DataF
 
 
 def revenue_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders found at two or more sheet positions, with how many different totals they carry."""
     cleaned = clean_revenue_feed(_raw(spark, base_dir)).where(F.col("orderId").isNotNull())
     out = cleaned.groupBy("orderId").agg(
         F.count_distinct("workbook", "rowNo").alias("positions"),
@@ -179,6 +188,7 @@ def split_quarantine(raw: DataFrame, revenue_table: str, quarantine_table: str,
 
 
 def revenue_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split the revenue feed: unreadable rows to a quarantine table, the rest loaded; returns the failures."""
     suffix = run_suffix()
     return split_quarantine(_raw(spark, base_dir), f"revenue_{suffix}", f"revenue_quarantine_{suffix}",
                             run_dir(spark, f"revenue-load-{suffix}"))

@@ -27,6 +27,7 @@ FROM (SELECT doc_id, unnest(runs) AS run, unnest(range(len(runs))) AS pos
 
 
 def document_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: runs of letters and runs of non-blank characters."""
     docs = read_table(spark, base_dir, "documents")
     return docs.select("doc_id", text.count_words("text").alias("words"),
                        text.count_pseudo_words("text").alias("pseudo_words"))
@@ -61,6 +62,7 @@ FROM conversations GROUP BY conv_id
 
 
 def ascii_last_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contact last names spelled in ASCII (German letters spelled out, other non-ASCII names NULL)."""
     contacts = read_table(spark, base_dir, "co_contacts")
     return contacts.select("id", "lastName", text.transliterate_ascii("lastName").alias("lastName_ascii"))
 
@@ -74,6 +76,7 @@ FROM (SELECT id, lastName, replace(replace(replace(replace(replace(replace(repla
 
 
 def protected_first_blank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with their first space replaced by a no-break space."""
     docs = read_table(spark, base_dir, "documents")
     return docs.select("doc_id", text.protect_first_blank("text").alias("text_out"))
 
@@ -93,6 +96,7 @@ def scrub_invalid_text(df: DataFrame) -> DataFrame:
 
 
 def scrubbed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with every text cell that is not valid UTF-8 set to NULL."""
     return scrub_invalid_text(read_table(spark, base_dir, "documents"))
 
 
@@ -100,6 +104,7 @@ SCRUB_INVALID_TEXT_SQL = "SELECT * FROM documents"
 
 
 def last_name_encoding_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encoding profile of contact last names."""
     return encoding_profile(read_table(spark, base_dir, "co_contacts"), "lastName")
 
 
@@ -114,6 +119,7 @@ GROUP BY class
 
 
 def last_name_charsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many contact last names each target character set can hold."""
     return charset_audit(read_table(spark, base_dir, "co_contacts"), "lastName")
 
 
@@ -144,6 +150,7 @@ FROM events
 
 
 def page_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored web pages decoded as UTF-8 text, with their length in code points."""
     pages = read_table(spark, base_dir, "pages")
     return utf8_bodies(pages, "html").select("page_id", F.col("html").alias("body"),
                                               F.char_length("html").alias("n_chars"))

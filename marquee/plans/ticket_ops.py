@@ -33,6 +33,7 @@ FILTER_SINCE_SQL = "SELECT * FROM app_orders WHERE orderDate >= TIMESTAMP '2021-
 
 
 def scanned_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticket: 1 when it was scanned at entry, else 0."""
     t = read_table(spark, base_dir, "app_tickets")
     return t.select("id", flags.present_flag("firstScanned").alias("scanned"))
 
@@ -41,6 +42,7 @@ FLAG_NOT_NULL_SQL = "SELECT id, CASE WHEN firstScanned IS NULL THEN 0 ELSE 1 END
 
 
 def ticket_status_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticket: its status and the 0/1 sales flags derived from it."""
     t = read_table(spark, base_dir, "app_tickets")
     return t.select("id", "currentPlace", *[c.alias(n) for n, c in flags.status_flags().items()])
 
@@ -133,6 +135,7 @@ FROM app_tickets
 
 
 def orders_with_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders tagged with the owner 'main'."""
     return tag_owner(read_table(spark, base_dir, "app_orders"), OWNER)
 
 
@@ -140,6 +143,7 @@ TAG_OWNER_SQL = "SELECT *, 'main' AS owner FROM app_orders"
 
 
 def order_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six orders with the smallest order number."""
     return reshape.head(read_table(spark, base_dir, "app_orders"), "no", PREVIEW_ROWS)
 
 
@@ -281,6 +285,7 @@ GROUP BY r.orderItemId
 
 
 def distinct_ticket_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ticket-to-order-item bridge without repeated rows."""
     return read_table(spark, base_dir, "app_order_ticket_references").distinct()
 
 

@@ -27,6 +27,7 @@ LEAD_QUANTILES = [0.5, 0.9]
 
 
 def show_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per show: stock, sold, per-status counts, scanned sold tickets and the scan rate."""
     t = read_table(spark, base_dir, "app_tickets")
     sold = in_flag("currentPlace", SOLD_STATUSES)
     out = t.groupBy("showId").agg(
@@ -61,6 +62,7 @@ def _items_per_order(items: DataFrame) -> DataFrame:
 
 
 def daily_order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order day and channel as stored: orders, order items and gross amount."""
     orders = read_table(spark, base_dir, "app_orders")
     per_order = _items_per_order(read_table(spark, base_dir, "app_order_items"))
     joined = orders.join(per_order, orders["no"] == per_order["orderId"], "left")
@@ -84,6 +86,7 @@ GROUP BY 1, 2
 
 
 def promotion_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per referenced promotion: its name and type, distinct order items and distinct tickets."""
     promo_items = read_table(spark, base_dir, "app_order_promotion_references").distinct()
     item_tickets = read_table(spark, base_dir, "app_order_ticket_references").distinct()
     items = promo_items.groupBy("promotionId").agg(F.count(F.lit(1)).alias("items"))
@@ -107,6 +110,7 @@ GROUP BY pr.promotionId, p.name, p.type
 
 
 def contact_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per buyer: names, orders, first and last order date, items and total spend."""
     orders = read_table(spark, base_dir, "app_orders").where(F.col("contactId").isNotNull())
     per_order = _items_per_order(read_table(spark, base_dir, "app_order_items"))
     joined = orders.join(per_order, orders["no"] == per_order["orderId"], "left")
@@ -136,6 +140,7 @@ GROUP BY o.contactId, c.firstName, c.lastName
 
 
 def ticket_rebookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickets in two or more order items, with their distinct orders and order-date span."""
     refs = read_table(spark, base_dir, "app_order_ticket_references").distinct()
     multi = (refs.groupBy("ticketId").agg(F.count(F.lit(1)).alias("items"))
                  .where(F.col("items") >= 2))
@@ -179,6 +184,7 @@ FOREIGN_KEYS = [
 
 
 def referential_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per foreign key of the ticketing snapshot: rows, NULL references and dangling references."""
     relations = [(child, read_table(spark, base_dir, child), column, parent, read_table(spark, base_dir, parent), pcol)
                  for child, column, parent, pcol in FOREIGN_KEYS]
     return foreign_key_report(relations)

@@ -47,6 +47,7 @@ def hit_sessions(hits: DataFrame, start=None) -> DataFrame:
 
 
 def visits_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users, sessions, pageviews and bounce rate per session start date and dimensions, over all hits."""
     return visit_metrics(hit_sessions(read_table(spark, base_dir, "web_hits"))).select(*REPORT_COLUMNS)
 
 
@@ -60,6 +61,7 @@ def report_for_days(hits: DataFrame, start, end, owner: str = OWNER, shift_days:
 
 
 def export_name(owner: str, start, end) -> str:
+    """Export name ``visits_{owner}_{yyyyMMdd}_{yyyyMMdd}`` of a report period."""
     s = datetime.date.fromisoformat(str(start)).strftime("%Y%m%d")
     e = datetime.date.fromisoformat(str(end)).strftime("%Y%m%d")
     return f"visits_{owner}_{s}_{e}"
@@ -85,6 +87,7 @@ def append_visit_days(hits: DataFrame, start, end, path: str) -> None:
 
 
 def read_visit_table(spark: SparkSession, path: str) -> DataFrame:
+    """The daily visits table in report column order."""
     schema = ("landingPagePath string, medium string, sourceMedium string, region string, city string, "
               "country string, users bigint, sessions bigint, pageviews bigint, bounceRate double, "
               "owner string, date date")
@@ -145,11 +148,13 @@ def section_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hit_report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hit with its report date (hit date plus one day)."""
     hits = read_table(spark, base_dir, "web_hits")
     return hits.select("hit_id", "ts", shift_date("ts", DATE_SHIFT_DAYS).alias("report_date"))
 
 
 def monthly_export_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month with hits: first and last day and the export file name."""
     hits = read_table(spark, base_dir, "web_hits")
     months = hits.select(F.trunc(F.to_date("ts"), "month").alias("start")).distinct()
     months = months.withColumn("end", F.last_day("start"))
@@ -157,11 +162,13 @@ def monthly_export_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landing_path_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hit's page path split on '/' into ten columns, the last holding the rest."""
     hits = read_table(spark, base_dir, "web_hits").select("hit_id", "pagePath")
     return split_columns(hits, "pagePath", "/", PATH_PARTS)
 
 
 def week_of_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits of 2022-07-01 to 2022-07-07 with the columns the visits report needs."""
     hits = read_table(spark, base_dir, "web_hits")
     return read_range(hits, "ts", ["hit_id", "user_id", "ts", "pagePath", "source", "medium", "region", "city",
                                    "country"], RANGE_START, RANGE_END)

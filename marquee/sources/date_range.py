@@ -13,6 +13,7 @@ def _day(value) -> datetime.date:
 
 
 def yesterday(today: datetime.date | None = None) -> datetime.date:
+    """The day before ``today`` (default: the current date)."""
     return (today or datetime.date.today()) - datetime.timedelta(days=1)
 
 
@@ -34,6 +35,7 @@ def between_days(df: DataFrame, ts: str, start, end, margin_seconds: int = 0) ->
 
 
 def since_day(df: DataFrame, ts: str, start, margin_seconds: int = 0) -> DataFrame:
+    """Rows whose ``ts`` is on or after the start of ``start`` (optionally widened before it)."""
     lo = datetime.datetime.combine(_day(start), datetime.time()) - datetime.timedelta(seconds=margin_seconds)
     kind = df.schema[ts].dataType.simpleString()
     return df.where(F.col(ts) >= _wall_clock(lo, kind))

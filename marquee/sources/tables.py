@@ -100,6 +100,7 @@ LOOKUP_TABLES = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of a landed table: ``{base_dir}/{name}.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -109,12 +110,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, names=TICKETING_TABLES) -> dict[str, DataFrame]:
+    """Several landed tables by name, each with its declared schema."""
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
 def revenue_text_columns() -> list[str]:
+    """The order revenue feed's cell columns, in sheet order."""
     return list(_REVENUE_TEXT_COLUMNS)
 
 
 def organizer_text_columns() -> list[str]:
+    """The organizer feed's cell columns, in sheet order."""
     return list(_ORGANIZER_TEXT_COLUMNS)

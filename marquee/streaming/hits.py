@@ -20,10 +20,12 @@ LATE_AFTER_SECONDS = 3600
 
 
 def hit_schema() -> StructType:
+    """Declared schema of a tracking hit."""
     return StructType.fromDDL(SCHEMAS["web_hits"])
 
 
 def landed_schema() -> StructType:
+    """Schema of landed hits: the hit, its date partition and the batch that landed it."""
     return StructType(hit_schema().fields + [StructField("date", DateType()), StructField("batch_id", LongType())])
 
 
@@ -65,6 +67,7 @@ def dedup_hits(spark: SparkSession, source: str, landed: str, checkpoint: str,
 
 
 def read_first_arrivals(spark: SparkSession, landed: str) -> DataFrame:
+    """The landed first arrival of every hit."""
     return read_landed(spark, landed, landed_schema()).select(*hit_schema().fieldNames())
 
 
@@ -98,6 +101,7 @@ def late_hit_monitor(spark: SparkSession, source: str, landed: str, report: str,
 
 
 def read_delay_report(spark: SparkSession, report: str) -> DataFrame:
+    """The current per-day delay report."""
     return (spark.read.schema("hits bigint, late bigint, max_delay_s bigint, date date").parquet(report)
             .select("date", "hits", "late", "max_delay_s"))
 

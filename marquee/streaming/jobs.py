@@ -22,12 +22,14 @@ def _run(query) -> None:
 
 
 def hits_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the hit table, keeping the first arrival of every hit; returns what was landed."""
     work = run_dir(spark, "hits-dedup")
     _run(hits.dedup_hits(spark, base_dir, f"{work}/landed", f"{work}/checkpoint", pattern=HITS_FILE))
     return hits.read_first_arrivals(spark, f"{work}/landed")
 
 
 def visits_stream_late_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the hit table into the per-day delay report; returns the report."""
     work = run_dir(spark, "hit-delays")
     _run(hits.late_hit_monitor(spark, base_dir, f"{work}/landed", f"{work}/report",
                                f"{work}/checkpoint", pattern=HITS_FILE))
@@ -35,6 +37,7 @@ def visits_stream_late_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the hit table into live visits metrics; returns the current report."""
     work = run_dir(spark, "visits-stream")
     _run(hits.live_visit_metrics(spark, base_dir, f"{work}/state", f"{work}/checkpoint", pattern=HITS_FILE))
     return hits.read_visit_metrics(spark, f"{work}/state").select(
@@ -42,6 +45,7 @@ def visits_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_workbook_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the revenue rows into a cleaned revenue table, exactly once; returns the table."""
     work = run_dir(spark, "revenue-stream")
     _run(revenue.revenue_stream(spark, base_dir, f"{work}/table", f"{work}/checkpoint",
                                  pattern=REVENUE_FILE))

@@ -20,4 +20,5 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A landed dataset with its schema."""
     return spark.read.schema(schema).parquet(path)

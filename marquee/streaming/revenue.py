@@ -28,4 +28,5 @@ def revenue_stream(spark: SparkSession, source: str, table_path: str, checkpoint
 
 
 def read_revenue_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
+    """The streamed revenue table without its batch column."""
     return spark.read.parquet(table_path).select(*columns)
