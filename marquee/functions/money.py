@@ -15,7 +15,10 @@ def cents_to_units(c) -> Column:
     return (_col(c).cast("decimal(20,0)") / F.lit(100)).cast("decimal(21,2)")
 
 
-def whole_units(c) -> Column:
-    """Missing becomes 0, then the amount is truncated toward zero to an int."""
+def whole_units(c, keep_cents: bool = False) -> Column:
+    """Missing becomes 0, then the amount is truncated toward zero to an int.
+
+    With ``keep_cents`` the amount keeps its two decimals and only the missing value is filled.
+    """
     amount = F.coalesce(_col(c), F.lit(0))
-    return amount.cast("int")
+    return amount.cast("decimal(21,2)") if keep_cents else amount.cast("int")

@@ -41,12 +41,18 @@ def count_pseudo_words(c) -> Column:
     return F.regexp_count(_col(c), F.lit(rf"[^{WHITE_SPACE}]+"))
 
 
-def transliterate_ascii(c) -> Column:
-    """Spell German letters out in ASCII; any other non-ASCII character gives NULL."""
+def transliterate_ascii(c, null_as: str | None = None) -> Column:
+    """Spell German letters out in ASCII; any other non-ASCII character gives NULL.
+
+    ``null_as`` replaces a missing input (for exports that need text such as "NA").
+    """
     out = _col(c)
     for letter, spelled in GERMAN_ASCII:
         out = F.replace(out, F.lit(letter), F.lit(spelled))
-    return F.when(~out.rlike(r"[^\x00-\x7F]"), out)
+    result = F.when(~out.rlike(r"[^\x00-\x7F]"), out)
+    if null_as is not None:
+        result = F.when(_col(c).isNull(), F.lit(null_as)).otherwise(result)
+    return result
 
 
 def protect_first_blank(c, blank: str = " ", replacement: str = NO_BREAK_SPACE) -> Column:

@@ -39,9 +39,12 @@ def keep_first(df: DataFrame, keys, order) -> DataFrame:
     return grouped.select(*[F.col(f"_picked.{c}").alias(c) for c in columns])
 
 
-def sorted_concat(values: Column, sep: str = ",") -> Column:
-    """Aggregate: non-NULL values sorted by code point, repeats kept, joined; NULL if none."""
-    gathered = F.array_sort(F.collect_list(values))
+def sorted_concat(values: Column, sep: str = ",", distinct: bool = False) -> Column:
+    """Aggregate: non-NULL values sorted by code point, joined; NULL if none.
+
+    Repeats are kept unless ``distinct`` is set.
+    """
+    gathered = F.array_sort(F.collect_set(values) if distinct else F.collect_list(values))
     return F.when(F.size(gathered) > 0, F.array_join(gathered, sep))
 
 

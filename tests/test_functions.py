@@ -93,3 +93,14 @@ def test_shift_date(spark):
 def test_local_day(spark):
     got = _one(spark, dates.local_day, ["2021-03-28 02:30:00", "2022/07/01 23:59", "44743.99", "junk", None])
     assert got == [datetime.date(2021, 3, 28), datetime.date(2022, 7, 1), datetime.date(2022, 7, 1), None, None]
+
+
+def test_transliterate_null_as_text(spark):
+    got = _one(spark, lambda c: text.transliterate_ascii(c, null_as="NA"), [None, "Müller", "café"])
+    assert got == ["NA", "Mueller", None]
+
+
+def test_whole_units_keeping_cents(spark):
+    rows = spark.createDataFrame([(1999,), (None,)], "x bigint").select(
+        money.whole_units(money.cents_to_units("x"), keep_cents=True)).collect()
+    assert [str(r[0]) for r in rows] == ["19.99", "0.00"]

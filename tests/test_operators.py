@@ -133,3 +133,8 @@ def test_collapse_columns_flattens_nested_lists(spark):
     df = spark.createDataFrame([([["a", None], ["b"]], [1, None]), ([], None)], "tags array<array<string>>, n array<int>")
     rows = reshape.collapse_columns(df, ["tags", "n"]).collect()
     assert [tuple(r) for r in rows] == [("a|NA|b", "1|NA"), ("", None)]
+
+
+def test_sorted_concat_distinct(spark):
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (1, None)], "k int, v string")
+    assert df.groupBy("k").agg(grouping.sorted_concat(F.col("v"), ",", distinct=True)).first()[1] == "a,b"
