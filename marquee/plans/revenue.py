@@ -219,7 +219,11 @@ def _sql_berlin(c: str) -> str:
                f"THEN try_strptime({c}, '%Y/%m/%d %H:%M') END")
     serial = (f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]*)?|\\.[0-9]+') AND TRY_CAST({c} AS DOUBLE) < 2958466 "
               f"THEN TIMESTAMP '1899-12-30 00:00:00' + to_microseconds(CAST(round(TRY_CAST({c} AS DOUBLE) * 86400000000) AS BIGINT)) END")
-    return f"timezone('Europe/Berlin', COALESCE({dashed}, {slashed}, {serial}))"
+    wall = f"COALESCE({dashed}, {slashed}, {serial})"
+    instant = f"timezone('Europe/Berlin', {wall})"
+    # An ambiguous autumn wall time takes the earlier instant: step back an hour when that shows the same time.
+    return (f"CASE WHEN timezone('Europe/Berlin', {instant} - INTERVAL 1 HOUR) = {wall} "
+            f"THEN {instant} - INTERVAL 1 HOUR ELSE {instant} END")
 
 
 def _revenue_select(lower: bool, cols=None, date: bool = True) -> str:

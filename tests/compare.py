@@ -55,6 +55,7 @@ def assert_same(df, base_dir: str, sql: str):
     want = normalise(expected)
     assert len(got) == len(want), (len(got), len(want))
     if got != want:
-        missing = [r for r in want if r not in set(got)][:5]
-        extra = [r for r in got if r not in set(want)][:5]
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
         raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
