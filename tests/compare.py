@@ -26,9 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.10g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.10g}")
+        return float(v)
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
@@ -40,8 +40,19 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    """Sort key that is stable under last-bit differences of floating-point values."""
+    return repr(tuple(f"{v:.6g}" if isinstance(v, float) else v for v in row))
+
+
 def normalise(rows):
-    return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_key)
+
+
+def _same_row(a, b) -> bool:
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float) else x == y
+        for x, y in zip(a, b))
 
 
 def spark_rows(df):
@@ -54,7 +65,7 @@ def assert_same(df, base_dir: str, sql: str):
     got = normalise(spark_rows(df))
     want = normalise(expected)
     assert len(got) == len(want), (len(got), len(want))
-    if got != want:
+    if not all(_same_row(a, b) for a, b in zip(got, want)):
         got_set, want_set = set(got), set(want)
         missing = [r for r in want if r not in got_set][:5]
         extra = [r for r in got if r not in want_set][:5]
