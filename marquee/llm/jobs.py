@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (decontamination, html_text, language_model, near_duplicates, packing, personal_data,
-                         quality_rules, token_files, toxicity)
+                         quality_rules, repeated_passages, token_files, toxicity)
 from marquee.llm.common import crc32_of_id, table
 from marquee.llm.tokens import tokenizer_path
 from marquee.session import run_dir
@@ -73,3 +73,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", *(personal_data.count_kind("base", kind).alias(f"n_{kind.name}") for kind in personal_data.BASE),
         F.sha2(personal_data.written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         personal_data.written(F.array_sort(F.concat("base", "further"))).alias("spans"))
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses if passages of 50 bytes or more stay only where they stand first."""
+    return repeated_passages.remove_repeated_passages(table(spark, base_dir, "documents")).drop("kept")
