@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -126,6 +127,12 @@ class Presence:
         found = hashes.mapInArrow(mark, "byte bigint, bits bigint").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
         self.table[found["byte"].to_numpy()] = found["bits"].to_numpy()
 
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.table, 1)  # mostly empty for a small set
+
+    def __setstate__(self, state: bytes) -> None:
+        self.table = np.frombuffer(zlib.decompress(state), np.uint8)
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be in the set."""
         places = self._places(hashes)

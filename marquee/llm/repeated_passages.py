@@ -221,38 +221,28 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                    .mapInArrow(_covered, "doc_id bigint, tag int, begin int, end int")
                    .groupBy("doc_id", "tag").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")), "repeated-ranges")
 
-    # only texts that lose a part are needed beside their ranges; of the others a digest is enough
+    # only texts that lose a part are moved to their ranges
     parts = documents.sparkSession.sparkContext.broadcast(Presence(ranges.select("doc_id")))
 
-    def digest(batch: pa.RecordBatch) -> dict:
-        ids = batch.column("doc_id")
-        partly = parts.value.find(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) & ids.is_valid().to_numpy(zero_copy_only=False)
-        texts = batch.column("bytes").to_pylist()
-        return {"doc_id": ids, "tag": batch.column("tag"), "node": batch.column("node"), "n_bytes": [len(text) for text in texts],
-                "sha256": [hashlib.sha256(text).hexdigest() for text in texts],
-                "bytes": [text if part else None for text, part in zip(texts, partly.tolist())]}
-
-    rows = map_batches(texts, digest, "doc_id bigint, tag int, node binary, n_bytes bigint, sha256 string, bytes binary")
-    rows = (rows.join(copies, "node", "left").withColumn("copy", F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False)))
-            .withColumn("bytes", F.when(~F.col("copy"), F.col("bytes"))).drop("node", "first"))
+    def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64)
+            yield batch.filter(pa.array(parts.value.find(ids)))
 
     def remove(batch: pa.RecordBatch) -> dict:
-        out = {name: batch.column(name).to_pylist() for name in ("n_bytes", "sha256", "copy", "bytes", "ranges")}
-        removed, spans, left = [], [], []
-        for k, (n, copy, text, own) in enumerate(zip(out["n_bytes"], out["copy"], out["bytes"], out["ranges"])):
-            kept = None
-            if copy and n >= LENGTH:
-                taken, runs, out["sha256"][k] = n, 1, hashlib.sha256(b"").hexdigest()
-            elif own and text is not None:
-                taken, runs, kept = _without(text, own)
-                out["sha256"][k] = hashlib.sha256(kept).hexdigest()
-            else:
-                taken, runs = 0, 0
-            removed.append(taken)
-            spans.append(runs)
-            left.append(kept)
-        return {"doc_id": batch.column("doc_id"), "n_bytes": out["n_bytes"], "n_removed": removed, "n_spans": spans,
-                "kept": left, "kept_sha256": out["sha256"]}
-
-    return map_batches(rows.join(ranges, ["doc_id", "tag"], "left"), remove,
-                       "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")
+        found = [_without(text, own) for text, own in zip(*(batch.column(name).to_pylist() for name in ("bytes", "ranges")))]
+        return {"doc_id": batch.column("doc_id"), "tag": batch.column("tag"), "removed": [n for n, _, _ in found],
+                "spans": [n for _, n, _ in found], "kept": [kept for *_, kept in found],
+                "sha256": [hashlib.sha256(kept).hexdigest() for *_, kept in found]}
+
+    lost = known.select("doc_id", "tag", "bytes").mapInArrow(partly, "doc_id bigint, tag int, bytes binary")
+    lost = map_batches(lost.join(ranges, ["doc_id", "tag"]), remove,
+                       "doc_id bigint, tag int, removed bigint, spans bigint, kept binary, sha256 string")
+    rows = texts.select("doc_id", "tag", "node", F.octet_length("bytes").cast("bigint").alias("n_bytes"), F.sha2("bytes", 256).alias("whole"))
+    rows = rows.join(copies, "node", "left").join(lost.dropDuplicates(["doc_id", "tag"]), ["doc_id", "tag"], "left")
+    copy = (F.col("doc_id") > F.col("first")) & (F.col("n_bytes") >= LENGTH)
+    return rows.select(
+        "doc_id", "n_bytes", F.when(copy, F.col("n_bytes")).otherwise(F.coalesce("removed", F.lit(0))).alias("n_removed"),
+        F.when(copy, 1).otherwise(F.coalesce("spans", F.lit(0))).cast("bigint").alias("n_spans"),
+        F.when(~F.coalesce(copy, F.lit(False)), F.col("kept")).alias("kept"),
+        F.when(copy, F.sha2(F.lit(b""), 256)).otherwise(F.coalesce("sha256", "whole")).alias("kept_sha256"))
