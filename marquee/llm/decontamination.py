@@ -31,14 +31,19 @@ SLOT_CODES = np.array([0, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E37
 TRIM = "\"'()[]{}.,;:!?*#$%&|<>_-“”‘’«»…"
 
 
+CAPITAL, ENDS = np.uint64(4), np.uint64(8)
+
+
 class _Codes(dict):
-    """(code, kind, capital, ends a sentence) of each word, remembered by its spelling."""
+    """A hash of each word, remembered by its spelling; the last four bits hold its kind, whether it has a
+    capital and whether it ends a sentence.  Marks without letters or digits have no hash."""
 
-    def __missing__(self, word: str) -> tuple[int, int, bool, bool]:
+    def __missing__(self, word: str) -> int:
         bare = word.strip(TRIM)
         low = bare.casefold()
         kind = NUMBER_SLOT if NUMBER.fullmatch(bare) else UNIT_SLOT if low in UNITS else PLAIN
-        found = (xxhash.xxh64_intdigest(low) if low else 0, kind, bare.istitle() and len(bare) > 1, word[-1] in ".!?:")
+        found = ((xxhash.xxh64_intdigest(low) | 16) & ~15 if low else 0) | kind
+        found |= 4 * (bare.istitle() and len(bare) > 1) | 8 * (word[-1] in ".!?:")
         if len(self) >= CACHED:
             self.clear()
         if len(word) < 100:
@@ -49,32 +54,27 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words, template codes and kinds of a text.
+def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """What stands between blanks, and of the words among it their places, template codes and kinds.
 
-    A capital after a word that ends no sentence marks a name; marks without letters or digits are no words.
+    A capital after a word that ends no sentence marks a name.
     """
-    words, codes, kinds, after = [], [], [], True
-    look = _CODES.__getitem__
-    for word in text.split():
-        code, kind, capital, ends = look(word)
-        if code:
-            words.append(word)
-            codes.append(code)
-            kinds.append(NAME_SLOT if capital and not after and not kind else kind)
-        after = ends
-    kinds = np.array(kinds, np.int8)
-    codes = np.array(codes, np.uint64)
-    slots = kinds > 0
-    codes[slots] = SLOT_CODES[kinds[slots]]
-    return words, codes, kinds
+    parts = text.split()
+    packed = np.fromiter(map(_CODES.__getitem__, parts), np.uint64, len(parts))
+    kinds, codes = (packed & np.uint64(3)).astype(np.int8), packed & ~np.uint64(15)
+    inside = np.zeros(len(parts), bool)
+    inside[1:] = packed[:-1] & ENDS == 0
+    kinds[inside & (packed & CAPITAL > 0) & (kinds == PLAIN)] = NAME_SLOT
+    places = np.flatnonzero(codes)
+    codes, kinds = codes[places], kinds[places]
+    return parts, places, np.where(kinds > 0, SLOT_CODES[kinds], codes), kinds
 
 
 def _rows(batch: pa.RecordBatch, id_column: str, wanted: Presence | None, sizes: list[int]) -> dict:
     """A row per different window (of those that may be wanted): id, hash, and the values of its placeholders."""
     ids, hashes, slots = [], [], []
     for own, text in zip(batch.column(id_column).to_pylist(), texts(batch)):
-        words, codes, kinds = template(text)
+        parts, places, codes, kinds = template(text)
         for size in sizes:
             if wanted is not None and size > len(codes):
                 continue
@@ -84,7 +84,7 @@ def _rows(batch: pa.RecordBatch, id_column: str, wanted: Presence | None, sizes:
                 span = slice(k, k + min(size, len(codes)))
                 ids.append(own)
                 hashes.append(int(found[k].view(np.int64)))
-                slots.append([w.strip(TRIM) for w, kind in zip(words[span], kinds[span]) if kind])
+                slots.append([parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]])
     return {id_column: ids, "hash": hashes, "slots": slots}
 
 
@@ -102,7 +102,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     item_windows = saved(map_batches(items, lambda batch: _rows(batch, "item_id", None, [WINDOW]),
                                      "item_id bigint, hash bigint, slots array<string>")
                          .dropDuplicates(["item_id", "hash"]), "benchmark-windows")
-    lengths = map_batches(items, lambda batch: {"n": [len(template(text)[1]) for text in texts(batch)]}, "n int")
+    lengths = map_batches(items, lambda batch: {"n": [len(template(text)[2]) for text in texts(batch)]}, "n int")
     short = lengths.where(f"n BETWEEN 1 AND {WINDOW - 1}").distinct().collect()  # at most four
     shared = documents.sparkSession.sparkContext.broadcast(
         (Presence(item_windows.select("hash")), [WINDOW, *(row["n"] for row in short)]))
