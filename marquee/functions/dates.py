@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DASHED = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-SLASHED = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
-SERIAL = r"^[0-9]+(\.[0-9]*)?$|^\.[0-9]+$"
+DASHED = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+SLASHED = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?\z"
+SERIAL = r"^[0-9]+(\.[0-9]*)?\z|^\.[0-9]+\z"
 
 # Spreadsheet serial day 0, and the first serial day past 9999-12-31.
 SERIAL_EPOCH = "1899-12-30"

@@ -31,7 +31,7 @@ def read_double(c, blanks: str = ASCII_BLANKS) -> Column:
     """
     text = _col(c)
     castable = text if blanks == ASCII_BLANKS else F.regexp_replace(text, f"^{blanks}+|{blanks}+$", "")
-    return F.when(text.rlike(f"^{blanks}*{DECIMAL_TEXT}{blanks}*$"), castable.try_cast("double"))
+    return F.when(text.rlike(f"^{blanks}*{DECIMAL_TEXT}{blanks}*\\z"), castable.try_cast("double"))
 
 
 def truncate_to_int(d: Column) -> Column:

@@ -41,17 +41,20 @@ def foreign_key_report(relations: list[tuple[str, DataFrame, str, str, DataFrame
     """Per foreign key: child rows, NULL references and references matching no parent row.
 
     ``relations`` holds (child name, child frame, column, parent name, parent frame, column).
+    Child rows are counted per key before the join, so a popular or missing key is one row there.
     Parent keys are de-duplicated before the join so a parent with several rows
     per key (versions) cannot multiply child rows.
     """
     parts = []
     for child_name, child, column, parent_name, parent, parent_column in relations:
         keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
-        joined = child.select(F.col(column).alias("_ref")).join(keys, F.col("_ref") == F.col("_parent_key"), "left")
+        refs = child.groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_rows"))
+        joined = refs.join(keys, F.col("_ref") == F.col("_parent_key"), "left")
+        rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("_rows"))), F.lit(0))
         parts.append(joined.agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count_if(F.col("_ref").isNull()).alias("null_refs"),
-            F.count_if(F.col("_ref").isNotNull() & F.col("_parent_key").isNull()).alias("orphan_refs"),
+            rows(F.lit(True)).alias("child_rows"),
+            rows(F.col("_ref").isNull()).alias("null_refs"),
+            rows(F.col("_ref").isNotNull() & F.col("_parent_key").isNull()).alias("orphan_refs"),
         ).select(F.lit(f"{child_name}.{column}->{parent_name}.{parent_column}").alias("relation"),
                  "child_rows", "null_refs", "orphan_refs"))
     out = parts[0]

@@ -14,9 +14,9 @@ from marquee.functions.dates import local_day, parse_local_timestamp, readable_l
 from marquee.functions.numbers import read_double, read_int
 from marquee.operators import grouping, reshape, schema
 from marquee.operators.quality import failing_columns
-from marquee.session import run_dir, run_suffix, shared_dir
+from marquee.session import run_dir, run_suffix
 from marquee.sinks.tables import CREATE_IF_NEEDED, WRITE_APPEND, load_table
-from marquee.sources.tables import read_table, revenue_text_columns
+from marquee.sources.tables import read_table, organizer_text_columns, revenue_text_columns
 
 OWNER = "main"
 NUMERIC = [c for c in revenue_text_columns() if c in schema.REVENUE_INT or c in schema.REVENUE_DOUBLE]
@@ -42,9 +42,9 @@ def revenue_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _raw(spark, base_dir).select("workbook", "rowNo", "date", parse_local_timestamp("date").alias("at"))
 
 
-def clean_revenue_feed(raw: DataFrame) -> DataFrame:
-    """The sales feed typed, dates converted, tagged with the owner."""
-    return schema.clean_revenue(raw, OWNER, is_sales=True, convert_date=True)
+def clean_revenue_feed(raw: DataFrame, owner: str = OWNER, is_sales: bool = True, convert_date: bool = True) -> DataFrame:
+    """A feed typed and tagged with its owner; adviser only for sales feeds, dates converted if wanted."""
+    return schema.clean_revenue(raw, owner, is_sales=is_sales, convert_date=convert_date)
 
 
 def clean_revenue_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,21 +82,36 @@ def clean_organizer_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema.clean_organizer(_organizer_raw(spark, base_dir))
 
 
-def ingest_frame(raw: DataFrame) -> DataFrame:
+def ingest_frame(raw: DataFrame, owner: str = OWNER, is_sales: bool = True, convert_date: bool = True) -> DataFrame:
     """Revenue rows as loaded: typed, Berlin dates, owner tag, names and adviser lower-cased."""
-    return schema.lower_columns(clean_revenue_feed(raw), is_sales=True)
+    return schema.lower_columns(clean_revenue_feed(raw, owner, is_sales, convert_date), is_sales=is_sales)
 
 
-def ingest_revenue(raw: DataFrame, table: str, location: str | None = None) -> DataFrame:
-    """Append the cleaned rows to ``table``, creating it if missing; returns the cleaned rows."""
-    load_table(ingest_frame(raw), table, CREATE_IF_NEEDED, WRITE_APPEND, location)
-    return raw.sparkSession.table(table)
+def ingest_revenue(raw: DataFrame, table: str, location: str | None = None, owner: str = OWNER, is_sales: bool = True,
+                   convert_date: bool = True, create: str = CREATE_IF_NEEDED, write: str = WRITE_APPEND) -> DataFrame:
+    """Load any owner's cleaned rows into ``table`` under the given dispositions; returns the table."""
+    return load_table(ingest_frame(raw, owner, is_sales, convert_date), table, create, write, location)
 
 
-def ingest_revenue_workbooks(spark: SparkSession, folder: str, table: str, location: str | None = None) -> DataFrame:
-    """Read a folder of revenue workbooks (every cell as text) and append them cleaned to ``table``."""
+def ingest_revenue_workbooks(spark: SparkSession, folder: str, table: str, location: str | None = None, **feed) -> DataFrame:
+    """Read a folder of revenue workbooks (every cell as text) and load them; ``feed`` as for :func:`ingest_revenue`."""
     from marquee.sources.workbooks import read_workbooks
-    return ingest_revenue(read_workbooks(spark, folder, revenue_text_columns()), table, location)
+    return ingest_revenue(read_workbooks(spark, folder, revenue_text_columns()), table, location, **feed)
+
+
+def ingest_organizer_workbooks(spark: SparkSession, folder: str, table: str, location: str | None = None,
+                               create: str = CREATE_IF_NEEDED, write: str = WRITE_APPEND) -> DataFrame:
+    """Read a folder of organizer settlement workbooks (every cell as text) and load them cleaned."""
+    from marquee.sources.workbooks import read_workbooks
+    cleaned = schema.clean_organizer(read_workbooks(spark, folder, organizer_text_columns()))
+    return load_table(cleaned, table, create, write, location)
+
+
+def partner_revenue_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load a partner's feed into a new table: no sales columns, dates as delivered."""
+    table = f"partner_revenue_{run_suffix()}"
+    return ingest_revenue(read_table(spark, base_dir, "partner_revenue_raw"), table, run_dir(spark, table),
+                          owner="partner", is_sales=False, convert_date=False)
 
 
 def revenue_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,8 +191,7 @@ def quarantine_checks(raw: DataFrame) -> F.Column:
 def split_quarantine(raw: DataFrame, revenue_table: str, quarantine_table: str,
                      location: str | None = None) -> DataFrame:
     """Write failing rows unchanged to the quarantine table, load the others; return the failure report."""
-    shared_dir(raw.sparkSession)
-    checked = raw.withColumn("_bad", quarantine_checks(raw)).checkpoint()
+    checked = raw.withColumn("_bad", quarantine_checks(raw))
     failing = checked.where(F.size("_bad") > 0)
     passing = checked.where(F.size("_bad") == 0).drop("_bad")
     loc = (lambda t: f"{location.rstrip('/')}/{t}") if location else (lambda t: None)

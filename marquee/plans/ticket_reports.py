@@ -215,11 +215,12 @@ def approx_contacts_per_show(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_daily_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct visitors per day from a sketch; hits are counted exactly."""
-    hits = read_table(spark, base_dir, "web_hits")
-    return hits.groupBy(F.to_date("ts").alias("date")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).cast("double").alias("users_est"),
-        F.count_distinct("hit_id").alias("hits"),
-    )
+    hits = read_table(spark, base_dir, "web_hits").withColumn("date", F.to_date("ts"))
+    # two aggregates: an exact distinct count in the same one would build a sketch per hit
+    users = hits.groupBy("date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).cast("double").alias("users_est"))
+    counts = hits.groupBy(F.col("date").alias("day")).agg(F.count_distinct("hit_id").alias("hits"))
+    return users.join(counts, F.col("date").eqNullSafe(F.col("day"))).select("date", "users_est", "hits")
 
 
 def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,17 +269,3 @@ def channel_sales_by_show(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("ticketsTotal") == 1, F.col("totalAmount"))), F.lit(0))
          .cast("decimal(31,2)").alias("soldAmount"),
     )
-
-
-def _channel_sales_sql() -> str:
-    from marquee.plans.ticket_mart import TICKET_INVENTORY_SQL
-    return f"""
-SELECT t.showId, CASE WHEN lower(trim(m.channel)) <> '' THEN lower(trim(m.channel)) END AS channel,
-       count(*) AS tickets, CAST(sum(m.ticketsTotal) AS BIGINT) AS sold,
-       CAST(COALESCE(sum(CASE WHEN m.ticketsTotal = 1 THEN m.totalAmount END), 0) AS DECIMAL(31, 2)) AS soldAmount
-FROM ({TICKET_INVENTORY_SQL}) AS m JOIN app_tickets AS t ON t.id = m.ticketId
-GROUP BY 1, 2
-"""
-
-
-CHANNEL_SALES_BY_SHOW_SQL = _channel_sales_sql()

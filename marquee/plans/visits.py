@@ -10,6 +10,7 @@ on the user's hits in the preceding 30 minutes.
 from __future__ import annotations
 
 import datetime
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import export_label, shift_date
 from marquee.operators.reshape import split_columns
 from marquee.operators.sessions import REPORT_KEYS, first_arrivals, report_dimensions, sessionize, visit_metrics
-from marquee.session import run_dir
+from marquee.session import run_dir, stored
 from marquee.sinks.text import write_tsv
 from marquee.sources.date_range import read_range, since_day
 from marquee.sources.tables import read_table
@@ -69,29 +70,55 @@ def export_name(owner: str, start, end) -> str:
 
 def visits_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """July's visits report, written as tab-separated text with NA for missing values."""
-    report = report_for_days(read_table(spark, base_dir, "web_hits"), EXPORT_START, EXPORT_END)
-    folder = run_dir(spark, "exports")
-    write_tsv(report, f"{folder}/{export_name(OWNER, EXPORT_START, EXPORT_END)}")
+    return export_visits(read_table(spark, base_dir, "web_hits"), run_dir(spark, "exports"), EXPORT_START, EXPORT_END)
+
+
+def export_visits(hits: DataFrame, folder: str, start=None, end=None, owner: str = OWNER,
+                  today: datetime.date | None = None) -> DataFrame:
+    """Export the report of the days [start, end] as one tab-separated file in ``folder``; returns its rows.
+
+    Without dates it is yesterday's report; ``today`` tells which day that is.
+    """
+    yesterday = (today or datetime.date.today()) - datetime.timedelta(days=1)
+    start = start or end or yesterday
+    end = end or max(str(start), str(yesterday))
+    report = stored(report_for_days(hits, start, end, owner), "visits-report")
+    write_tsv(report.coalesce(1), f"{folder}/{export_name(owner, start, end)}")
     return report
 
 
+def visits_export_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three exports, each to a file of its own: yesterday's, another owner's week, and a whole summer."""
+    hits, folder = read_table(spark, base_dir, "web_hits"), run_dir(spark, "exports")
+    wanted = [(OWNER, "2022-07-01", "2022-07-01", {"today": datetime.date(2022, 7, 2)}),
+              ("shop", "2022-06-27", "2022-07-03", {"start": "2022-06-27", "end": "2022-07-03", "owner": "shop"}),
+              (OWNER, "2022-06-01", "2022-08-31", {"start": "2022-06-01", "end": "2022-08-31"})]
+    parts = [export_visits(hits, folder, **asked).select(F.lit(export_name(owner, start, end)).alias("file"), *EXPORTED_COLUMNS)
+             for owner, start, end, asked in wanted]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def append_visit_days(hits: DataFrame, start, end, path: str) -> None:
-    """Write the report of the days [start, end] into a table partitioned by report date.
+    """Load the report of the days [start, end] into the table under ``path``.
 
-    Dynamic partition overwrite replaces exactly the partitions of those days,
-    so rerunning a day never duplicates it and other days stay untouched.
+    Rows go to a load of their own; then the list of days names that load for each of its days, also for
+    days without sessions.  Readers take the latest load of a day, so a rerun replaces exactly its days.
     """
+    spark, load = hits.sparkSession, time.time_ns()
     report = report_for_days(hits, start, end)
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("date").parquet(path))
+    report.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(f"{path}/reports")
+    days = spark.range(1).select(F.explode(F.sequence(
+        F.date_add(F.lit(str(start)).cast("date"), DATE_SHIFT_DAYS), F.date_add(F.lit(str(end)).cast("date"), DATE_SHIFT_DAYS))).alias("date"))
+    days.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(f"{path}/days")
 
 
 def read_visit_table(spark: SparkSession, path: str) -> DataFrame:
     """The daily visits table in report column order."""
     schema = ("landingPagePath string, medium string, sourceMedium string, region string, city string, "
               "country string, users bigint, sessions bigint, pageviews bigint, bounceRate double, "
-              "owner string, date date")
-    return spark.read.schema(schema).parquet(path).select(*EXPORTED_COLUMNS)
+              "owner string, date date, load bigint")
+    latest = spark.read.schema("date date, load bigint").parquet(f"{path}/days").groupBy("date").agg(F.max("load").alias("load"))
+    return spark.read.schema(schema).parquet(f"{path}/reports").join(latest, ["date", "load"]).select(*EXPORTED_COLUMNS)
 
 
 def visits_daily_append(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,6 +251,10 @@ SOURCE_DATE_RANGE_SQL = """
 SELECT hit_id, user_id, ts, pagePath, source, medium, region, city, country FROM web_hits
 WHERE CAST(ts AS DATE) BETWEEN DATE '2022-07-01' AND DATE '2022-07-07'
 """
+VISITS_EXPORT_PERIODS_SQL = _SESSIONS_SQL + "\nUNION ALL\n".join(
+    "SELECT 'visits_{0}_{1}_{2}' AS file, * FROM (".format(owner, start.replace("-", ""), end.replace("-", ""))
+    + _METRICS_SELECT.format(date="date + 1", owner=f", '{owner}' AS owner", where=f"WHERE date BETWEEN DATE '{start}' AND DATE '{end}'") + ")"
+    for owner, start, end in [("web", "2022-07-01", "2022-07-01"), ("shop", "2022-06-27", "2022-07-03"), ("web", "2022-06-01", "2022-08-31")])
 APPROX_DAILY_USERS_EXACT_SQL = """
 SELECT CAST(ts AS DATE) AS date, CAST(count(DISTINCT user_id) AS DOUBLE) AS users_est, count(DISTINCT hit_id) AS hits
 FROM web_hits GROUP BY 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -12,7 +12,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -34,12 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir``.  When the session has none
     (a local session, say) the warehouse directory is used instead and also
-    registered as the checkpoint directory, so ``DataFrame.checkpoint`` works.
+    registered as the checkpoint directory, so ``DataFrame.checkpoint`` works; on
+    a cluster that is an error, since machines would not see each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_marquee_shared"
         spark.sparkContext.setCheckpointDir(configured)
@@ -51,6 +53,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written once under the shared folder and read back, so that later uses don't compute them again."""
+    path = f"{run_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_suffix() -> str:
     """A short unique token for names of tables created by one run."""
     return uuid.uuid4().hex[:10]

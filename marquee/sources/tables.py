@@ -49,17 +49,17 @@ SCHEMAS: dict[str, str] = {
     # lookup tables of the full ticket mart
     "app_show_contingents": "id bigint, contingentId bigint",
     "app_contingents": "id bigint, name string",
-    "app_show_seatmap_sections": "id bigint, stage string, seatmapSectionId bigint",
+    "app_show_seatmap_sections": "id bigint, stage string, sectionNo bigint, seatmapSectionId bigint",
     "app_seatmap_sections": "id bigint, no bigint, dtype string",
     "app_seatmap_section_translation": "seatmapSectionId bigint, locale string, title string",
     "ae_show_translations": "showId bigint, locale string, title string",
-    "ae_events": "id bigint, no bigint, organizerId bigint",
+    "ae_events": "id bigint, no bigint, organizerId bigint, organizerName string",
+    "ae_translations": "no bigint, kind string, locale string, title string",
     "ae_event_translations": "eventId bigint, locale string, title string",
     "co_accounts": "id bigint, name string",
     "ae_tariffs": "id bigint, no bigint",
     "ae_tariff_translations": "tariff_id bigint, locale string, title string",
     "app_show_prices": "tariffId bigint, amount bigint",
-    "app_access_starticket_show_contingents": "internalId bigint",
     # web tracking
     "web_hits": (
         "hit_id bigint, user_id bigint, ts timestamp_ntz, received timestamp_ntz, "
@@ -68,6 +68,7 @@ SCHEMAS: dict[str, str] = {
     ),
     # revenue workbooks, every cell as text
     "revenue_raw": _text_table(_REVENUE_TEXT_COLUMNS),
+    "partner_revenue_raw": _text_table(_REVENUE_TEXT_COLUMNS),
     "organizer_revenue_raw": _text_table(_ORGANIZER_TEXT_COLUMNS),
     # shared text and event tables
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -95,7 +96,6 @@ LOOKUP_TABLES = (
     "app_show_contingents", "app_contingents", "app_show_seatmap_sections", "app_seatmap_sections",
     "app_seatmap_section_translation", "ae_show_translations", "ae_events", "ae_event_translations",
     "co_accounts", "ae_tariffs", "ae_tariff_translations", "app_show_prices",
-    "app_access_starticket_show_contingents",
 )
 
 

@@ -29,12 +29,9 @@ def landed_schema() -> StructType:
     return StructType(hit_schema().fields + [StructField("date", DateType()), StructField("batch_id", LongType())])
 
 
-def read_hit_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None,
-                    pattern: str | None = None) -> DataFrame:
-    """Hits landing as Parquet files in the folder ``source`` (optionally only files matching ``pattern``)."""
+def read_hit_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Hits landing as Parquet files in the folder ``source``."""
     reader = spark.readStream.schema(hit_schema())
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
@@ -54,14 +51,14 @@ def land_first_arrivals(batch: DataFrame, batch_id: int, landed: str) -> DataFra
 
 
 def dedup_hits(spark: SparkSession, source: str, landed: str, checkpoint: str,
-               files_per_trigger: int | None = None, pattern: str | None = None):
+               files_per_trigger: int | None = None):
     """Start the resent-hit removal stream; returns the query (runs until the source is drained)."""
     ensure_dataset(spark, landed, landed_schema())
 
     def land(batch: DataFrame, batch_id: int) -> None:
         land_first_arrivals(batch, batch_id, landed)
 
-    return (read_hit_stream(spark, source, files_per_trigger, pattern).writeStream
+    return (read_hit_stream(spark, source, files_per_trigger).writeStream
             .foreachBatch(land).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
@@ -82,7 +79,7 @@ def delay_by_day(hits: DataFrame) -> DataFrame:
 
 
 def late_hit_monitor(spark: SparkSession, source: str, landed: str, report: str, checkpoint: str,
-                     files_per_trigger: int | None = None, pattern: str | None = None):
+                     files_per_trigger: int | None = None):
     """Keep a per-day delay report current: each batch lands new hits and rewrites only its days."""
     ensure_dataset(spark, landed, landed_schema())
 
@@ -95,7 +92,7 @@ def late_hit_monitor(spark: SparkSession, source: str, landed: str, report: str,
         (delay_by_day(hits).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(report))
 
-    return (read_hit_stream(spark, source, files_per_trigger, pattern).writeStream
+    return (read_hit_stream(spark, source, files_per_trigger).writeStream
             .foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
@@ -176,7 +173,7 @@ def update_visit_metrics(new: DataFrame, batch_id: int, landed: str, sessions_pa
 
 
 def live_visit_metrics(spark: SparkSession, source: str, work: str, checkpoint: str,
-                       files_per_trigger: int | None = None, pattern: str | None = None):
+                       files_per_trigger: int | None = None):
     """Keep the visits metrics current from the hit stream; state lives under ``work``."""
     landed, sessions_path, report, manifest = (f"{work}/{part}" for part in ("landed", "sessions", "report", "manifest"))
     ensure_dataset(spark, landed, landed_schema())
@@ -188,7 +185,7 @@ def live_visit_metrics(spark: SparkSession, source: str, work: str, checkpoint:
         new = land_first_arrivals(batch, batch_id, landed)
         update_visit_metrics(new, batch_id, landed, sessions_path, report, manifest)
 
-    return (read_hit_stream(spark, source, files_per_trigger, pattern).writeStream
+    return (read_hit_stream(spark, source, files_per_trigger).writeStream
             .foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 

@@ -11,12 +11,10 @@ from marquee.streaming.landing import write_batch
 
 
 def revenue_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                   files_per_trigger: int | None = None, pattern: str | None = None):
+                   files_per_trigger: int | None = None):
     """Start the ingest stream over the folder ``source``; each micro-batch is cleaned like a batch
     load and written once."""
     reader = spark.readStream.schema(StructType.fromDDL(SCHEMAS["revenue_raw"]))
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
 

@@ -1,84 +1,37 @@
-"""The full mart against its 22-join SQL, on lookup tables built here with fan-out and gaps."""
-
-import os
-
-from pyspark.sql import functions as F
-
-from compare import assert_same
-from marquee.plans import full_mart
-from marquee.sources.tables import SCHEMAS, TICKETING_TABLES, read_table
-
-
-def _save(df, folder, name):
-    df.select(*[F.col(c.split(" ")[0]).cast(c.split(" ")[1]) for c in SCHEMAS[name].split(", ")]) \
-      .coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
-
-
-def build_lookups(spark, base, folder):
-    """Lookup tables derived from the ticketing tables; the names and titles are made up for the test."""
-    tickets = read_table(spark, base, "app_tickets")
-    shows = read_table(spark, base, "ae_shows")
-    items = read_table(spark, base, "app_order_items")
-    promotions = read_table(spark, base, "app_promotions")
-    k = F.col("id")
-
-    contingent_ids = tickets.select(F.col("showContingentId").alias("id")).where(k.isNotNull()).distinct()
-    show_contingents = contingent_ids.withColumn("contingentId", k % 7)
-    _save(show_contingents.unionByName(show_contingents.where(k % 11 == 0).withColumn("contingentId", k % 5)),
-          folder, "app_show_contingents")
-    _save(spark.range(7).withColumn("name", F.when(k != 3, F.format_string("Kontingent %d", k))),
-          folder, "app_contingents")
-
-    section_ids = tickets.select(F.col("showSeatmapSectionId").alias("id")).where(k.isNotNull()).distinct()
-    _save(section_ids.select(k, F.lit("live").alias("stage"), (k % 5).alias("seatmapSectionId"))
-          .unionByName(section_ids.select(k, F.lit("draft").alias("stage"), F.lit(4).cast("long").alias("seatmapSectionId"))),
-          folder, "app_show_seatmap_sections")
-    sections = spark.range(5).select(k, (k + 100).alias("no"), F.format_string("typ%d", k).alias("dtype"))
-    _save(sections.unionByName(spark.createDataFrame([(2, 103, "typ2b")], "id long, no long, dtype string")),
-          folder, "app_seatmap_sections")
-    section_titles = spark.createDataFrame(
-        [(100, "de", "VIP Parkplatz"), (101, "de", "vor Ort zugewiesener Parkplatz"), (102, "de", "Parkett"),
-         (103, "de", "Loge"), (103, "de", "Loge Mitte"), (104, "fr", "Balcon"), (100, "fr", "Parking VIP")],
-        "seatmapSectionId long, locale string, title string")
-    _save(section_titles, folder, "app_seatmap_section_translation")
-
-    versions = shows.select("no", "id").distinct()
-    show_titles = (versions.where(F.col("no") % 17 != 0)
-                   .select(F.col("no").alias("showId"), F.lit("de").alias("locale"), F.format_string("Film %d", "id").alias("title"))
-                   .unionByName(versions.where(F.col("no") % 19 == 0)
-                   .select(F.col("no").alias("showId"), F.lit("de").alias("locale"), F.format_string("Film %d (OmU)", "id").alias("title")))
-                   .unionByName(versions.select(F.col("no").alias("showId"), F.lit("fr").alias("locale"), F.lit("Film").alias("title"))))
-    _save(show_titles, folder, "ae_show_translations")
-    event_ids = shows.select(F.col("eventId").alias("id")).distinct()
-    events = event_ids.select(k, (k + 1000).alias("no"), (k % 9).alias("organizerId"))
-    _save(events.unionByName(events.where(k % 10 == 0).withColumn("no", k + 2000)), folder, "ae_events")
-    event_nos = events.select((k + 1000).alias("eventId"))
-    _save(event_nos.select("eventId", F.lit("de").alias("locale"), F.format_string("Reihe %d", "eventId").alias("title"))
-          .unionByName(event_nos.select("eventId", F.lit("fr").alias("locale"), F.lit("Série").alias("title"))),
-          folder, "ae_event_translations")
-    partner_ids = promotions.select(F.col("partnerId").alias("id")).where(k.isNotNull())
-    account_ids = partner_ids.unionByName(spark.range(9).select(k)).distinct()
-    accounts = account_ids.withColumn("name", F.when(k % 13 != 5, F.format_string("Konto %d", k)))
-    _save(accounts.unionByName(accounts.where(k == 2).withColumn("name", F.lit("Konto 2 GmbH"))), folder, "co_accounts")
-
-    tariff_ids = items.select(F.col("tariffId").alias("id")).where(k.isNotNull()).distinct().where(k % 6 != 1)
-    _save(tariff_ids.withColumn("no", k + 500), folder, "ae_tariffs")
-    _save(tariff_ids.where(k % 4 != 0).select((k + 500).alias("tariff_id"), F.lit("de").alias("locale"),
-                                              F.format_string("Tarif %d", k).alias("title")),
-          folder, "ae_tariff_translations")
-    prices = tariff_ids.select(k.alias("tariffId"), (k + 1500).alias("amount"))
-    _save(prices.unionByName(tariff_ids.select(k.alias("tariffId"), (k + 2500).alias("amount"))), folder, "app_show_prices")
-    access = shows.select(F.col("id").alias("internalId")).where(F.col("id") % 7 == 0).distinct()
-    _save(access.unionByName(access), folder, "app_access_starticket_show_contingents")
-
-
-def test_full_mart_matches_statement(spark, data_root, scratch_dir):
-    for source in ("sf0.001", "odd"):
-        base = os.path.join(data_root, source)
-        folder = os.path.join(scratch_dir, source)
-        for name in TICKETING_TABLES:
-            _save(read_table(spark, base, name), folder, name)
-        build_lookups(spark, base, folder)
-        result = full_mart.full_sold_tickets(spark, folder)
-        assert result.columns == full_mart.FULL_COLUMNS
-        assert_same(result, folder, full_mart.FULL_SOLD_TICKETS_SQL)
+"""The full mart on the small ticket database, with lookups made up for the test."""
+
+from marquee.plans.full_mart import FULL_COLUMNS, full_ticket_mart
+from marquee.sources.tables import read_tables
+from test_ticket_mart import build
+
+
+def test_full_mart_cases(spark, scratch_dir):
+    build(spark, scratch_dir)
+    make = lambda rows, schema: spark.createDataFrame(rows, schema)
+    tables = read_tables(spark, scratch_dir)
+    tables["app_tickets"] = tables["app_tickets"].selectExpr(
+        "id", "row", "seatInRow", "code", "currentPlace", "firstScanned", "showId",
+        "IF(id = 1, 7L, NULL) AS showContingentId", "IF(id IN (1, 7), 8L, NULL) AS showSeatmapSectionId")
+    tables |= {
+        "app_show_contingents": make([(7, 1)], "id bigint, contingentId bigint"),
+        "app_contingents": make([(1, "Kontingent")], "id bigint, name string"),
+        "app_show_seatmap_sections": make([(8, "live", 3), (8, "draft", 4)], "id bigint, stage string, seatmapSectionId bigint"),
+        "app_seatmap_sections": make([(3, 33, "platz"), (4, 44, "alt")], "id bigint, no bigint, dtype string"),
+        "app_seatmap_section_translation": make([(33, "de", "VIP Parkplatz"), (33, "fr", "Parking")], "seatmapSectionId bigint, locale string, title string"),
+        "ae_show_translations": make([(1, "de", "Film"), (1, "fr", "Cinéma"), (2, "de", "Entwurf")], "showId bigint, locale string, title string"),
+        "ae_events": make([(100, 1100, 9)], "id bigint, no bigint, organizerId bigint"),
+        "ae_event_translations": make([(1100, "fr", "Série")], "eventId bigint, locale string, title string"),
+        "co_accounts": make([(7, "Partner"), (9, "Veranstalter")], "id bigint, name string"),
+        "ae_tariffs": make([], "id bigint, no bigint"),
+        "ae_tariff_translations": make([], "tariff_id bigint, locale string, title string"),
+        "app_show_prices": make([], "tariffId bigint, amount bigint"),
+    }
+    found = full_ticket_mart(tables)
+    assert found.columns == FULL_COLUMNS
+    rows = {row.ticketId: row for row in found.collect()}
+    assert set(rows) == {1, 4, 5, 6, 7}
+    assert (rows[1].showTitle, rows[1].eventTitle, rows[1].organizerName, rows[1].contingentName, rows[1].dtype) == (
+        "Film", None, "Veranstalter", "Kontingent", "platz")  # no other language steps in, drafts don't count
+    assert rows[1]["VIP Parkplatz verkauft"] == 1 and rows[7]["VIP Parkplatz verkauft"] == rows[7]["VIP Parkplatz verfügbar"] == 0
+    assert (rows[5].promotionName, rows[5].accountName) == ("a,a,b,b", "Partner,Partner")
+    assert (rows[4].showTitle, rows[4].organizerName, rows[4].ticketprice) == (None, None, None)

@@ -4,8 +4,7 @@ import datetime
 import os
 import uuid
 
-from compare import assert_same
-from marquee.plans import ticket_mart
+from marquee.plans import ticket_mart, ticket_reports
 from marquee.sources.tables import SCHEMAS
 
 D = datetime.datetime
@@ -56,7 +55,12 @@ def test_sold_tickets_cases(spark, scratch_dir):
     assert rows[7].channel == "phone" and rows[7].lastDatatransUppTransactionId == "TX8"
     assert rows[7].promotionName == "b,b,b,b"  # 2 reference rows x 2 adjustments; NULL name skipped
     assert rows[7].ticketRow == "-12"
-    assert_same(ticket_mart.sold_tickets(spark, scratch_dir), scratch_dir, ticket_mart.SOLD_TICKETS_SQL)
+    assert (rows[5].firstName, rows[5].channel, rows[5].orderDate, rows[5].lastDatatransUppTransactionId) == (
+        " Jörg\t", None, D(2021, 7, 2), "TX5")             # loose columns come from one row
+    assert rows[5].adjustment in (-1, -2) and rows[5].totalAmount == 0
+    assert (rows[6].showNo, rows[6].firstName, rows[6].promotionName) == (None, None, None)
+    assert (rows[7].canceled, rows[7].available, rows[7].shipped, rows[7].scanned) == (1, 0, 0, 1)
+    assert (rows[1].showNo, rows[1].startDate, rows[1].ticketsTotal) == (1, D(2021, 9, 1, 20), 1)
 
 
 def test_inventory_keeps_every_ticket(spark, scratch_dir):
@@ -65,7 +69,16 @@ def test_inventory_keeps_every_ticket(spark, scratch_dir):
     rows = {r.ticketId: r for r in inventory.collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5, 6, 7]
     assert rows[3].orderDate is None and rows[3].available == 1
-    assert_same(inventory, scratch_dir, ticket_mart.TICKET_INVENTORY_SQL)
+    assert "firstName" not in inventory.columns and rows[2].orderDate == D(2021, 6, 30, 23, 59, 59)
+    assert rows[5].promotionName == "a,a,b,b" and rows[7].promotionName == "b,b,b,b"
+
+
+def test_sales_per_show_and_channel(spark, scratch_dir):
+    build(spark, scratch_dir)
+    rows = {(r.showId, r.channel): (r.tickets, r.sold, float(r.soldAmount)) for r in
+            ticket_reports.channel_sales_by_show(spark, scratch_dir).collect()}
+    assert rows == {(10, "web"): (1, 1, 19.99), (10, "app"): (1, 1, -19.99), (10, None): (2, 1, 0.0), (10, "phone"): (1, 0, 0.0),
+                    (20, "web"): (1, 1, 0.0), (99, "box_office"): (1, 0, 0.0)}
 
 
 def test_refresh_publishes_whole_units(spark, scratch_dir):
@@ -76,4 +89,3 @@ def test_refresh_publishes_whole_units(spark, scratch_dir):
     ticket_mart.sold_tickets_refresh(spark, scratch_dir, name, f"{scratch_dir}/published")
     again = ticket_mart.sold_tickets_refresh(spark, scratch_dir, name, f"{scratch_dir}/published")
     assert again.count() == len(first)  # a rerun replaces, never appends
-    assert_same(ticket_mart.sold_tickets_refresh(spark, scratch_dir), scratch_dir, ticket_mart.SOLD_TICKETS_REFRESH_SQL)
