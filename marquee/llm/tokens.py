@@ -55,7 +55,8 @@ class _Pieces(dict):
         self.split = (KEEPS_BLANKS if keeps_blanks else DROPS_BLANKS).findall
 
     def __missing__(self, piece: str) -> bytes:
-        text = self.normalize(piece) if self.normalize else piece
+        # of plain ASCII, normalisers of this kind change the case alone
+        text = piece if not self.normalize else piece.lower() if piece.isascii() else self.normalize(piece)
         ids = b"".join(map(self.words.__getitem__, self.split(text)))
         if len(self) >= CACHED:
             self.clear()
@@ -84,7 +85,7 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         found = self.pieces.__getitem__
         if not self.keeps_blanks:
-            return b"".join(map(found, text.split(" ")))
+            return b"".join(map(found, text.replace("\n", " ").split(" ")))
         first, *rest = text.split(" ")
         return found(first) + b"".join(map(found, [" " + piece for piece in rest]))
 
