@@ -17,8 +17,8 @@ import regex
 KEEPS_BLANKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 DROPS_BLANKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
-#: Cached pieces per worker and level, about 250 MB when full.
-CACHED = 600_000
+#: Cached words and pieces per worker, about 300 MB when full.  A word costs most, a piece of known words little.
+CACHED_WORDS, CACHED_PIECES = 1_200_000, 300_000
 
 
 def _byte_letters() -> dict[int, int]:
@@ -39,7 +39,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         spelled = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
         ids = np.array([token.id for token in self.model.tokenize(spelled)], "<u4").tobytes()
-        if len(self) >= CACHED:
+        if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
         return ids
@@ -55,10 +55,20 @@ class _Pieces(dict):
         self.split = (KEEPS_BLANKS if keeps_blanks else DROPS_BLANKS).findall
 
     def __missing__(self, piece: str) -> bytes:
-        # of plain ASCII, normalisers of this kind change the case alone
-        text = piece if not self.normalize else piece.lower() if piece.isascii() else self.normalize(piece)
-        ids = b"".join(map(self.words.__getitem__, self.split(text)))
-        if len(self) >= CACHED:
+        if not self.normalize:
+            text = piece
+        elif piece.isascii() or max(piece) < "\u0250":  # Latin letters without marks of their own only change case
+            text = piece.lower()
+        else:
+            text = self.normalize(piece)
+        bare = text[1:] if text[:1] == " " else text
+        if bare.isalpha() and (bare is text or not self.normalize):
+            ids = self.words[text]
+        elif bare[:-1].isalpha() and bare[-1] in ".," and (bare is text or not self.normalize):
+            ids = self.words[text[:-1]] + self.words[text[-1]]
+        else:
+            ids = b"".join(map(self.words.__getitem__, self.split(text)))
+        if len(self) >= CACHED_PIECES:
             self.clear()
         if len(piece) < 200:
             self[piece] = ids
