@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from struct import pack
 
 import numpy as np
 import regex
@@ -37,8 +39,9 @@ class _Words(dict):
         model._resize_cache(0)  # every word comes here once, so its own cache only costs time
 
     def __missing__(self, word: str) -> bytes:
-        spelled = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        ids = np.array([token.id for token in self.model.tokenize(spelled)], "<u4").tobytes()
+        plain = word.isascii() and word.isalpha()  # spelled as it is
+        spelled = word if plain else word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+        ids = pack(f"<{len(found := [token.id for token in self.model.tokenize(spelled)])}I", *found)
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
@@ -78,21 +81,25 @@ class _Pieces(dict):
 class Encoder:
     """``encode(text)`` gives the ids of a whole text as little-endian unsigned 32-bit integers.
 
-    The ids equal those of the tokenizer's own ``encode(text, add_special_tokens=False)``, with the
-    spelling of a special token inside a text taken as ordinary text.
+    The ids equal those of the tokenizer's own ``encode(text, add_special_tokens=False)``.  A text that spells
+    out a special token is left to the tokenizer, which gives that token's id.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        self.tokenizer = tokenizer
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.spells_special = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
         self.size = tokenizer.get_vocab_size()
         # a vocabulary that drops white space normalises its input first
         self.keeps_blanks = tokenizer.normalizer is None
         self.pieces = _Pieces(tokenizer, self.keeps_blanks)
 
     def encode(self, text: str) -> bytes:
+        if self.spells_special(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         found = self.pieces.__getitem__
         if not self.keeps_blanks:
             return b"".join(map(found, text.replace("\n", " ").split(" ")))

@@ -21,9 +21,7 @@ def plain_ids(tokenizer, text):
 
 @pytest.fixture(params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def tokenizer(request):
-    own = Tokenizer.from_file(tokenizer_path(request.param))
-    own.encode_special_tokens = True
-    return tokenizer_path(request.param), own
+    return tokenizer_path(request.param), Tokenizer.from_file(tokenizer_path(request.param))
 
 
 def test_encoder_equals_the_tokenizer(tokenizer):
