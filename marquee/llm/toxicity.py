@@ -38,11 +38,11 @@ def terms(word: str) -> tuple[str, ...]:
 
 @dataclass
 class Index:
-    """Labelled examples as unit TF-IDF vectors: postings by term, and block maxima by term."""
+    """Labelled examples as unit TF-IDF vectors: each block's postings in the order of terms, and block maxima by term."""
 
     vocabulary: dict[str, int]
     idf: np.ndarray
-    examples: list[tuple[np.ndarray, np.ndarray]]  # by term: example numbers in ascending order, weights
+    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # by block: terms, places in the block, weights
     maxima: np.ndarray                             # terms x blocks
     toxic: np.ndarray
     doc_ids: np.ndarray
@@ -57,39 +57,40 @@ class Index:
         share_without = (toxic[without].sum() + share) / (without.sum() + 1)
         # neighbours in a block share their rarest term, which keeps block maxima tight
         order = sorted(np.flatnonzero(~without), key=lambda k: (max(vectors[k], key=lambda t: (idf[t], t)), k))
-        postings: list[tuple[list, list]] = [([], []) for _ in vocabulary]
-        maxima = np.zeros((len(vocabulary), -(-len(order) // BLOCK)), np.float32)
-        for at, k in enumerate(order):
-            own, weights = unit(vectors[k], idf)
-            for term, weight in zip(own, weights):
-                postings[term][0].append(at)
-                postings[term][1].append(weight)
-                maxima[term, at // BLOCK] = max(maxima[term, at // BLOCK], weight)
+        maxima = np.zeros((len(vocabulary), -(-len(order) // BLOCK)))
+        postings = []
+        for block in range(maxima.shape[1]):
+            own = [unit(vectors[k], idf) for k in order[block * BLOCK:(block + 1) * BLOCK]]
+            found, weights = (np.concatenate(parts) for parts in zip(*own))
+            places = np.repeat(np.arange(len(own)), [len(terms) for terms, _ in own])
+            np.maximum.at(maxima[:, block], found, weights)
+            by_term = np.argsort(found, kind="stable")
+            postings.append((found[by_term], places[by_term], weights[by_term]))
         return cls({term: k for k, term in enumerate(vocabulary)}, idf,
-                   [(np.array(a, np.int64), np.array(b)) for a, b in postings], maxima,
-                   toxic[order], doc_ids[order], float(share), float(share_without))
+                   postings, maxima, toxic[order], doc_ids[order], float(share), float(share_without))
 
     def nearest(self, vector: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples with the highest cosine above 0, and their cosines; ties by place in the index."""
+        """The k examples with the highest cosine above 0, and their cosines.
+
+        Of equally near ones those in blocks with a higher bound come first, then those earlier in the index.
+        """
         own, weights = unit(vector, self.idf)
         bounds = weights @ self.maxima[own]
         order = np.argsort(-bounds, kind="stable")
         order = order[bounds[order] > 0]
+        query = np.zeros(len(self.idf))
+        query[own] = weights
         best, cosines, done = np.zeros(0, np.int64), np.zeros(0), 0
-        while done < len(order) and (len(best) < k or bounds[order[done]] >= cosines[-1] - 1e-6):
-            blocks = np.sort(order[done:done + max(4, done)])  # a few blocks at first, then ever more at a time
-            done += len(blocks)
-            scores = np.zeros(len(self.toxic))
-            for term, weight in zip(own, weights):
-                at, theirs = self.examples[term]
-                if len(blocks) * BLOCK < len(at):
-                    low, high = np.searchsorted(at, blocks * BLOCK), np.searchsorted(at, (blocks + 1) * BLOCK)
-                    chosen = np.concatenate([np.arange(a, b) for a, b in zip(low, high)])
-                    at, theirs = at[chosen], theirs[chosen]
-                scores[at] += weight * theirs
-            inside = np.concatenate([np.arange(b * BLOCK, min((b + 1) * BLOCK, len(scores))) for b in blocks])
-            inside = inside[(scores[inside] > 0) & ~np.isin(inside, best)]
-            best, cosines = np.concatenate((best, inside)), np.concatenate((cosines, scores[inside]))
+        while done < len(order) and (len(best) < k or bounds[order[done]] > cosines[-1] + 1e-12):
+            places, scores = [best], [cosines]
+            for block in order[done:done + max(2, done // 2)]:  # a few blocks at first, then ever more at a time
+                found, at, theirs = self.postings[block]
+                inside = np.bincount(at, query[found] * theirs)
+                near = np.flatnonzero(inside >= cosines[-1] if len(best) == k else inside > 0)
+                places.append(near + block * BLOCK)
+                scores.append(inside[near])
+            done += len(places) - 1
+            best, cosines = np.concatenate(places), np.concatenate(scores)
             top = np.lexsort((best, -cosines))[:k]
             best, cosines = best[top], cosines[top]
         return best, cosines
