@@ -66,6 +66,19 @@ def crc32_of_id(column: str = "doc_id") -> F.Column:
     return F.crc32(F.col(column).cast("string").cast("binary"))
 
 
+_in_use = None
+
+
+def in_use(words):
+    """The words that a worker remembers from now on; it outlives its tasks, so those of another operator are cleared."""
+    global _in_use
+    if words is not _in_use:
+        if _in_use is not None:
+            _in_use.clear()
+        _in_use = words
+    return words
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered by word up to a fixed number."""
 
@@ -84,7 +97,7 @@ _HASHES = WordHashes()
 def shingles(text: str, size: int = 5) -> np.ndarray:
     """A hash of each window of lower-case words; a text of fewer words is one window, one without words none."""
     words = text.lower().split()
-    codes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(in_use(_HASHES).__getitem__, words), np.uint64, len(words))
     return window_hashes(codes, size)
 
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import Presence, map_batches, saved, texts, window_hashes
+from marquee.llm.common import Presence, in_use, map_batches, saved, texts, window_hashes
 
 WINDOW = 5
 CACHED = 500_000
@@ -60,7 +60,7 @@ def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     A capital after a word that ends no sentence marks a name.
     """
     parts = text.split()
-    packed = np.fromiter(map(_CODES.__getitem__, parts), np.uint64, len(parts))
+    packed = np.fromiter(map(in_use(_CODES).__getitem__, parts), np.uint64, len(parts))
     kinds, codes = (packed & np.uint64(3)).astype(np.int8), packed & ~np.uint64(15)
     inside = np.zeros(len(parts), bool)
     inside[1:] = packed[:-1] & ENDS == 0

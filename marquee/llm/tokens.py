@@ -15,6 +15,8 @@ from struct import pack
 import numpy as np
 import regex
 
+from marquee.llm.common import in_use
+
 #: Where a text may be cut and how a piece splits into words, by whether the tokenizer keeps white space.
 KEEPS_BLANKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 DROPS_BLANKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -97,6 +99,11 @@ class Encoder:
         self.keeps_blanks = tokenizer.normalizer is None
         self.pieces = _Pieces(tokenizer, self.keeps_blanks)
 
+    def clear(self) -> None:
+        """Forget the words met so far."""
+        self.pieces.clear()
+        self.pieces.words.clear()
+
     def encode(self, text: str) -> bytes:
         if self.spells_special(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -107,10 +114,12 @@ class Encoder:
         return found(first) + b"".join(map(found, [" " + piece for piece in rest]))
 
 
-@functools.cache
+_open = functools.cache(Encoder)
+
+
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file; its cache outlives a task."""
-    return Encoder(path)
+    return in_use(_open(path))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import map_batches, saved, texts
+from marquee.llm.common import in_use, map_batches, saved, texts
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BLOCK = 64
@@ -196,7 +196,7 @@ def score_toxicity(documents: DataFrame, index: Index, neighbours: int = 15) ->
         own = shared.value
         if not hasattr(own, "known"):
             own.known = _Known(own.vocabulary)
-        found = [own.score(vectorise(text, own.known), neighbours) for text in texts(batch)]
+        found = [own.score(vectorise(text, in_use(own.known)), neighbours) for text in texts(batch)]
         return {"doc_id": batch.column("doc_id"), "score": [score for score, _ in found],
                 "evidence": [nearest for _, nearest in found]}
 
@@ -209,7 +209,7 @@ def drop_toxic(documents: DataFrame, index: Index, threshold: float = 0.5, neigh
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
-        known = _Known(shared.value.vocabulary)
+        known = in_use(_Known(shared.value.vocabulary))
         for batch in batches:
             scores = [shared.value.score(vectorise(text, known), neighbours)[0] for text in texts(batch)]
             yield batch.filter(pa.array([score < threshold for score in scores], pa.bool_()))
