@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from marquee.llm.common import in_use, map_batches, saved, texts
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BLOCK = 64
+#: Blocks compared before their nearest examples rule out others.
+FIRST_BLOCKS = 8
 #: Words whose terms a worker remembers.
 CACHED = 500_000
+#: Vectors whose score it remembers; copies and short texts often have the same.
+CACHED_SCORES = 10_000
 
 
 def terms(word: str) -> tuple[str, ...]:
@@ -38,11 +43,13 @@ def terms(word: str) -> tuple[str, ...]:
 
 @dataclass
 class Index:
-    """Labelled examples as unit TF-IDF vectors: each block's postings in the order of terms, and block maxima by term."""
+    """Labelled examples as unit TF-IDF vectors: postings by term, then block of examples, and block maxima by term."""
 
     vocabulary: dict[str, int]
     idf: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # by block: terms, places in the block, weights
+    places: np.ndarray                             # the example of each posting
+    weights: np.ndarray                            # and the term's weight in it
+    starts: np.ndarray                             # terms x (blocks + 1): where a block's postings begin
     maxima: np.ndarray                             # terms x blocks
     toxic: np.ndarray
     doc_ids: np.ndarray
@@ -57,43 +64,53 @@ class Index:
         share_without = (toxic[without].sum() + share) / (without.sum() + 1)
         # neighbours in a block share their rarest term, which keeps block maxima tight
         order = sorted(np.flatnonzero(~without), key=lambda k: (max(vectors[k], key=lambda t: (idf[t], t)), k))
-        maxima = np.zeros((len(vocabulary), -(-len(order) // BLOCK)))
-        postings = []
-        for block in range(maxima.shape[1]):
-            own = [unit(vectors[k], idf) for k in order[block * BLOCK:(block + 1) * BLOCK]]
-            found, weights = (np.concatenate(parts) for parts in zip(*own))
-            places = np.repeat(np.arange(len(own)), [len(terms) for terms, _ in own])
-            np.maximum.at(maxima[:, block], found, weights)
-            by_term = np.argsort(found, kind="stable")
-            postings.append((found[by_term], places[by_term], weights[by_term]))
-        return cls({term: k for k, term in enumerate(vocabulary)}, idf,
-                   postings, maxima, toxic[order], doc_ids[order], float(share), float(share_without))
+        blocks = -(-len(order) // BLOCK)
+        units = [unit(vectors[k], idf) for k in order]
+        found = np.concatenate([np.zeros(0, np.int64), *(own for own, _ in units)])
+        weights = np.concatenate([np.zeros(0), *(own for _, own in units)])
+        places = np.repeat(np.arange(len(order)), [len(own) for own, _ in units])
+        by_term = np.argsort(found, kind="stable")
+        found, places, weights = found[by_term], places[by_term], weights[by_term]
+        maxima = np.zeros((len(vocabulary), blocks))
+        np.maximum.at(maxima, (found, places // BLOCK), weights)
+        firsts = np.arange(len(vocabulary))[:, None] * blocks + np.arange(blocks + 1)
+        starts = np.searchsorted(found * blocks + places // BLOCK, firsts)
+        return cls({term: k for k, term in enumerate(vocabulary)}, idf, places, weights, starts, maxima,
+                   toxic[order], doc_ids[order], float(share), float(share_without))
+
+    def cosines(self, own: np.ndarray, weights: np.ndarray, blocks: np.ndarray, above: float) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in these blocks whose cosine to the vector is higher than ``above``, and their cosines."""
+        begin = self.starts[own[:, None], blocks]
+        sizes = (self.starts[own[:, None], blocks + 1] - begin).ravel()
+        postings = np.repeat(begin.ravel() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        parts = np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weights[postings]
+        sums = np.bincount(self.places[postings], parts)
+        near = np.flatnonzero(sums > above)
+        return near, sums[near]
 
     def nearest(self, vector: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples with the highest cosine above 0, and their cosines.
 
-        Of equally near ones those in blocks with a higher bound come first, then those earlier in the index.
+        The blocks with the highest bounds come first; the others are read only if their bound exceeds the
+        k-th cosine found there.  Equally near examples are taken in the order in which they are read.
         """
         own, weights = unit(vector, self.idf)
         bounds = weights @ self.maxima[own]
         order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        query = np.zeros(len(self.idf))
-        query[own] = weights
-        best, cosines, done = np.zeros(0, np.int64), np.zeros(0), 0
-        while done < len(order) and (len(best) < k or bounds[order[done]] > cosines[-1] + 1e-12):
-            places, scores = [best], [cosines]
-            for block in order[done:done + max(2, done // 2)]:  # a few blocks at first, then ever more at a time
-                found, at, theirs = self.postings[block]
-                inside = np.bincount(at, query[found] * theirs)
-                near = np.flatnonzero(inside >= cosines[-1] if len(best) == k else inside > 0)
-                places.append(near + block * BLOCK)
-                scores.append(inside[near])
-            done += len(places) - 1
-            best, cosines = np.concatenate(places), np.concatenate(scores)
-            top = np.lexsort((best, -cosines))[:k]
+        best, cosines = self.cosines(own, weights, order[:FIRST_BLOCKS], 0)
+        least = np.partition(cosines, -k)[-k] + 1e-12 if len(best) >= k else 0
+        others = order[FIRST_BLOCKS:]
+        others = others[bounds[others] > least]
+        if len(others):
+            more, theirs = self.cosines(own, weights, others, least)
+            best, cosines = np.concatenate([best, more]), np.concatenate([cosines, theirs])
+        if len(best) > k:
+            least = np.partition(cosines, -k)[-k]
+            nearer = np.flatnonzero(cosines > least)
+            top = np.concatenate([nearer, np.flatnonzero(cosines == least)[:k - len(nearer)]])
             best, cosines = best[top], cosines[top]
-        return best, cosines
+        top = np.argsort(-cosines, kind="stable")
+        return best[top], cosines[top]
 
     def score(self, vector: dict[int, int], k: int) -> tuple[float, list[int]]:
         """The share of toxic ones among the nearest examples, weighted by cosine, and who they are.
@@ -138,6 +155,25 @@ def vectorise(text: str, known: _Known) -> dict[int, int]:
     return counts
 
 
+class _Scorer:
+    """Scores texts against an index."""
+
+    def __init__(self, index: Index, neighbours: int):
+        self.known = _Known(index.vocabulary)
+        self.by_vector = lru_cache(CACHED_SCORES)(lambda vector: index.score(dict(vector), neighbours))
+
+    def __call__(self, text: str) -> tuple[float, list[int]]:
+        return self.by_vector(tuple(sorted(vectorise(text, self.known).items())))
+
+
+def _scorer(index: Index, neighbours: int) -> _Scorer:
+    """The worker's scorer, kept with the index so that later tasks find the words it remembers."""
+    if not hasattr(index, "scorer"):
+        index.scorer = _Scorer(index, neighbours)
+    in_use(index.scorer.known)
+    return index.scorer
+
+
 def train(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 4096,
           least_documents: int = 5, least_chi2: float = 30.0) -> Index:
     """Build the index from labelled documents.
@@ -193,10 +229,8 @@ def score_toxicity(documents: DataFrame, index: Index, neighbours: int = 15) ->
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(batch: pa.RecordBatch) -> dict:
-        own = shared.value
-        if not hasattr(own, "known"):
-            own.known = _Known(own.vocabulary)
-        found = [own.score(vectorise(text, in_use(own.known)), neighbours) for text in texts(batch)]
+        score = _scorer(shared.value, neighbours)
+        found = [score(text) for text in texts(batch)]
         return {"doc_id": batch.column("doc_id"), "score": [score for score, _ in found],
                 "evidence": [nearest for _, nearest in found]}
 
@@ -209,9 +243,8 @@ def drop_toxic(documents: DataFrame, index: Index, threshold: float = 0.5, neigh
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
-        known = in_use(_Known(shared.value.vocabulary))
+        score = _scorer(shared.value, neighbours)
         for batch in batches:
-            scores = [shared.value.score(vectorise(text, known), neighbours)[0] for text in texts(batch)]
-            yield batch.filter(pa.array([score < threshold for score in scores], pa.bool_()))
+            yield batch.filter(pa.array([score(text)[0] < threshold for text in texts(batch)], pa.bool_()))
 
     return documents.mapInArrow(run, documents.schema)
