@@ -71,7 +71,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    total = np.zeros((len(sets), len(sets)))  # in full precision, since a pair exactly at the threshold is linked
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     width = max(64, 8_000_000 // len(sets))

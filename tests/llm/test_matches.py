@@ -44,6 +44,9 @@ def test_near_duplicates_equal_brute_force(rows, monkeypatch, block):
             for _ in range(rng.randint(0, 4)):
                 own[rng.randrange(len(own))] = "changed"
             texts.append(" ".join(own))
+    for more in (1, 3, 6, 25, 100):  # pairs exactly at the threshold
+        words = prose(rng, 5 * more + 4).split()
+        texts += [" ".join(words[:4 * more + 4]), " ".join(words)]
 
     def shingle(text):
         words = (text or "").lower().split()
