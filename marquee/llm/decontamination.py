@@ -2,12 +2,15 @@
 
 Words are brought to a template: numbers, names and units become placeholders of their kind.  Windows of
 template words are joined by hash; what stood in the placeholders must then agree, so that one value of the
-item always became the same value in the document.
+item always became the same value in that stretch of the document.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -70,22 +73,72 @@ def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     return parts, places, np.where(kinds > 0, SLOT_CODES[kinds], codes), kinds
 
 
-def _rows(batch: pa.RecordBatch, id_column: str, wanted: Presence | None, sizes: list[int]) -> dict:
-    """A row per different window (of those that may be wanted): id, hash, and the values of its placeholders."""
-    ids, hashes, slots = [], [], []
-    for own, text in zip(batch.column(id_column).to_pylist(), texts(batch)):
+def _item_windows(batch: pa.RecordBatch) -> dict:
+    """A row per different window of each item: its hash, first place, and the values of its placeholders."""
+    out = {"item_id": [], "hash": [], "at": [], "item_slots": []}
+    for own, text in zip(batch.column("item_id").to_pylist(), texts(batch)):
         parts, places, codes, kinds = template(text)
+        found = window_hashes(codes, WINDOW)
+        for k in np.sort(np.unique(found, return_index=True)[1]).tolist():
+            span = slice(k, k + WINDOW)
+            for column, value in zip(out.values(), (own, int(found[k].view(np.int64)), k,
+                                                    [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]])):
+                column.append(value)
+    return out
+
+
+def _document_windows(batch: pa.RecordBatch, wanted: Presence, sizes: list[int]) -> dict:
+    """A row per different window that may be wanted: all its places, and the values of its placeholders at each."""
+    out = {"doc_id": [], "hash": [], "places": [], "slots": []}
+    for own, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
+        parts, places, codes, kinds = template(text)
+        held: dict[int, list] = {}
         for size in sizes:
-            if wanted is not None and size > len(codes):
+            if size > len(codes):
                 continue
             found = window_hashes(codes, size)
-            at = np.arange(len(found)) if wanted is None else np.flatnonzero(wanted.find(found))
-            for k in at[np.sort(np.unique(found[at], return_index=True)[1])] if len(at) else ():
-                span = slice(k, k + min(size, len(codes)))
-                ids.append(own)
-                hashes.append(int(found[k].view(np.int64)))
-                slots.append([parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]])
-    return {id_column: ids, "hash": hashes, "slots": slots}
+            for k in np.flatnonzero(wanted.find(found)).tolist():
+                span = slice(k, k + size)
+                held.setdefault(int(found[k].view(np.int64)), []).append(
+                    (k, [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]]))
+        far = xxhash.xxh32_intdigest(text) << 31 if held else 0  # keeps texts that share an id apart
+        for code, seen in held.items():
+            out["doc_id"].append(own)
+            out["hash"].append(code)
+            out["places"].append([far + k for k, _ in seen])
+            out["slots"].append([values for _, values in seen])
+    return out
+
+
+def _best_stretch(windows: list[dict]) -> tuple[int, int]:
+    """The most windows of an item that a document holds with consistent values, and how many values changed.
+
+    Every place where the item may begin is tried.  Each window counts where it stands nearest to its place in
+    the item, the nearest windows first, up to the distance at which a value of the item would get a second value.
+    """
+    held: dict[int, tuple[int, list, list]] = {}
+    for own in windows:
+        held.setdefault(own["hash"], (own["at"], own["item_slots"], []))[2].extend(zip(own["places"], own["slots"]))
+    for _, _, seen in held.values():
+        seen.sort()
+    best = (0, 0)
+    for start in {place - at for at, _, seen in held.values() for place, _ in seen}:
+        nearest = []
+        for at, item_slots, seen in held.values():
+            k = bisect_left(seen, (start + at,))
+            distance, values = min((abs(place - start - at), values) for place, values in seen[max(k - 1, 0):k + 1])
+            nearest.append((distance, item_slots, values))
+        nearest.sort(key=itemgetter(0))
+        became: dict[str, str] = {}
+        count = changed = 0
+        for _, group in groupby(nearest, itemgetter(0)):
+            group = list(group)
+            if any(became.setdefault(a, b) != b for _, item_slots, values in group for a, b in zip(item_slots, values)):
+                break
+            count += len(group)
+            changed = sum(a != b for a, b in became.items())
+        best = max(best, (count, -changed))
+    return best[0], -best[1]
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
@@ -93,32 +146,41 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
 
     documents: ``doc_id`` and ``text``; benchmark: ``item_id`` and ``text``; other columns are ignored.  ``share``
     is the part of the item's different five-word windows that the document has, at least ``least_share``;
-    an item of fewer words is one window.  ``changed`` counts values that were exchanged.  A row comes back only
-    if the exchange is consistent: no value of the item stands for two values of the document.  Empty or
+    an item of fewer words is one window.  ``changed`` counts values that were exchanged.  Only windows with a
+    consistent exchange count together: no value of the item stands for two values there, whatever the same
+    words say elsewhere in the document.  Empty or
     missing texts hold and match nothing; items of equal text are all reported; rows that repeat an id count
     as one text; documents without a doc_id are not searched.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("item_id IS NOT NULL")
-    item_windows = saved(map_batches(items, lambda batch: _rows(batch, "item_id", None, [WINDOW]),
-                                     "item_id bigint, hash bigint, slots array<string>")
+    item_windows = saved(map_batches(items, _item_windows, "item_id bigint, hash bigint, at int, item_slots array<string>")
                          .dropDuplicates(["item_id", "hash"]), "benchmark-windows")
     lengths = map_batches(items, lambda batch: {"n": [len(template(text)[2]) for text in texts(batch)]}, "n int")
     short = lengths.where(f"n BETWEEN 1 AND {WINDOW - 1}").distinct().collect()  # at most four
     shared = documents.sparkSession.sparkContext.broadcast(
         (Presence(item_windows.select("hash")), [WINDOW, *(row["n"] for row in short)]))
 
-    found = map_batches(documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL"),
-                        lambda batch: _rows(batch, "doc_id", *shared.value), "doc_id bigint, hash bigint, slots array<string>")
+    found = saved(map_batches(
+        documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL"),
+        lambda batch: _document_windows(batch, *shared.value),
+        "doc_id bigint, hash bigint, places array<bigint>, slots array<array<string>>"), "document-windows")
     totals = item_windows.groupBy("item_id").agg(F.count("*").alias("n_windows"))
-    pairs = found.join(item_windows.withColumnRenamed("slots", "item_slots"), "hash")
-    held = (pairs.groupBy("doc_id", "item_id")
-            .agg(F.countDistinct("hash").alias("held"),
-                 F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values")))
-    return (held.join(totals, "item_id").withColumn("share", F.col("held") / F.col("n_windows"))
-            .where(F.col("share") >= least_share)
-            .where(F.size("values") == F.size(F.array_distinct(F.col("values.item_slots"))))
-            .select("doc_id", "item_id", "share", "n_windows",
-                    F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"])).cast("bigint").alias("changed")))
+    # places and values only follow for pairs that share enough windows
+    likely = (found.select("doc_id", "hash").join(item_windows.select("item_id", "hash"), "hash")
+              .groupBy("doc_id", "item_id").agg(F.countDistinct("hash").alias("held"))
+              .join(totals, "item_id").where(F.col("held") / F.col("n_windows") >= least_share).drop("held"))
+    pairs = (likely.join(item_windows, "item_id").join(found, ["doc_id", "hash"])
+             .groupBy("doc_id", "item_id", "n_windows")
+             .agg(F.collect_list(F.struct("hash", "at", "item_slots", "places", "slots")).alias("windows")))
+
+    def judged(batch: pa.RecordBatch) -> dict:
+        best = [_best_stretch(windows) for windows in batch.column("windows").to_pylist()]
+        return {"doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"), "n_windows": batch.column("n_windows"),
+                "held": [held for held, _ in best], "changed": [changed for _, changed in best]}
+
+    return (map_batches(pairs, judged, "doc_id bigint, item_id bigint, n_windows bigint, held bigint, changed bigint")
+            .withColumn("share", F.col("held") / F.col("n_windows")).where(F.col("share") >= least_share)
+            .select("doc_id", "item_id", "share", "n_windows", "changed"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

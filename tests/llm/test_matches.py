@@ -92,6 +92,17 @@ def test_benchmark_items(spark, rows):
     assert find_benchmark_items(docs, items.where("false")).count() == 0
 
 
+def test_benchmark_item_after_a_similar_sentence(spark, rows):
+    item = "A train leaves at 9 and drives 120 miles to see Anna while Anna waits 9 hours."
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    similar = "The night train leaves at 7 and drives 80 miles to see Maria."
+    texts = {1: f"{similar} {item}", 2: f"{item} {similar}", 3: " ".join([similar] * 20 + [item]), 4: similar,
+             5: item.replace("waits 9", "waits 3")}
+    found = {row["doc_id"]: row for row in find_benchmark_items(rows(*texts.items(), (6, similar), (6, item)), items).collect()}
+    assert set(found) == {1, 2, 3, 6}
+    assert all(row["share"] == 1 and row["changed"] == 0 for row in found.values())
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body class="main">
 <header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class="cookie-notice"><p>We use cookies, many, many of them.</p></div>
 <article><h1>Title &amp; more</h1><p>First,   long <b>para</b>graph,<br>with a comma &eacute;.<p>Second one<ul><li>a<li>b</ul>
