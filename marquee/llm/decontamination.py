@@ -57,8 +57,8 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """What stands between blanks, and of the words among it their places, template codes and kinds.
+def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What stands between blanks, and of the words among it their places, template codes, kinds and own codes.
 
     A capital after a word that ends no sentence marks a name.
     """
@@ -70,14 +70,14 @@ def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     kinds[inside & (packed & CAPITAL > 0) & (kinds == PLAIN)] = NAME_SLOT
     places = np.flatnonzero(codes)
     codes, kinds = codes[places], kinds[places]
-    return parts, places, np.where(kinds > 0, SLOT_CODES[kinds], codes), kinds
+    return parts, places, np.where(kinds > 0, SLOT_CODES[kinds], codes), kinds, codes
 
 
 def _item_windows(batch: pa.RecordBatch) -> dict:
     """A row per different window of each item: its hash, first place, and the values of its placeholders."""
     out = {"item_id": [], "hash": [], "at": [], "item_slots": []}
     for own, text in zip(batch.column("item_id").to_pylist(), texts(batch)):
-        parts, places, codes, kinds = template(text)
+        parts, places, codes, kinds, _ = template(text)
         found = window_hashes(codes, WINDOW)
         for k in np.sort(np.unique(found, return_index=True)[1]).tolist():
             span = slice(k, k + WINDOW)
@@ -88,10 +88,14 @@ def _item_windows(batch: pa.RecordBatch) -> dict:
 
 
 def _document_windows(batch: pa.RecordBatch, wanted: Presence, sizes: list[int]) -> dict:
-    """A row per different window that may be wanted: all its places, and the values of its placeholders at each."""
+    """A row per different window that may be wanted: all its places, and the values of its placeholders at each.
+
+    The first word of an item has its capital for that reason alone, but looks like a name after a heading, a bullet or
+    a number.  So a window that begins with a name is also tried with that word as it is.
+    """
     out = {"doc_id": [], "hash": [], "places": [], "slots": []}
     for own, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
-        parts, places, codes, kinds = template(text)
+        parts, places, codes, kinds, plain = template(text)
         held: dict[int, list] = {}
         for size in sizes:
             if size > len(codes):
@@ -101,6 +105,15 @@ def _document_windows(batch: pa.RecordBatch, wanted: Presence, sizes: list[int])
                 span = slice(k, k + size)
                 held.setdefault(int(found[k].view(np.int64)), []).append(
                     (k, [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]]))
+            names = np.flatnonzero(kinds[:len(found)] == NAME_SLOT)
+            laid = codes[names[:, None] + np.arange(size)]
+            laid[:, 0] = plain[names]
+            found = window_hashes(laid.ravel(), size)[::size]
+            for j in np.flatnonzero(wanted.find(found)).tolist():
+                k = int(names[j])
+                span = slice(k + 1, k + size)
+                held.setdefault(int(found[j].view(np.int64)), []).append(
+                    (k, [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]]))
         far = xxhash.xxh32_intdigest(text) << 31 if held else 0  # keeps texts that share an id apart
         for code, seen in held.items():
             out["doc_id"].append(own)

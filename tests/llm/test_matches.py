@@ -103,6 +103,14 @@ def test_benchmark_item_after_a_similar_sentence(spark, rows):
     assert all(row["share"] == 1 and row["changed"] == 0 for row in found.values())
 
 
+def test_benchmark_item_whose_first_word_follows_no_full_stop(spark, rows):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name three colours")], "item_id bigint, text string")
+    texts = {1: "Quiz\nWhat is the capital of France?", 2: "12) What is the capital of Spain?", 3: "- What is the capital of France? Paris",
+             4: "and * Name three colours", 5: "What was the capital of France?"}
+    found = find_benchmark_items(rows(*texts.items()), items).collect()
+    assert {(row["doc_id"], row["item_id"], row["changed"]) for row in found} == {(1, 1, 0), (2, 1, 1), (3, 1, 0), (4, 2, 0)}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body class="main">
 <header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class="cookie-notice"><p>We use cookies, many, many of them.</p></div>
 <article><h1>Title &amp; more</h1><p>First,   long <b>para</b>graph,<br>with a comma &eacute;.<p>Second one<ul><li>a<li>b</ul>
