@@ -1,8 +1,8 @@
 """Token ids of whole texts, encoded on the executors with a tokenizer file.
 
 Encoding a text from scratch costs a hundred times more than looking up its words, and a corpus repeats
-its words.  A text is therefore cut at blanks, which never lie inside a token of the supported
-tokenizers, and each worker keeps the ids of the pieces that it has met in a bounded cache.
+its words.  A text is therefore cut at blanks that no token of the supported tokenizers spans, and each
+worker keeps the ids of the pieces that it has met in a bounded cache.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from marquee.llm.common import in_use
 KEEPS_BLANKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 DROPS_BLANKS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
+#: A blank next to other white space, which may share a token with it, and one that stands alone.
+BLANK_IN_RUN, LONE_BLANK = re.compile(r" (?:\s|(?<=\s ))"), re.compile(r" (?<!\s )(?!\s)")
+
 #: Cached words and pieces per worker, about 300 MB when full.  A word costs most, a piece of known words little.
 CACHED_WORDS, CACHED_PIECES = 1_200_000, 300_000
 
@@ -51,7 +54,7 @@ class _Words(dict):
 
 
 class _Pieces(dict):
-    """Ids of what stands between two blanks."""
+    """Ids of what stands between two cuts."""
 
     def __init__(self, tokenizer, keeps_blanks: bool):
         super().__init__()
@@ -110,7 +113,7 @@ class Encoder:
         found = self.pieces.__getitem__
         if not self.keeps_blanks:
             return b"".join(map(found, text.replace("\n", " ").split(" ")))
-        first, *rest = text.split(" ")
+        first, *rest = LONE_BLANK.split(text) if BLANK_IN_RUN.search(text) else text.split(" ")
         return found(first) + b"".join(map(found, [" " + piece for piece in rest]))
 
 

@@ -30,6 +30,14 @@ def test_encoder_equals_the_tokenizer(tokenizer):
         assert np.frombuffer(Encoder(path).encode(text), "<u4").tolist() == plain_ids(own, text), text
 
 
+def test_encoder_equals_the_tokenizer_on_runs_of_white_space(tokenizer):
+    path, own = tokenizer
+    rng, encoder = random.Random(4), Encoder(path)
+    pieces = [" ", " ", " ", "\u00a0", "\u00a0", "\n", "\t", "\r", "\u2003", "\u3000", "a", "word", "7", ".", "é", "'s"]
+    for text in ["a \u00a0 \u00a0 b", *("".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(5000))]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_ids(own, text), text
+
+
 def test_token_files_round_trip(spark, rows, scratch_dir, tokenizer):
     path, own = tokenizer
     texts = {5 * k - 7: text for k, text in enumerate([*ODD, None])}
