@@ -67,19 +67,44 @@ THRESHOLD, CONTEXT_CHARACTERS = 0.5, 40
 
 def _score(kind: Kind, before: Column, found: Column) -> Column:
     """The score of a match by what stands before it; 0 if its check fails."""
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARACTERS))).rlike(rf"\b(?:{kind.context})")
+    near = F.lower(before).rlike(rf"\b(?:{kind.context})")
     score = F.lit(kind.score) + F.when(near, F.least(F.lit(0.4), F.lit(round(1 - kind.score, 2)))).otherwise(0.0)
     return F.when(kind.check(found), score).otherwise(0.0) if kind.check else score
 
 
+def _last(text: Column) -> Column:
+    return F.right(text, F.lit(CONTEXT_CHARACTERS))
+
+
+def _matches(text: Column, kind: Kind, make: Callable[[Column, Column, Column], Column]) -> Column:
+    """What ``make`` gives for each match, from the gap before it, the match and its score.
+
+    The gap after the last match comes with a missing match.  The context of a match reaches back over earlier
+    ones, so a word before a list counts for all entries near it.
+    """
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    parts = F.zip_with(F.split(text, kind.pattern, -1), found, lambda gap, hit: F.struct(
+        gap.alias("gap"), hit.alias("hit"), _last(F.concat(gap, hit)).alias("last")))
+
+    def scored(parts: Column) -> Column:
+        def one(part: Column, k: Column) -> Column:
+            # no match is empty, so as many earlier ones as there are characters of context are enough
+            earlier = F.slice(parts, F.greatest(k + 1 - CONTEXT_CHARACTERS, F.lit(1)), F.least(k, F.lit(CONTEXT_CHARACTERS)))
+            before = F.when(F.length(part["gap"]) >= CONTEXT_CHARACTERS, part["gap"]).otherwise(
+                F.concat(F.array_join(earlier["last"], ""), part["gap"]))
+            return make(part["gap"], part["hit"], _score(kind, _last(before), part["hit"]))
+        return F.transform(parts, one)
+
+    return F.transform(F.array(parts), scored)[0]  # the outer list names the parts, so that they are found once
+
+
 def _spans(text: Column, kind: Kind, number: int) -> Column:
     """start, number of the kind, end, kind and score of each match that reaches the threshold.
 
     Splitting a text by a pattern gives what stands between its matches, so lengths add up to positions.
     """
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = F.zip_with(F.split(text, kind.pattern, -1), found, lambda gap, hit: F.struct(
-        F.length(gap).alias("gap"), F.length(hit).alias("length"), _score(kind, gap, hit).alias("score")))
+    parts = _matches(text, kind, lambda gap, hit, score: F.struct(
+        F.length(gap).alias("gap"), F.length(hit).alias("length"), score.alias("score")))
     none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string,score:double>>")
     walked = F.aggregate(
         F.filter(parts, lambda part: part["length"].isNotNull()),
@@ -120,9 +145,8 @@ def written(spans: Column) -> Column:
 
 
 def _replaced(text: Column, kind: Kind) -> Column:
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    parts = F.zip_with(F.split(text, kind.pattern, -1), found, lambda gap, hit: F.when(hit.isNull(), gap).otherwise(F.concat(
-        gap, F.when(_score(kind, gap, hit) >= THRESHOLD, F.lit(f"[{kind.name.upper()}]")).otherwise(hit))))
+    parts = _matches(text, kind, lambda gap, hit, score: F.when(hit.isNull(), gap).otherwise(F.concat(
+        gap, F.when(score >= THRESHOLD, F.lit(f"[{kind.name.upper()}]")).otherwise(hit))))
     return F.when(text.rlike(kind.pattern), F.array_join(parts, "")).otherwise(text)
 
 

@@ -56,6 +56,18 @@ def test_further_kinds(rows):
         "iban:5:32", "", "national_phone:5:19", "", "social_security:4:15", ""]
 
 
+def test_context_reaches_over_earlier_matches(rows):
+    docs = rows((1, "Phone: 212-555-0100, 212-555-0101"), (2, "SSN 078-05-1120, 078-05-1121; 078-05-1122"),
+                (3, "Phone: 212-555-0100" + " and" * 10 + " 212-555-0101"), (4, "212-555-0100, 212-555-0101"))
+    found = find_personal_data(docs).select("doc_id", written(F.col("further")).alias("spans")).collect()
+    assert {row["doc_id"]: row["spans"] for row in found} == {
+        1: "national_phone:7:19,national_phone:21:33", 3: "national_phone:7:19", 4: "",
+        2: "social_security:4:15,social_security:17:28,social_security:30:41"}
+    assert {row["doc_id"]: row["text"] for row in redact(docs).collect()} == {
+        1: "Phone: [NATIONAL_PHONE], [NATIONAL_PHONE]", 2: "SSN [SOCIAL_SECURITY], [SOCIAL_SECURITY]; [SOCIAL_SECURITY]",
+        3: "Phone: [NATIONAL_PHONE]" + " and" * 10 + " 212-555-0101", 4: "212-555-0100, 212-555-0101"}
+
+
 def test_redacted(rows):
     docs = rows((1, "mail a@b.cd or +1 (555) 555-1234, card 4111 1111 1111 1111 at 9.9.9.9"), (2, None), (3, "1 2 3"))
     found = redact(docs)
