@@ -1,7 +1,7 @@
-"""Documents whose sets of five-word shingles are alike, by a forest of MinHash signatures.
+"""Documents whose sets of five-word shingles are alike, by MinHash signatures in bands.
 
-Equal texts are one node.  Each tree of the forest orders nodes by a signature of its own, and nodes that
-share a prefix there are candidates.  Candidates that hang together form a group; inside a group all pairs
+Equal texts are one node.  Each tree has a signature of its own, and nodes that share its prefix, of one
+length for all trees, are candidates.  Candidates that hang together form a group; inside a group all pairs
 are compared exactly, a block of nodes against a block at a time, and only counts and a spanning forest
 leave a comparison.  So a group of near copies of any size costs no more rows than it has nodes and blocks.
 """
@@ -24,7 +24,7 @@ BLOCK_SHINGLES, BLOCK_NODES = 1_000_000, 1000
 
 
 def prefix_length(similarity: float, recall: float, trees: int = TREES) -> int:
-    """How far matched prefixes are shortened: the longest one with which a pair of the given similarity
+    """The length of the prefix that is compared in each tree: the longest one with which a pair of the given similarity
     meets in at least one tree with the wanted probability."""
     return next((n for n in range(LONGEST_PREFIX, 1, -1) if 1 - (1 - similarity**n) ** trees >= recall), 1)
 
