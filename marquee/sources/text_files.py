@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INVALID_LINE = "NA"
@@ -14,15 +16,28 @@ def clean_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     return lines.withColumn(column, F.coalesce(F.try_validate_utf8(stripped), F.lit(INVALID_LINE)))
 
 
+def _unescaped(value: Column) -> Column:
+    return F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+
+
+def _keyed_lines(spark: SparkSession, folder: str, file_key: str) -> DataFrame:
+    """(value, file_key) of all lines below a folder.
+
+    Each line's task takes the key from its file's path, so no list of all keys is made on the driver.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder)
+    # paths are escaped as URIs, and the values in them as partition names
+    key = _unescaped(_unescaped(F.regexp_extract("_metadata.file_path", f".*/{re.escape(file_key)}=([^/]*)/", 1)))
+    return lines.select("value", F.nullif(key, F.lit("__HIVE_DEFAULT_PARTITION__")).alias(file_key))
+
+
 def clean_text_folder(spark: SparkSession, source: str, destination: str, file_key: str) -> DataFrame:
     """Clean every file of a folder partitioned by ``file_key`` into ``destination``.
 
     Lines are split on line feeds.  Each source file's partition keeps its
     key, so every input file has its cleaned copy under the same key.
-    Returns the cleaned lines as (file_key, line).
+    Returns the cleaned lines as (file_key, line); keys are text.
     """
-    lines = spark.read.option("lineSep", "\n").text(source)
-    cleaned = clean_lines(lines)
+    cleaned = clean_lines(_keyed_lines(spark, source, file_key))
     cleaned.write.option("lineSep", "\n").partitionBy(file_key).text(destination)
-    return (spark.read.option("lineSep", "\n").text(destination)
-            .select(F.col(file_key), F.col("value").alias("line")))
+    return _keyed_lines(spark, destination, file_key).select(F.col(file_key), F.col("value").alias("line"))

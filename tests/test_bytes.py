@@ -1,5 +1,6 @@
 """Invalid bytes and malformed bodies, built here from raw bytes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.text_jobs import scrub_invalid_text
@@ -29,6 +30,14 @@ def test_clean_text_folder(spark, scratch_dir):
     assert [n for n in os.listdir(f"{scratch_dir}/dst") if not n.startswith((".", "_"))] == ["doc_id=1"]
 
 
+@pytest.mark.parametrize("keys", [["007", "7"], ["a b+c", "50%/é", None]])
+def test_clean_text_folder_keeps_every_key(spark, scratch_dir, keys):
+    source = spark.createDataFrame([(key, f"line of {key}") for key in keys], "name string, value string")
+    source.write.partitionBy("name").text(f"{scratch_dir}/named")
+    out = clean_text_folder(spark, f"{scratch_dir}/named", f"{scratch_dir}/named-clean", "name")
+    assert {(row["name"], row["line"]) for row in out.collect()} == {(key, f"line of {key}") for key in keys}
+
+
 def test_scrub_invalid_text_only_touches_strings(spark):
     df = _texts(spark, [b"ok", b"bad\xc3"]).withColumn("n", F.lit(5))
     rows = scrub_invalid_text(df).orderBy("id").collect()
