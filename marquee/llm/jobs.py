@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (decontamination, html_text, language_model, near_duplicates, packing, personal_data,
-                         quality_rules, repeated_passages, token_files, toxicity)
+from marquee.llm import (chat_format, decontamination, fill_in_middle, html_text, language_model, near_duplicates, packing,
+                         personal_data, quality_rules, repeated_passages, resampling, token_files, toxicity)
 from marquee.llm.common import crc32_of_id, table
 from marquee.llm.tokens import tokenizer_path
 from marquee.session import run_dir
@@ -78,3 +78,29 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document loses if passages of 50 bytes or more stay only where they stand first."""
     return repeated_passages.remove_repeated_passages(table(spark, base_dir, "documents")).drop("kept")
+
+
+def rearranged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is cut to learn filling in its middle, with checksums of the rearranged and the restored text."""
+    found = fill_in_middle.rearrange(table(spark, base_dir, "documents"))
+    original = fill_in_middle.restored(F.col("text"), F.col("form"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(original.cast("binary"), 256).alias("restored_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tenth of the longer documents is drawn for its likeness to the benchmark's wording, and how each one scores."""
+    found = resampling.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def chat_checksums(events: DataFrame) -> DataFrame:
+    """Format the conversations of an event log, read them back and sum up what was read."""
+    whole = chat_format.format_conversations(events).select(
+        "conv_id", chat_format.formatted_text(F.col("segments")).alias("text"), chat_format.learned_text(F.col("segments")).alias("learned"))
+    turns = whole.select("*", chat_format.read_turns(F.col("text")).alias("turns"))
+    written = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return turns.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(written.cast("binary"), 256).alias("turns_sha256"),
+                        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+                        F.length("text").cast("bigint").alias("formatted_chars"))
