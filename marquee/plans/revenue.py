@@ -190,15 +190,22 @@ def quarantine_checks(raw: DataFrame) -> F.Column:
 
 def split_quarantine(raw: DataFrame, revenue_table: str, quarantine_table: str,
                      location: str | None = None) -> DataFrame:
-    """Write failing rows unchanged to the quarantine table, load the others; return the failure report."""
-    checked = raw.withColumn("_bad", quarantine_checks(raw))
-    failing = checked.where(F.size("_bad") > 0)
-    passing = checked.where(F.size("_bad") == 0).drop("_bad")
-    loc = (lambda t: f"{location.rstrip('/')}/{t}") if location else (lambda t: None)
-    load_table(failing.drop("_bad"), quarantine_table, CREATE_IF_NEEDED, WRITE_APPEND, loc(quarantine_table))
-    load_table(ingest_frame(passing), revenue_table, CREATE_IF_NEEDED, WRITE_APPEND, loc(revenue_table))
-    report = _positions(raw.sparkSession.table(quarantine_table))
-    return report.select("workbook", "rowNo", quarantine_checks(report).alias("bad_columns"))
+    """Write failing rows unchanged to the quarantine table, load the others; return this load's failures.
+
+    The feed is checked once and stored by outcome, so each table's load reads its own rows only.
+    """
+    bad = quarantine_checks(raw)
+    checked = run_dir(raw.sparkSession, "checked-revenue")
+    raw.withColumn("bad_columns", bad).withColumn("passed", F.size("bad_columns") == 0).write.partitionBy("passed").parquet(checked)
+    rows = raw.sparkSession.read.schema(f"{raw.schema.toDDL()}, bad_columns array<string>, passed boolean").parquet(checked)
+    failing, passing = rows.where("NOT passed"), rows.where("passed").select(*raw.columns)
+
+    def place(table: str) -> str | None:
+        return f"{location.rstrip('/')}/{table}" if location else None
+
+    load_table(failing.select(*raw.columns), quarantine_table, CREATE_IF_NEEDED, WRITE_APPEND, place(quarantine_table))
+    load_table(ingest_frame(passing), revenue_table, CREATE_IF_NEEDED, WRITE_APPEND, place(revenue_table))
+    return _positions(failing).select("workbook", "rowNo", "bad_columns")
 
 
 def revenue_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,3 +67,5 @@ def test_quarantine_split(spark, scratch_dir):
     quarantined = spark.table(f"quar_{suffix}")
     assert quarantined.columns == ["workbook", "rowNo"] + columns
     assert sorted(r.rowNo for r in quarantined.collect()) == [3, 3, 5]
+    again = revenue.split_quarantine(raw.where("rowNo = 5"), f"rev_{suffix}", f"quar_{suffix}", scratch_dir)
+    assert [r.rowNo for r in again.collect()] == [5] and spark.table(f"quar_{suffix}").count() == 4

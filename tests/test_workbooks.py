@@ -4,7 +4,11 @@ import io
 import os
 import zipfile
 
-from marquee.sources.workbooks import read_workbooks
+from pyspark.sql.datasource import InputPartition
+from pyspark.sql.types import StructType
+
+from marquee.sources import workbooks
+from marquee.sources.workbooks import WorkbookReader, read_workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -66,3 +70,56 @@ def test_ingest_workbook_folder(spark, scratch_dir):
     assert (out.workbook, out.rowNo, out.orderId, out.eventName, out.adviser, out.owner) == \
         ("umsatz.xlsx", 2, 12, "kino ä", "max", "main")
     assert out.date is not None
+
+
+def _long_book(path: str, rows: int) -> None:
+    """A workbook whose sheet and strings are written piece by piece."""
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        with zipfile.ZipFile(io.BytesIO(_book("", []))) as small:
+            for name in ("xl/workbook.xml", "xl/_rels/workbook.xml.rels"):
+                z.writestr(name, small.read(name))
+        with z.open("xl/sharedStrings.xml", "w") as out:
+            out.write(f'<sst xmlns="{_MAIN}"><si><t>id</t></si><si><t>name</t></si><si><t>note</t></si>'.encode())
+            for k in range(rows):
+                out.write(f"<si><r><t>name </t></r><r><t>{k}</t></r><rPh><t>reading</t></rPh></si>".encode())
+            out.write(b"</sst>")
+        with z.open("xl/worksheets/sheet1.xml", "w") as out:
+            out.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            out.write(b'<row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c></row>')
+            for k in range(rows):
+                out.write(f'<row><c><v>{k}</v></c><c t="s"><v>{k + 3}</v></c><c t="inlineStr"><is><t>{"x" * 200}</t></is></c></row>'.encode())
+            out.write(b"</sheetData></worksheet>")
+
+
+def test_memory_does_not_grow_with_the_sheet(scratch_dir, monkeypatch):
+    import tracemalloc
+
+    monkeypatch.setattr(workbooks, "BATCH_CELLS", 6_000)  # so that short sheets have many batches and blocks
+    monkeypatch.setattr(workbooks, "BLOCK_STRINGS", 50)
+
+    def peak(rows: int) -> int:
+        path = f"{scratch_dir}/{rows}.xlsx"
+        _long_book(path, rows)
+        schema = StructType.fromDDL("workbook string, rowNo int, name string, note string")
+        tracemalloc.start()
+        found = 0
+        for batch in WorkbookReader(scratch_dir, schema).read(InputPartition(path)):
+            assert batch.column("name")[0].as_py() == f"name {found}" and batch.column("rowNo")[0].as_py() == found + 2
+            found += batch.num_rows
+        top = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == rows
+        return top
+
+    assert peak(40_000) < 1.5 * peak(10_000)
+
+
+def test_one_partition_for_each_workbook(spark, scratch_dir):
+    assert read_workbooks(spark, scratch_dir, ["total"]).count() == 0
+    for k in range(3):
+        with open(f"{scratch_dir}/{k}.xlsx", "wb") as out:
+            out.write(_book('<row r="1"><c r="B1" t="s"><v>0</v></c></row><row r="9"><c r="B9"><v>5</v></c></row>', ["total"]))
+    found = read_workbooks(spark, scratch_dir, ["total", "missing"])
+    assert found.rdd.getNumPartitions() == 3
+    assert sorted(map(tuple, found.collect())) == [(f"{k}.xlsx", 9, "5", None) for k in range(3)]
+    assert spark.read.format("xlsx").load(scratch_dir).first()["cells"] == {"total": "5"}
