@@ -77,6 +77,20 @@ def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return sessions.select("user_id", "_session.*", "hits", "pageviews", "end_ts")
 
 
+def continued(sessions: DataFrame, hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """What later hits add to sessions that were still open: the sessions with these hits alone, others left out.
+
+    ``sessions`` holds at most one row per user; ``hits`` are all later than the sessions' last hits.
+    """
+    mark = -(2**63)  # stands for a session's last hit
+    marks = sessions.select("user_id", F.col("end_ts").alias("ts"), F.lit(mark).cast("bigint").alias("hit_id"), F.lit(False).alias("is_pageview"))
+    later = first_arrivals(hits.join(sessions.select("user_id"), "user_id", "left_semi"))
+    more = (sessionize(later.unionByName(marks, allowMissingColumns=True), gap_seconds)
+            .where((F.col("start_hit_id") == mark) & (F.col("hits") > 1))
+            .select("user_id", (F.col("hits") - 1).alias("hits"), "pageviews", "end_ts"))
+    return sessions.drop("hits", "pageviews", "end_ts").join(more, "user_id").select(*sessions.columns)
+
+
 def report_dimensions(sessions: DataFrame) -> DataFrame:
     """Session rows with the report's dimension columns (landing page, source/medium, place)."""
     return sessions.select(

@@ -2,25 +2,25 @@
 
 Resent hits are dropped first (one row per hit id), then hits become sessions
 (:mod:`marquee.operators.sessions`) and sessions are aggregated per start date
-and dimension combination.  Reports for a date range only scan hits from 30
-minutes before the range onwards: whether a hit starts a session depends only
-on the user's hits in the preceding 30 minutes.
+and dimension combination.  Reports for a date range read the hits of its days
+and of the 30 minutes before them, on which it depends whether a hit starts a
+session.  Sessions still open at the end are followed into the next days.
 """
 
 from __future__ import annotations
 
 import datetime
-import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import export_label, shift_date
 from marquee.operators.reshape import split_columns
-from marquee.operators.sessions import REPORT_KEYS, first_arrivals, report_dimensions, sessionize, visit_metrics
+from marquee.operators.sessions import REPORT_KEYS, continued, first_arrivals, report_dimensions, sessionize, visit_metrics
 from marquee.session import run_dir, stored
 from marquee.sinks.text import write_tsv
-from marquee.sources.date_range import read_range, since_day
+from marquee.sources.date_range import between_days, read_range
 from marquee.sources.tables import read_table
 
 GAP_SECONDS = 1800
@@ -37,14 +37,37 @@ REPORT_COLUMNS = REPORT_KEYS + ["users", "sessions", "pageviews", "bounceRate"]
 EXPORTED_COLUMNS = REPORT_COLUMNS + ["owner"]
 
 
-def hit_sessions(hits: DataFrame, start=None) -> DataFrame:
-    """Sessions of the de-duplicated hits; with ``start`` only sessions starting on or after it."""
-    if start is not None:
-        hits = since_day(hits, "ts", start, GAP_SECONDS)
-    sessions = sessionize(first_arrivals(hits), GAP_SECONDS)
-    if start is not None:
-        sessions = sessions.where(F.to_date("start_ts") >= F.lit(str(start)).cast("date"))
-    return sessions
+def hit_sessions(hits: DataFrame) -> DataFrame:
+    """Sessions of the de-duplicated hits."""
+    return sessionize(first_arrivals(hits), GAP_SECONDS)
+
+
+def sessions_between(hits: DataFrame, start, end) -> DataFrame:
+    """The sessions that start on the days [start, end], with all their hits.
+
+    After the last day only the hits of users whose session may go on are read, a day at a time, until no
+    session is open.  So a report on old days does not read everything that came later.
+    """
+    day = datetime.date.fromisoformat(str(end))
+    found = hit_sessions(between_days(hits, "ts", start, end, GAP_SECONDS))
+    found = stored(found.where(F.to_date("start_ts") >= F.lit(str(start)).cast("date")), "visit-sessions")
+    parts = [found]
+    while True:
+        day += datetime.timedelta(days=1)
+        limit = datetime.datetime.combine(day, datetime.time()) - datetime.timedelta(seconds=GAP_SECONDS)
+        still_open = parts[-1].where(F.col("end_ts") >= F.lit(str(limit)).cast("timestamp_ntz"))
+        if still_open.isEmpty():
+            break
+        parts.append(stored(continued(still_open, between_days(hits, "ts", day, day), GAP_SECONDS), "continued-sessions"))
+    if len(parts) == 1:
+        return found
+    added = reduce(DataFrame.unionByName, parts[1:]).groupBy("user_id", "start_ts").agg(
+        F.sum("hits").alias("more_hits"), F.sum("pageviews").alias("more_pageviews"), F.max("end_ts").alias("last_ts"))
+    return found.join(added, ["user_id", "start_ts"], "left").select(
+        *(c for c in found.columns if c not in ("hits", "pageviews", "end_ts")),
+        (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("hits"),
+        (F.col("pageviews") + F.coalesce("more_pageviews", F.lit(0))).alias("pageviews"),
+        F.coalesce("last_ts", "end_ts").alias("end_ts"))
 
 
 def visits_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,11 +77,14 @@ def visits_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_for_days(hits: DataFrame, start, end, owner: str = OWNER, shift_days: int = DATE_SHIFT_DAYS) -> DataFrame:
     """The visits report for sessions starting in [start, end], dates shifted, owner tagged."""
-    sessions = hit_sessions(hits, start).where(F.to_date("start_ts") <= F.lit(str(end)).cast("date"))
-    report = visit_metrics(sessions)
-    return (report.withColumn("date", F.date_add("date", shift_days))
-                  .withColumn("owner", F.lit(owner))
-                  .select(*EXPORTED_COLUMNS))
+    return tagged_report(sessions_between(hits, start, end), owner, shift_days)
+
+
+def tagged_report(sessions: DataFrame, owner: str = OWNER, shift_days: int = DATE_SHIFT_DAYS) -> DataFrame:
+    """The visits report of sessions, dates shifted, owner tagged."""
+    return (visit_metrics(sessions).withColumn("date", F.date_add("date", shift_days))
+            .withColumn("owner", F.lit(owner))
+            .select(*EXPORTED_COLUMNS))
 
 
 def export_name(owner: str, start, end) -> str:
@@ -79,46 +105,60 @@ def export_visits(hits: DataFrame, folder: str, start=None, end=None, owner: str
 
     Without dates it is yesterday's report; ``today`` tells which day that is.
     """
-    yesterday = (today or datetime.date.today()) - datetime.timedelta(days=1)
-    start = start or end or yesterday
-    end = end or max(str(start), str(yesterday))
-    report = stored(report_for_days(hits, start, end, owner), "visits-report")
-    write_tsv(report.coalesce(1), f"{folder}/{export_name(owner, start, end)}")
-    return report
+    return export_periods(hits, folder, [{"start": start, "end": end, "owner": owner, "today": today}]).drop("file")
+
+
+def export_periods(hits: DataFrame, folder: str, periods: list[dict]) -> DataFrame:
+    """Export several reports, each as for :func:`export_visits`; returns all their rows with the name of their ``file``.
+
+    Sessions are built once, over the days from the first to the last period.
+    """
+    wanted = []
+    for asked in periods:
+        yesterday = str((asked.get("today") or datetime.date.today()) - datetime.timedelta(days=1))
+        start = str(asked.get("start") or asked.get("end") or yesterday)
+        wanted.append((asked.get("owner") or OWNER, start, str(asked.get("end") or max(start, yesterday))))
+    sessions = sessions_between(hits, min(start for _, start, _ in wanted), max(end for *_, end in wanted))
+    if len(wanted) > 1:
+        sessions = stored(sessions, "visit-sessions")
+    parts = []
+    for owner, start, end in wanted:
+        own = sessions.where(F.to_date("start_ts").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        name = export_name(owner, start, end)
+        report = stored(tagged_report(own, owner), "visits-report")
+        write_tsv(report.coalesce(1), f"{folder}/{name}")
+        parts.append(report.select(F.lit(name).alias("file"), *EXPORTED_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def visits_export_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three exports, each to a file of its own: yesterday's, another owner's week, and a whole summer."""
-    hits, folder = read_table(spark, base_dir, "web_hits"), run_dir(spark, "exports")
-    wanted = [(OWNER, "2022-07-01", "2022-07-01", {"today": datetime.date(2022, 7, 2)}),
-              ("shop", "2022-06-27", "2022-07-03", {"start": "2022-06-27", "end": "2022-07-03", "owner": "shop"}),
-              (OWNER, "2022-06-01", "2022-08-31", {"start": "2022-06-01", "end": "2022-08-31"})]
-    parts = [export_visits(hits, folder, **asked).select(F.lit(export_name(owner, start, end)).alias("file"), *EXPORTED_COLUMNS)
-             for owner, start, end, asked in wanted]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return export_periods(read_table(spark, base_dir, "web_hits"), run_dir(spark, "exports"), [
+        {"today": datetime.date(2022, 7, 2)},
+        {"start": "2022-06-27", "end": "2022-07-03", "owner": "shop"},
+        {"start": "2022-06-01", "end": "2022-08-31"}])
 
 
 def append_visit_days(hits: DataFrame, start, end, path: str) -> None:
-    """Load the report of the days [start, end] into the table under ``path``.
+    """Load the report of the days [start, end] into the table under ``path``, one partition per report date.
 
-    Rows go to a load of their own; then the list of days names that load for each of its days, also for
-    days without sessions.  Readers take the latest load of a day, so a rerun replaces exactly its days.
+    A run replaces the partitions of its days only.  A day that has no sessions any more gets an empty one.
     """
-    spark, load = hits.sparkSession, time.time_ns()
-    report = report_for_days(hits, start, end)
-    report.withColumn("load", F.lit(load)).write.mode("append").partitionBy("load").parquet(f"{path}/reports")
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.date_add(F.lit(str(start)).cast("date"), DATE_SHIFT_DAYS), F.date_add(F.lit(str(end)).cast("date"), DATE_SHIFT_DAYS))).alias("date"))
-    days.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(f"{path}/days")
+    report = stored(report_for_days(hits, start, end), "visits-report")
+    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    filled = {row["date"] for row in report.select("date").distinct().collect()}
+    first, last = (datetime.date.fromisoformat(str(day)) for day in (start, end))
+    for k in range((last - first).days + 1):
+        day = first + datetime.timedelta(days=k + DATE_SHIFT_DAYS)
+        if day not in filled:
+            report.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/date={day}")
 
 
 def read_visit_table(spark: SparkSession, path: str) -> DataFrame:
     """The daily visits table in report column order."""
     schema = ("landingPagePath string, medium string, sourceMedium string, region string, city string, "
-              "country string, users bigint, sessions bigint, pageviews bigint, bounceRate double, "
-              "owner string, date date, load bigint")
-    latest = spark.read.schema("date date, load bigint").parquet(f"{path}/days").groupBy("date").agg(F.max("load").alias("load"))
-    return spark.read.schema(schema).parquet(f"{path}/reports").join(latest, ["date", "load"]).select(*EXPORTED_COLUMNS)
+              "country string, users bigint, sessions bigint, pageviews bigint, bounceRate double, owner string, date date")
+    return spark.read.schema(schema).parquet(path).select(*EXPORTED_COLUMNS)
 
 
 def visits_daily_append(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +236,11 @@ def landing_path_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def week_of_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits of 2022-07-01 to 2022-07-07 with the columns the visits report needs."""
-    hits = read_table(spark, base_dir, "web_hits")
+    return report_hits(read_table(spark, base_dir, "web_hits"))
+
+
+def report_hits(hits: DataFrame) -> DataFrame:
+    """The same from any table of hits; one landed by day is read for these days only."""
     return read_range(hits, "ts", ["hit_id", "user_id", "ts", "pagePath", "source", "medium", "region", "city",
                                    "country"], RANGE_START, RANGE_END)
 
