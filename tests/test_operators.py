@@ -1,5 +1,8 @@
 """Operators on rows built here, including NULLs and repeated keys."""
 
+import datetime
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +62,20 @@ def test_sorted_concat_keeps_repeats_and_gives_null(spark):
     assert [(r.names, r.n) for r in rows] == [("a,a,b", 4), (None, 1)]
 
 
+def test_positions_under_several_keys(spark):
+    rng = random.Random(3)
+    when = datetime.datetime(2022, 7, 1)
+    rows = [(rng.choice([None, "a", "B", "é", ""]), rng.choice([None, when, when + datetime.timedelta(microseconds=rng.randint(1, 9))]), k)
+            for k in range(3000)]
+    df = spark.createDataFrame(rows, "name string, at timestamp_ntz, k int").repartition(5)
+    order = ["name", "at", "k"]
+    expected = sorted(rows, key=lambda r: tuple((value is not None, value.encode() if isinstance(value, str) else value) for value in r))
+    found = {row["position"]: tuple(row)[:3] for row in reshape.number_rows(df, order, ranges=12).collect()}
+    assert [found[k + 1] for k in range(3000)] == expected
+    assert len(reshape.range_bounds(df, order, 12)) == 11
+    assert reshape.number_rows(df.limit(0), order).count() == 0
+
+
 def test_chunks_cover_every_row_once(spark):
     df = spark.range(12001).withColumnRenamed("id", "no")
     chunks = reshape.chunk_rows(df.repartition(7), "no", 5000)

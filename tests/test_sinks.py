@@ -34,6 +34,39 @@ def test_chunked_append_skips_empty(spark, scratch_dir):
     assert sorted(r.x for r in spark.table(name).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_stopped_load_goes_on_where_it_stopped(spark, scratch_dir):
+    df = spark.range(10).withColumnRenamed("id", "x")
+    chunks = [df.where(F.col("x") % 3 == k) for k in range(3)]
+    fails = df.select(F.raise_error(F.lit("stop")).cast("bigint").alias("x")).where("x IS NULL")
+    name, place = _name(), (f"{scratch_dir}/t", f"{scratch_dir}/record")
+    with pytest.raises(Exception):
+        tables.append_chunks([chunks[0], chunks[1], fails], name, *place)
+    assert spark.table(name).count() == 7
+    assert tables.append_chunks(chunks, name, *place) == 1
+    assert tables.append_chunks(chunks, name, *place) == 0
+    assert sorted(r.x for r in spark.table(name).collect()) == list(range(10))
+
+
+@pytest.mark.parametrize("appended", [False, True])
+def test_stop_between_record_and_append(spark, scratch_dir, monkeypatch, appended):
+    df, name = spark.range(4).withColumnRenamed("id", "x"), _name()
+    load = tables.load_table
+
+    def stops(chunk, *args):
+        if appended or not spark.catalog.tableExists(name):
+            load(chunk, *args)
+        if spark.table(name).count() > 2 or not appended and chunk.first()["x"] > 1:
+            raise KeyboardInterrupt
+
+    chunks, place = [df.where("x < 2"), df.where("x >= 2")], (f"{scratch_dir}/t", f"{scratch_dir}/record")
+    monkeypatch.setattr(tables, "load_table", stops)
+    with pytest.raises(KeyboardInterrupt):
+        tables.append_chunks(chunks, name, *place)
+    monkeypatch.undo()
+    assert tables.append_chunks(chunks, name, *place) == (0 if appended else 1)
+    assert sorted(r.x for r in spark.table(name).collect()) == [0, 1, 2, 3]
+
+
 def test_replace_table_takes_new_schema(spark, scratch_dir):
     name = _name()
     spark.range(2).write.saveAsTable(name, format="parquet", path=f"{scratch_dir}/old")
@@ -68,3 +101,15 @@ def test_tsv_round_trip(spark, scratch_dir):
     assert back == [("1", "plain", "NA"), ("2", "tab\there", ""), ("3", 'say "hi"', " padded "), ("4", "NA", "x")]
     header = spark.read.text(path).where(F.col("value").startswith("id\t")).first()[0]
     assert header == "id\ta\tb"
+
+
+def test_old_versions_give_way_after_their_time(spark, scratch_dir):
+    def versions(name):
+        return sum(table.name.startswith(f"{name}__v") for table in spark.catalog.listTables())
+
+    short, long = _name(), _name()
+    for k in range(1, 4):
+        assert tables.publish_staged(spark.range(k), short, scratch_dir, grace_seconds=0).count() == k
+        tables.publish_staged(spark.range(k).withColumn(f"c{k}", F.lit(k)), long, scratch_dir)
+    assert (versions(short), versions(long)) == (2, 3)
+    assert spark.table(long).columns == ["id", "c3"]
