@@ -1,4 +1,4 @@
-"""The ticket mart in its full shape: 36 columns from the ticketing tables and 12 lookup tables.
+"""The ticket mart in its full shape: 36 columns from the ticketing tables and 13 lookup tables.
 
 Besides the order path of :mod:`marquee.plans.ticket_mart`, every ticket gets
 its contingent, seat-map section (type, German title and the parking flags),
@@ -72,17 +72,22 @@ def section_summary(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def show_summary(t: dict[str, DataFrame]) -> DataFrame:
-    """Per live show: rows its titles, event and organizer add, and the smallest of them."""
+    """Per live show: rows its titles, event, organizer and access contingents add, and the smallest of them.
+
+    Access contingents only multiply rows; no column comes from them.
+    """
     shows = t["ae_shows"].where(F.col("stage") == LIVE).select(
         F.col("id").alias("_showId"), F.col("no").alias("showNo"), "eventId", "startDate")
     show_titles = _titles(t["ae_show_translations"], "showId", "showTitle")
     events = t["ae_events"].select(F.col("id").alias("_eventId"), F.col("no").alias("_eventNo"), "organizerId")
     event_titles = _titles(t["ae_event_translations"], "eventId", "eventTitle")
     organizers = t["co_accounts"].select(F.col("id").alias("_organizerId"), F.col("name").alias("organizerName"))
+    access = t["app_access_show_contingents"].select(F.col("internalId").alias("_accessShowId"))
     rows = (shows.join(show_titles, F.col("showNo") == F.col("_showTitleNo"), "left")
                  .join(events, F.col("eventId") == F.col("_eventId"), "left")
                  .join(event_titles, F.col("_eventNo") == F.col("_eventTitleNo"), "left")
-                 .join(organizers, F.col("organizerId") == F.col("_organizerId"), "left"))
+                 .join(organizers, F.col("organizerId") == F.col("_organizerId"), "left")
+                 .join(access, F.col("_showId") == F.col("_accessShowId"), "left"))
     return _summary(rows, "_showId", ["startDate", "showNo", "showTitle", "eventTitle", "organizerName"], "show")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.money import cents_to_units, whole_units
 from marquee.operators import filters, flags, grouping, reshape
+from marquee.operators.joins import attach_role, live_versions
 from marquee.operators.schema import normalize_column_names, tag_owner
 from marquee.plans.ticket_mart import CUTOFF
 from marquee.sources.tables import read_table
@@ -242,6 +243,24 @@ LEFT JOIN app_promotions AS p ON p.id = pr.promotionId
 """
 
 
+def partners_and_organizers(t: dict[str, DataFrame]) -> DataFrame:
+    """Each ticket's promotion partners and its event's organizer, both named by the accounts table ``co_accounts``.
+
+    One row per ticket, order item and promotion.  A ticket without a live show has no organizer.
+    """
+    promotions = t["app_promotions"].select(F.col("id").alias("promotionId"), "partnerId")
+    events = t["ae_events"].select(F.col("id").alias("eventId"), "organizerId")
+    shows = live_versions(t["ae_shows"]).select(F.col("id").alias("showId"), "eventId").join(events, "eventId", "left")
+    rows = (t["app_tickets"].select(F.col("id").alias("ticketId"), "showId")
+            .join(t["app_order_ticket_references"], "ticketId", "left")
+            .join(t["app_order_promotion_references"], "orderItemId", "left")
+            .join(promotions, "promotionId", "left")
+            .join(shows, "showId", "left"))
+    for key, role in (("partnerId", "account"), ("organizerId", "organizer")):
+        rows = attach_role(rows, t["co_accounts"], key, role)
+    return rows.select("ticketId", "orderItemId", "promotionId", "accountName", "organizerName")
+
+
 def item_adjustment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order items joined to their adjustments; an item can appear several times."""
     items = read_table(spark, base_dir, "app_order_items")

@@ -49,6 +49,7 @@ SCHEMAS: dict[str, str] = {
     # lookup tables of the full ticket mart
     "app_show_contingents": "id bigint, contingentId bigint",
     "app_contingents": "id bigint, name string",
+    "app_access_show_contingents": "internalId bigint",
     "app_show_seatmap_sections": "id bigint, stage string, sectionNo bigint, seatmapSectionId bigint",
     "app_seatmap_sections": "id bigint, no bigint, dtype string",
     "app_seatmap_section_translation": "seatmapSectionId bigint, locale string, title string",
@@ -95,7 +96,7 @@ TICKETING_TABLES = (
 LOOKUP_TABLES = (
     "app_show_contingents", "app_contingents", "app_show_seatmap_sections", "app_seatmap_sections",
     "app_seatmap_section_translation", "ae_show_translations", "ae_events", "ae_event_translations",
-    "co_accounts", "ae_tariffs", "ae_tariff_translations", "app_show_prices",
+    "co_accounts", "ae_tariffs", "ae_tariff_translations", "app_show_prices", "app_access_show_contingents",
 )
 
 

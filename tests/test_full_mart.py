@@ -1,6 +1,7 @@
 """The full mart on the small ticket database, with lookups made up for the test."""
 
 from marquee.plans.full_mart import FULL_COLUMNS, full_ticket_mart
+from marquee.plans.ticket_ops import partners_and_organizers
 from marquee.sources.tables import read_tables
 from test_ticket_mart import build
 
@@ -25,6 +26,7 @@ def test_full_mart_cases(spark, scratch_dir):
         "ae_tariffs": make([], "id bigint, no bigint"),
         "ae_tariff_translations": make([], "tariff_id bigint, locale string, title string"),
         "app_show_prices": make([], "tariffId bigint, amount bigint"),
+        "app_access_show_contingents": make([(98,)], "internalId bigint"),
     }
     found = full_ticket_mart(tables)
     assert found.columns == FULL_COLUMNS
@@ -35,3 +37,19 @@ def test_full_mart_cases(spark, scratch_dir):
     assert rows[1]["VIP Parkplatz verkauft"] == 1 and rows[7]["VIP Parkplatz verkauft"] == rows[7]["VIP Parkplatz verfügbar"] == 0
     assert (rows[5].promotionName, rows[5].accountName) == ("a,a,b,b", "Partner,Partner")
     assert (rows[4].showTitle, rows[4].organizerName, rows[4].ticketprice) == (None, None, None)
+    # two access contingents of show 10 repeat every joined row of its tickets, and with them the names
+    tables["app_access_show_contingents"] = make([(10,), (10,), (20,)], "internalId bigint")
+    repeated = {row.ticketId: row for row in full_ticket_mart(tables).collect()}
+    assert (repeated[5].promotionName, repeated[5].accountName) == ("a,a,a,a,b,b,b,b", "Partner,Partner,Partner,Partner")
+    assert len(repeated) == 5 and repeated[1] == rows[1] and repeated[4] == rows[4]
+
+
+def test_partners_and_organizers(spark, scratch_dir):
+    build(spark, scratch_dir)
+    tables = read_tables(spark, scratch_dir) | {
+        "ae_events": spark.createDataFrame([(100, 9)], "id bigint, organizerId bigint"),
+        "co_accounts": spark.createDataFrame([(7, "Partner"), (9, "Veranstalter")], "id bigint, name string")}
+    found = sorted((r.ticketId, r.promotionId or 0, r.accountName, r.organizerName) for r in partners_and_organizers(tables).collect()
+                   if r.ticketId in (1, 4, 5, 6))
+    assert found == [(1, 0, None, "Veranstalter"), (4, 0, None, None), (5, 1, None, "Veranstalter"),
+                     (5, 2, "Partner", "Veranstalter"), (6, 0, None, None)]
