@@ -1,15 +1,16 @@
 """Benchmark items inside documents, also with their numbers, names or units exchanged.
 
-Words are brought to a template: numbers, names and units become placeholders of their kind.  Windows of
-template words are joined by hash; what stood in the placeholders must then agree, so that one value of the
-item always became the same value in that stretch of the document.
+Words are brought to a template: numbers, names and the units after numbers become placeholders of their kind.
+Windows of template words are joined by hash; what stood in the placeholders must then agree, so that one name
+of the item always became the same name in that stretch of the document.  Numbers and units may part: two equal
+ones in an item need not mean the same.  Windows with hardly a plain word keep their values, so a list of names
+or figures is only found as it is.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -60,7 +61,7 @@ _CODES = _Codes()
 def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """What stands between blanks, and of the words among it their places, template codes, kinds and own codes.
 
-    A capital after a word that ends no sentence marks a name.
+    A capital after a word that ends no sentence marks a name.  A unit is one only after a number.
     """
     parts = text.split()
     packed = np.fromiter(map(in_use(_CODES).__getitem__, parts), np.uint64, len(parts))
@@ -70,18 +71,35 @@ def template(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray,
     kinds[inside & (packed & CAPITAL > 0) & (kinds == PLAIN)] = NAME_SLOT
     places = np.flatnonzero(codes)
     codes, kinds = codes[places], kinds[places]
+    loose = kinds == UNIT_SLOT
+    loose[1:] &= kinds[:-1] != NUMBER_SLOT
+    kinds[loose] = PLAIN
     return parts, places, np.where(kinds > 0, SLOT_CODES[kinds], codes), kinds, codes
 
 
+def _laid_out(codes: np.ndarray, size: int) -> np.ndarray:
+    """A row of codes per window."""
+    return np.lib.stride_tricks.sliding_window_view(codes, size)
+
+
+def template_hashes(codes: np.ndarray, kinds: np.ndarray, own: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each window's template, or of its words themselves if fewer than two of them are plain, and which these are."""
+    few = _laid_out(kinds == PLAIN, size).sum(axis=1) < min(2, size - 1)
+    found = window_hashes(codes, size)
+    return np.where(few, window_hashes(own, size), found) if few.any() else found, few
+
+
 def _item_windows(batch: pa.RecordBatch) -> dict:
     """A row per different window of each item: its hash, first place, and the values of its placeholders."""
     out = {"item_id": [], "hash": [], "at": [], "item_slots": []}
     for own, text in zip(batch.column("item_id").to_pylist(), texts(batch)):
-        parts, places, codes, kinds, _ = template(text)
-        found = window_hashes(codes, WINDOW)
+        parts, places, codes, kinds, plain = template(text)
+        if not len(codes):
+            continue
+        found, as_it_is = template_hashes(codes, kinds, plain, min(WINDOW, len(codes)))
         for k in np.sort(np.unique(found, return_index=True)[1]).tolist():
             span = slice(k, k + WINDOW)
-            for column, value in zip(out.values(), (own, int(found[k].view(np.int64)), k,
+            for column, value in zip(out.values(), (own, int(found[k].view(np.int64)), k, [] if as_it_is[k] else
                                                     [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]])):
                 column.append(value)
     return out
@@ -100,20 +118,21 @@ def _document_windows(batch: pa.RecordBatch, wanted: Presence, sizes: list[int])
         for size in sizes:
             if size > len(codes):
                 continue
-            found = window_hashes(codes, size)
+            found, as_it_is = template_hashes(codes, kinds, plain, size)
             for k in np.flatnonzero(wanted.find(found)).tolist():
                 span = slice(k, k + size)
                 held.setdefault(int(found[k].view(np.int64)), []).append(
-                    (k, [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]]))
+                    (k, [] if as_it_is[k] else [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]]))
             names = np.flatnonzero(kinds[:len(found)] == NAME_SLOT)
-            laid = codes[names[:, None] + np.arange(size)]
+            few = 1 + (_laid_out(kinds, size)[names, 1:] == PLAIN).sum(axis=1) < min(2, size - 1)
+            laid = np.where(few[:, None], _laid_out(plain, size)[names], _laid_out(codes, size)[names])
             laid[:, 0] = plain[names]
             found = window_hashes(laid.ravel(), size)[::size]
             for j in np.flatnonzero(wanted.find(found)).tolist():
                 k = int(names[j])
                 span = slice(k + 1, k + size)
                 held.setdefault(int(found[j].view(np.int64)), []).append(
-                    (k, [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]]))
+                    (k, [] if few[j] else [parts[p].strip(TRIM) for p in places[span][kinds[span] > 0]]))
         far = xxhash.xxh32_intdigest(text) << 31 if held else 0  # keeps texts that share an id apart
         for code, seen in held.items():
             out["doc_id"].append(own)
@@ -123,34 +142,41 @@ def _document_windows(batch: pa.RecordBatch, wanted: Presence, sizes: list[int])
     return out
 
 
+def _is_name(value: str) -> bool:
+    return not NUMBER.fullmatch(value) and value.casefold() not in UNITS
+
+
 def _best_stretch(windows: list[dict]) -> tuple[int, int]:
-    """The most windows of an item that a document holds with consistent values, and how many values changed.
+    """The most windows of an item that a document holds with consistent names, and how many values changed.
 
     Every place where the item may begin is tried.  Each window counts where it stands nearest to its place in
-    the item, the nearest windows first, up to the distance at which a value of the item would get a second value.
+    the item, if that is no further than the item is long.  The nearest windows come first; one that gives a name
+    of the item a second name does not count.
     """
     held: dict[int, tuple[int, list, list]] = {}
     for own in windows:
         held.setdefault(own["hash"], (own["at"], own["item_slots"], []))[2].extend(zip(own["places"], own["slots"]))
     for _, _, seen in held.values():
         seen.sort()
+    reach = WINDOW + max(at for at, _, _ in held.values())
     best = (0, 0)
     for start in {place - at for at, _, seen in held.values() for place, _ in seen}:
         nearest = []
         for at, item_slots, seen in held.values():
             k = bisect_left(seen, (start + at,))
             distance, values = min((abs(place - start - at), values) for place, values in seen[max(k - 1, 0):k + 1])
-            nearest.append((distance, item_slots, values))
-        nearest.sort(key=itemgetter(0))
+            if distance <= reach:
+                nearest.append((distance, at, item_slots, values))
+        nearest.sort(key=itemgetter(0, 1))
         became: dict[str, str] = {}
-        count = changed = 0
-        for _, group in groupby(nearest, itemgetter(0)):
-            group = list(group)
-            if any(became.setdefault(a, b) != b for _, item_slots, values in group for a, b in zip(item_slots, values)):
-                break
-            count += len(group)
-            changed = sum(a != b for a, b in became.items())
-        best = max(best, (count, -changed))
+        changed, count = set(), 0
+        for _, _, item_slots, values in nearest:
+            pairs = list(zip(item_slots, values))
+            if all(became.get(a, b) == b for a, b in pairs if _is_name(a)):
+                became.update(pair for pair in pairs if _is_name(pair[0]))
+                changed.update(pair for pair in pairs if pair[0] != pair[1])
+                count += 1
+        best = max(best, (count, -len(changed)))
     return best[0], -best[1]
 
 
@@ -160,7 +186,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_share
     documents: ``doc_id`` and ``text``; benchmark: ``item_id`` and ``text``; other columns are ignored.  ``share``
     is the part of the item's different five-word windows that the document has, at least ``least_share``;
     an item of fewer words is one window.  ``changed`` counts values that were exchanged.  Only windows with a
-    consistent exchange count together: no value of the item stands for two values there, whatever the same
+    consistent exchange count together: no name of the item stands for two names there, whatever the same
     words say elsewhere in the document.  Empty or
     missing texts hold and match nothing; items of equal text are all reported; rows that repeat an id count
     as one text; documents without a doc_id are not searched.

@@ -99,8 +99,57 @@ def test_benchmark_item_after_a_similar_sentence(spark, rows):
     texts = {1: f"{similar} {item}", 2: f"{item} {similar}", 3: " ".join([similar] * 20 + [item]), 4: similar,
              5: item.replace("waits 9", "waits 3")}
     found = {row["doc_id"]: row for row in find_benchmark_items(rows(*texts.items(), (6, similar), (6, item)), items).collect()}
-    assert set(found) == {1, 2, 3, 6}
-    assert all(row["share"] == 1 and row["changed"] == 0 for row in found.values())
+    assert set(found) == {1, 2, 3, 5, 6}
+    assert all(row["share"] == 1 and row["changed"] == (doc_id == 5) for doc_id, row in found.items())
+
+
+def test_equal_values_of_an_item_may_part(spark, rows):
+    items = spark.createDataFrame([(1, "Tom buys 2 apples and 2 pears at the market for 12 in coins"), (2, "A board in the shop is 12 in long and 3 in wide"),
+                                   (3, "Anna Ben Carl Dora Emil Fritz")], "item_id bigint, text string")
+    texts = {1: "Tom buys 5 apples and 4 pears at the market for 12 in coins", 2: "A board in the shop is 12 cm long and 3 in wide",
+             3: "Gina Hans Ina Jan Kurt Lea Max", 4: "Tom sells 2 apples and 2 pears near the harbour", 5: "So Anna Ben Carl Dora Emil Fritz"}
+    found = find_benchmark_items(rows(*texts.items()), items).collect()
+    assert {(row["doc_id"], row["item_id"], row["changed"]) for row in found} == {(1, 1, 2), (2, 2, 1), (5, 3, 0)}
+
+
+def test_benchmark_items_against_every_stretch(spark, rows):
+    """An item is found where a stretch of its length has its template and consistent names, and only with most of its windows."""
+    rng = random.Random(9)
+    plain, names, units = ["red", "box", "of", "goes", "in", "by", "has", "and"], ["Anna", "Ben", "Carl"], ["km", "kg"]
+
+    def sentence(n):
+        out = ["so"]
+        while len(out) < n:
+            out += rng.choice([[rng.choice(plain)], [rng.choice(names), "has"], [str(rng.randint(1, 3)), rng.choice(units), rng.choice(plain), "and"]])
+        return out[:n]
+
+    def kind(word):
+        return "name" if word in names else "number" if word.isdigit() else "unit" if word in units else word
+
+    items = {k: sentence(12) for k in range(25)}
+    docs = {}
+    for k in range(200):
+        own = list(items[k % 25])
+        swap = dict(zip(names, rng.sample(names, 3)))
+        own = [swap.get(w, str(rng.randint(4, 9)) if w.isdigit() and rng.random() < 0.5 else w) for w in own]
+        if k % 3 == 0:  # some names at random, some words replaced
+            own = [rng.choice(names) if w in names else rng.choice(plain) if rng.random() < 0.3 else w for w in own]
+        docs[k] = sentence(rng.randint(1, 9)) + own + sentence(rng.randint(1, 9))
+    found = {(row["doc_id"], row["item_id"]) for row in find_benchmark_items(
+        rows(*((k, " ".join(words)) for k, words in docs.items())),
+        spark.createDataFrame([(k, " ".join(words)) for k, words in items.items()], "item_id bigint, text string")).collect()}
+    held = 0
+    for doc_id, words in docs.items():
+        templates = {tuple(map(kind, words[k:k + 5])) for k in range(len(words) - 4)}
+        for item_id, item in items.items():
+            windows = {tuple(map(kind, item[k:k + 5])) for k in range(8)}
+            stretches = [words[k:k + 12] for k in range(len(words) - 11) if list(map(kind, words[k:k + 12])) == list(map(kind, item))]
+            whole = any(len({a for a, _ in pairs}) == len(pairs) for stretch in stretches
+                        for pairs in [{(a, b) for a, b in zip(item, stretch) if a in names}])
+            held += whole
+            assert (doc_id, item_id) in found or not whole, (item, words)
+            assert (doc_id, item_id) not in found or len(windows & templates) >= 0.8 * len(windows), (item, words)
+    assert held > 100
 
 
 def test_benchmark_item_whose_first_word_follows_no_full_stop(spark, rows):
