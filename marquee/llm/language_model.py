@@ -1,191 +1,198 @@
-"""Fluency of documents under an n-gram model with interpolated modified Kneser-Ney smoothing.
+"""Fluency of documents under a word model with interpolated modified Kneser-Ney smoothing.
 
-The model counts characters, folded into 64 symbols, in n-grams of four.  So its tables have at most
-64**4 entries whatever the corpus holds, which is the bound on what is sent to the executors.  Text is
-counted whole: a longer corpus gives larger counts, not a larger model.
+The model counts pairs of words in trusted text.  Under interpolation the log probability of a document is a sum
+over its words and pairs: each word has a value for its own frequency and for what may follow it, and a pair that
+the model knows adds a value of its own.  So scoring is a join of the words and pairs of documents with one table
+of values, which may be as long as the corpus makes it.
+
+Most words of a text are frequent ones, so the values of the most frequent words and pairs go to every task, in a
+table of fixed size.  Only the other words and pairs that the model has are joined.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import map_batches, saved, texts
+from marquee.llm.common import Presence, WordHashes, crc32_of_id, in_use, map_batches, saved, texts
 
-ORDER, SYMBOLS = 4, 64
-#: Text bytes counted at a time.
-CHUNK = 4_000_000
+#: The hash of the boundary before and after a text.
+BOUNDARY = 0
+#: Values sent to every task at most, and words counted at a time.
+FREQUENT, BLOCK = 1_500_000, 2_000_000
+PAIRS = "first bigint, second bigint, n bigint"
+_HASHES = WordHashes()
 
 
-def _symbols() -> np.ndarray:
-    """The symbol of each byte: white space 0, letters 1 to 26 in either case, then kinds of other bytes."""
-    table = np.full(256, 31)
-    for letter in range(26):
-        table[[ord("a") + letter, ord("A") + letter]] = 1 + letter
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    table[list(b"0123456789")] = 27
-    table[list(b".")] = 28
-    table[list(b",;:'\"()-")] = 29
-    table[list(b"!?")] = 30
-    table[0x80:0xC0] = 32 + np.arange(64) % 32  # the second byte tells accented letters apart
-    return table.astype(np.uint32)
+def word_codes(text: str) -> np.ndarray:
+    """A hash of each lower-case word between two boundaries."""
+    words = text.lower().split()
+    codes = np.full(len(words) + 2, BOUNDARY, np.uint64)
+    codes[1:-1] = np.fromiter(map(in_use(_HASHES).__getitem__, words), np.uint64, len(words))
+    return codes
 
 
-TABLE = _symbols()
+def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of each pair, in the same space as those of words."""
+    mixed = (first ^ first >> np.uint64(29)) * np.uint64(0x9FB21C651E98DF25) + second
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def ngrams(documents: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts, and where each text begins and the last one ends.
+def count_pairs(documents: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """(first, second, n) of the texts, counted in blocks before they are moved; ``wanted`` tells from ids which texts count."""
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        first, second = (np.concatenate([codes[part] for codes in held]) for part in (slice(None, -1), slice(1, None)))
+        _, at, n = np.unique(pair_codes(first, second), return_index=True, return_counts=True)
+        return pa.record_batch([pa.array(first[at].view(np.int64)), pa.array(second[at].view(np.int64)), pa.array(n)], names=["first", "second", "n"])
 
-    A text counts as if white space stood before it, so it has as many n-grams as bytes.
-    """
-    raw = [text.encode("utf-8") for text in documents]
-    symbols = TABLE[np.frombuffer(b"".join(b"   " + own for own in raw), np.uint8)]
-    keys = (symbols[:-3] << 18) | (symbols[1:-2] << 12) | (symbols[2:-1] << 6) | symbols[3:]
-    ends = np.cumsum([0, *map(len, raw)])
-    inside = np.ones(len(keys), bool)
-    for k in range(3):  # n-grams that end in the white space before a later text
-        inside[ends[1:-1] + 3 * np.arange(len(raw) - 1) + k] = False
-    return keys[inside], ends
-
-
-def count_ngrams(documents: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in the texts: (gram, n), summed in each task before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, np.int64)
-
-        def add(held: list[str]) -> None:
-            grams, times = np.unique(ngrams(held)[0], return_counts=True)
-            total[grams] += times
-
-        seen = False
+        held, size = [], 0
         for batch in batches:
-            held, size = [], 0
+            if wanted:
+                batch = batch.filter(pa.array(wanted(batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64))))
             for text in texts(batch):
-                held.append(text)
-                size += len(text)
-                if size >= CHUNK:
-                    add(held)
+                held.append(word_codes(text))
+                size += len(held[-1])
+                if size >= BLOCK:
+                    yield counted(held)
                     held, size = [], 0
-            add(held)
-            seen = True
-        if seen:
-            grams = np.flatnonzero(total)
-            for k in range(0, len(grams), 100_000):
-                own = grams[k:k + 100_000]
-                yield pa.record_batch([pa.array(own), pa.array(total[own])], names=["gram", "n"])
+        if held:
+            yield counted(held)
+
+    return documents.select("doc_id", "text").mapInArrow(run, PAIRS)
+
+
+def count_pairs_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Counts over the documents with these ids, without moving their texts.
+
+    Two tables of bits tell the ids apart: one of the wanted ids, and one of the others that the first lets through.  A
+    document in the first alone is wanted.  Only the few in both are joined.
+    """
+    documents = documents.where("doc_id IS NOT NULL")
+    inside = Presence(ids)
+    passed = map_batches(documents.select("doc_id"), lambda batch: {"doc_id": batch.column("doc_id").filter(
+        pa.array(inside.find(batch.column("doc_id").to_numpy().view(np.uint64))))}, "doc_id bigint")
+    outside = Presence(passed.join(ids, "doc_id", "left_anti"))
+    both = documents.sparkSession.sparkContext.broadcast((inside, outside))
+
+    def sure(found: np.ndarray) -> np.ndarray:
+        return both.value[0].find(found) & ~both.value[1].find(found)
+
+    def unsure(batch: pa.RecordBatch) -> dict:
+        found = batch.column("doc_id").to_numpy().view(np.uint64)
+        batch = batch.filter(pa.array(both.value[0].find(found) & both.value[1].find(found)))
+        return {name: batch.column(name) for name in ("doc_id", "text")}
 
-    return documents.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    rest = map_batches(documents.select("doc_id", "text"), unsure, "doc_id bigint, text string").join(ids, "doc_id", "left_semi")
+    return count_pairs(documents, sure).unionByName(count_pairs(rest)).groupBy("first", "second").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> Column:
-    """The modified Kneser-Ney discount of each n-gram by its count: one for 1, one for 2, one for 3 and more."""
-    found = {row["n"]: row["grams"] for row in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
+    """The modified Kneser-Ney discount by a row's count: one for 1, one for 2, one for 3 and more."""
+    found = {row["n"]: row["rows"] for row in counts.where("n <= 4").groupBy("n").agg(F.count("*").alias("rows")).collect()}
     t = [found.get(k, 0) for k in range(1, 5)]
     y = t[0] / (t[0] + 2 * t[1]) if t[0] and t[1] else 0.5
-    d = [min(max(k - (k + 1) * y * t[k] / t[k - 1], 0.05), k) if t[k - 1] else 0.5 * k for k in (1, 2, 3)]
+    d = [min(max(k - (k + 1) * y * t[k] / t[k - 1], 0.05), k - 0.05) if t[k - 1] else 0.5 * k for k in (1, 2, 3)]
     return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
 
 
-def train(documents: DataFrame) -> DataFrame:
-    """Interpolated probabilities and back-off weights of all orders: (size, gram, p, backoff).
+def train(pairs: DataFrame, least_count: int = 2) -> tuple[DataFrame, float]:
+    """The value of each word and pair, (code, value, n), and the log probability of a word that the model lacks.
 
-    A row of size k holds the probability of an n-gram of k symbols that the text has; ``backoff`` is the
-    weight that its n-gram, taken as a context, gives to shorter contexts, missing if it is none.  The
-    highest order uses counts, the lower ones the number of different symbols before an n-gram.  Contexts,
-    their totals and the shorter n-grams meet by joins on hashed keys.
+    pairs: (first, second, n).  A word's probability follows from the number of different words before it.  Pairs
+    rarer than ``least_count`` shape these and the discounts but get no value of their own.
     """
-    counts = {ORDER: saved(count_ngrams(documents), "ngram-counts")}
-    for size in range(ORDER - 1, 0, -1):
-        counts[size] = counts[size + 1].groupBy((F.col("gram") % SYMBOLS**size).alias("gram")).agg(F.count("*").alias("n"))
-    lower, weights, out = None, {}, None
-    for size in range(1, ORDER + 1):
-        own = counts[size].withColumn("discount", _discounts(counts[size])).withColumn("context", F.floor(F.col("gram") / SYMBOLS))
-        context = own.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff"))
-        own = own.join(context, "context").withColumn("shorter", F.col("gram") % SYMBOLS**(size - 1))
-        below = F.lit(1 / SYMBOLS)
-        if lower is not None:
-            own = own.join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below")), "shorter")
-            below = F.col("below")
-        lower = saved(own.select("gram", ((F.col("n") - F.col("discount")) / F.col("total")
-                                          + F.col("backoff") * below).alias("p")), "ngram-probabilities")
-        weights[size - 1] = context.select(F.col("context").alias("gram"), "backoff")
-        rows = lower.select(F.lit(size).alias("size"), "gram", "p", F.lit(None).cast("double").alias("backoff"))
-        rows = rows.unionByName(weights[size - 1].select(F.lit(size - 1).alias("size"), "gram",
-                                                         F.lit(None).cast("double").alias("p"), "backoff"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
-
-
-def log_probabilities(model: pd.DataFrame) -> np.ndarray:
-    """The natural log probability of the last symbol of every possible n-gram."""
-    p = np.full(1, 1 / SYMBOLS, np.float32)
-    for size in range(1, ORDER + 1):
-        backoff = np.ones(SYMBOLS**(size - 1), np.float32)
-        own = model[(model["size"] == size - 1) & model["backoff"].notna()]
-        backoff[own["gram"].to_numpy()] = own["backoff"]
-        p = (np.tile(p, SYMBOLS).reshape(-1, SYMBOLS) * backoff[:, None]).reshape(-1)
-        own = model[(model["size"] == size) & model["p"].notna()]
-        p[own["gram"].to_numpy()] = own["p"]
-    return np.log(p, out=p)
-
-
-_TABLES: dict[str, np.ndarray] = {}
-
-
-def perplexities(documents: DataFrame, model: DataFrame) -> DataFrame:
-    """doc_id, lang, n_symbols and perplexity of each document, whole texts; no text, no perplexity."""
-    spark = documents.sparkSession
-    # bounded by the number of possible n-grams, see the module's note
-    shared = spark.sparkContext.broadcast(model.toPandas().astype({"gram": "int32", "size": "int8", "p": "float32", "backoff": "float32"}))
-    key = uuid.uuid4().hex
+    pairs = saved(pairs, "word-pairs")
+    kept = F.when(F.col("n") >= least_count, F.col("n") - _discounts(pairs)).otherwise(0.0)
+    contexts = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), (1 - F.sum(kept) / F.sum("n")).alias("rest"))
+    before = saved(pairs.groupBy(F.col("second").alias("word")).agg(F.count("*").alias("n")), "words-before")
+    discount = _discounts(before)
+    size, total, discounted = before.agg(F.count("*"), F.sum("n"), F.sum(discount)).first()
+    if not size:
+        return pairs.select(F.col("first").alias("code"), F.lit(0.0).alias("value"), "n"), 0.0
+    unknown = discounted / total / (size + 1)
+    words = saved(contexts.join(before.select("word", ((F.col("n") - discount) / total + unknown).alias("p")), "word"), "word-values")
+    followed = words.select(F.col("word").alias("first"), "total", "rest")
+    known = (pairs.where(F.col("n") >= least_count).withColumn("own", kept).join(followed, "first")
+             .join(words.select(F.col("word").alias("second"), "p"), "second"))
+
+    def code(batch: pa.RecordBatch) -> dict:
+        first, second = (batch.column(name).to_numpy().view(np.uint64) for name in ("first", "second"))
+        return {"code": pair_codes(first, second).view(np.int64), "value": batch.column("value"), "n": batch.column("n")}
+
+    of_pairs = map_batches(known.select("first", "second", F.log1p(F.col("own") / F.col("total") / F.col("rest") / F.col("p")).alias("value"), "n"),
+                           code, "code bigint, value double, n bigint")
+    of_words = words.select(F.col("word").alias("code"), (F.log("p") + F.log("rest") - math.log(unknown)).alias("value"), F.col("total").alias("n"))
+    return saved(of_words.unionByName(of_pairs), "model-values"), math.log(unknown)
+
+
+def perplexities(documents: DataFrame, values: DataFrame, unknown: float) -> DataFrame:
+    """doc_id, lang, n_words and perplexity of each document, whole texts; no word, no perplexity."""
+    # the least count with which at most FREQUENT values are frequent
+    steps = values.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
+    least, seen = 2**62, 0
+    for row in steps.toLocalIterator():
+        seen += row["rows"]
+        if seen > FREQUENT:
+            break
+        least = row["n"]
+    frequent = values.where(F.col("n") >= least).select("code", "value").toArrow()
+    codes = frequent["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    rare = values.where(F.col("n") < least).select("code", "value")
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (codes[order], frequent["value"].to_numpy()[order].astype(np.float32), Presence(rare.select("code"))))
 
     def run(batch: pa.RecordBatch) -> dict:
-        if key not in _TABLES:  # a worker lays the table out once
-            _TABLES.clear()
-            _TABLES[key] = log_probabilities(shared.value)
-        table, found, sizes, held, size = _TABLES[key], [], [], [], 0
-        own = texts(batch)
-        for k, text in enumerate(own):
-            held.append(text)
-            size += len(text)
-            if size >= CHUNK or k + 1 == len(own):
-                grams, starts = ngrams(held)
-                sums = np.concatenate(([0.0], np.cumsum(table[grams], dtype=np.float64)))
-                found.append(sums[starts[1:]] - sums[starts[:-1]])
-                sizes.append(np.diff(starts))
-                held, size = [], 0
-        total, n = np.concatenate(found), np.concatenate(sizes)
-        return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "n_symbols": n,
-                "perplexity": pa.array(np.exp(-total / np.maximum(n, 1)), mask=n == 0)}
-
-    return map_batches(documents.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text"), run,
-                       "doc_id bigint, lang string, n_symbols bigint, perplexity double")
-
-
-def judge_fluency(documents: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
+        known, value, others = shared.value
+        sums, sizes, asked = [], [], []
+        for text in texts(batch):
+            words = word_codes(text)
+            found = np.concatenate((words[1:], pair_codes(words[:-1], words[1:])))
+            at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+            hit = known[at] == found if len(known) else np.zeros(len(found), bool)
+            sums.append(float(value[at[hit]].sum(dtype=np.float64)) + unknown * (len(words) - 1))
+            sizes.append(len(words) - 2)
+            missed = found[~hit]
+            asked.append(missed[others.find(missed)].view(np.int64))
+        return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "n_words": sizes, "known": sums, "asked": asked}
+
+    rows = saved(map_batches(documents.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text"), run,
+                             "doc_id bigint, lang string, n_words bigint, known double, asked array<bigint>")
+                 .withColumn("row", F.monotonically_increasing_id()), "known-words")
+    joined = (rows.select("row", F.explode("asked").alias("code")).join(rare, "code")
+              .groupBy("row").agg(F.sum("value").alias("more")))
+    total = F.col("known") + F.coalesce("more", F.lit(0.0))
+    return rows.join(joined, "row", "left").select(
+        "doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(-total / (F.col("n_words") + 1))).alias("perplexity"))
+
+
+def judge_fluency(documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> DataFrame:
     """Perplexity of each document and whether its language's trusted text is read with as much ease.
 
     documents: ``doc_id``, ``lang``, ``text``; trusted: ``doc_id`` of trusted documents; other columns are ignored.
-    The model is trained on all trusted text.  A document is kept if its perplexity is no more than the
-    given quantile of the trusted documents of its language, or of all trusted ones for a language without
-    any.  A missing language is a language of its own.  Empty and missing texts have no perplexity and are not
-    kept; without trusted text nothing is kept.
+    The model is trained on four fifths of the trusted documents.  The limit of a language is the given quantile of the
+    remaining ones, which the model has not seen, times ``slack``; a language without any has the limit of all
+    together.  A missing language is a language of its own, apart from an empty one.  Empty and missing texts have no
+    perplexity and are not kept; without trusted text to learn from and to compare with nothing is kept.  Repeated
+    rows are judged each on their own.
     """
     ids = trusted.select(F.col("doc_id").cast("bigint")).where("doc_id IS NOT NULL").distinct()
+    held_out = crc32_of_id() % 5 == 0
     text = documents.select(F.col("doc_id").cast("bigint"), "lang", "text")
-    scores = saved(perplexities(documents, train(text.join(ids, "doc_id", "left_semi"))), "perplexities")
-    known = scores.join(ids, "doc_id", "left_semi").where("perplexity IS NOT NULL")
-    limit = F.percentile_approx("perplexity", quantile, 100_000)
-    by_language = known.groupBy(F.coalesce("lang", F.lit("")).alias("language")).agg(limit.alias("own_limit"))
+    scores = saved(perplexities(text, *train(count_pairs_of(text, ids.where(~held_out)))), "perplexities")
+    known = scores.where(held_out & F.col("perplexity").isNotNull()).join(ids, "doc_id", "left_semi")
+    limit = F.percentile_approx("perplexity", quantile, 100_000) * slack
+    by_language = saved(known.groupBy(F.col("lang").alias("language")).agg(limit.alias("own_limit")), "language-limits")
+    if by_language.count() <= 10_000:
+        by_language = F.broadcast(by_language)
     general = known.agg(limit).first()[0]
-    return (scores.withColumn("language", F.coalesce("lang", F.lit(""))).join(by_language, "language", "left")
+    return (scores.join(by_language, F.col("lang").eqNullSafe(F.col("language")), "left")
             .withColumn("limit", F.coalesce("own_limit", F.lit(general).cast("double")))
-            .select("doc_id", "lang", "n_symbols", "perplexity", "limit",
+            .select("doc_id", "lang", "n_words", "perplexity", "limit",
                     F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False)).alias("kept")))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -101,46 +102,59 @@ def test_toxicity(spark, rows):
 
 
 def plain_model(texts):
-    """Interpolated modified Kneser-Ney probabilities, worked out with dictionaries."""
-    counts = {4: Counter()}
-    for text in texts:
-        symbols = [0, 0, 0, *(int(language_model.TABLE[b]) for b in text.encode())]
-        counts[4].update(tuple(symbols[k:k + 4]) for k in range(len(symbols) - 3))
-    for size in (3, 2, 1):
-        counts[size] = Counter(gram[1:] for gram in counts[size + 1])
-    discounts, totals, weights = {}, {}, {}
-    for size, own in counts.items():
-        t = Counter(own.values())
+    """Interpolated modified Kneser-Ney probabilities of word pairs, worked out with dictionaries."""
+    pairs = Counter(pair for text in texts for words in [["", *text.lower().split(), ""]] for pair in zip(words, words[1:]))
+
+    def discounts(counts):
+        t = Counter(counts.values())
         y = t[1] / (t[1] + 2 * t[2]) if t[1] and t[2] else 0.5
-        d = [min(max(k - (k + 1) * y * t[k + 1] / t[k], 0.05), k) if t[k] else 0.5 * k for k in (1, 2, 3)]
-        discounts[size] = d
-        for gram, n in own.items():
-            totals[gram[:-1], size] = totals.get((gram[:-1], size), 0) + n
-            weights[gram[:-1], size] = weights.get((gram[:-1], size), 0) + d[min(n, 3) - 1]
-
-    def p(gram):
-        if not gram:
-            return 1 / 64
-        size, context = len(gram), gram[:-1]
-        if (context, size) not in totals:
-            return p(gram[1:])
-        n = counts[size][gram]
-        return (max(n - discounts[size][min(n, 3) - 1], 0) if n else 0) / totals[context, size] + (
-            weights[context, size] / totals[context, size]) * p(gram[1:])
+        return [0] + [min(max(k - (k + 1) * y * t[k + 1] / t[k], 0.05), k - 0.05) if t[k] else 0.5 * k for k in (1, 2, 3)]
+
+    before, totals = Counter(second for _, second in pairs), Counter()
+    for (first, _), n in pairs.items():
+        totals[first] += n
+    d, e = discounts(pairs), discounts(before)
+    unknown = sum(e[min(n, 3)] for n in before.values()) / before.total() / (len(before) + 1)
+    kept = {pair: n - d[min(n, 3)] for pair, n in pairs.items() if n >= 2}
+    held = Counter()
+    for (first, _), n in kept.items():
+        held[first] += n
+
+    def p(first, second):
+        n = before[second]
+        shorter = (n - e[min(n, 3)]) / before.total() + unknown if n else unknown
+        if first not in totals:
+            return shorter
+        return kept.get((first, second), 0) / totals[first] + (1 - held[first] / totals[first]) * shorter
+
+    assert sum(p("the", word) for word in [*before, "a word never seen"]) == pytest.approx(1)
     return p
 
 
-def test_perplexity_equals_plain_model(spark, rows):
+@pytest.mark.parametrize("frequent", [10, 1_000_000])
+def test_perplexity_equals_plain_model(spark, rows, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)  # few of them: most values are joined
     rng = random.Random(6)
-    texts = [prose(rng, 30) for _ in range(40)] + ["Ärger é 12!", "zzz qqq"]
-    docs = rows(*enumerate(texts), (900, None), (901, ""))
-    p = plain_model(texts[:30])
-    found = {row["doc_id"]: row for row in language_model.judge_fluency(docs, labels(spark, "x", ((k, 1) for k in range(30)))).collect()}
-    assert len(found) == 44 and not found[900]["kept"] and found[901]["perplexity"] is None
+    texts = [prose(rng, 30) for _ in range(60)] + ["Ärger é 12!", "zzz the of", "the"]
+    docs = rows(*enumerate(texts), (900, None), (901, ""), (None, "the river"))
+    p = plain_model([text for k, text in enumerate(texts[:50]) if zlib.crc32(str(k).encode()) % 5])
+    trusted = labels(spark, "x", [(k, 1) for k in range(50)] + [(None, 1), (5000, 1)])
+    found = {row["doc_id"]: row for row in language_model.judge_fluency(docs, trusted).collect()}
+    assert len(found) == 66 and not found[900]["kept"] and found[901]["perplexity"] is None
     for k, text in enumerate(texts):
-        symbols = [0, 0, 0, *(int(language_model.TABLE[b]) for b in text.encode())]
-        total = sum(math.log(p(tuple(symbols[j:j + 4]))) for j in range(len(symbols) - 3))
-        assert found[k]["perplexity"] == pytest.approx(math.exp(-total / len(text.encode())), rel=1e-4)
-    assert found[0]["kept"] and not found[41]["kept"]
+        words = ["", *text.lower().split(), ""]
+        total = sum(math.log(p(*pair)) for pair in zip(words, words[1:]))
+        assert found[k]["perplexity"] == pytest.approx(math.exp(-total / (len(words) - 1)), rel=1e-4)
+    assert found[0]["kept"] and not found[60]["kept"]
     none = language_model.judge_fluency(docs, labels(spark, "x", []))
     assert {row["kept"] for row in none.collect()} == {False}
+
+
+def test_word_salad_is_not_fluent(spark, rows):
+    rng = random.Random(8)
+    who, does, what = ["the cat", "my old friend", "a small boat"], ["sees", "looks for", "leaves"], ["the quiet house", "a green river", "some bread"]
+    texts = [" ".join(f"{rng.choice(who)} {rng.choice(does)} {rng.choice(what)} ." for _ in range(12)) for _ in range(300)]
+    salad = [" ".join(rng.sample(words, len(words))) for words in map(str.split, texts)]
+    found = language_model.judge_fluency(rows(*enumerate(texts + salad)), labels(spark, "x", ((k, 1) for k in range(200)))).collect()
+    kept = {row["doc_id"] for row in found if row["kept"]}
+    assert len([k for k in range(300) if k in kept]) > 290 and len([k for k in range(300, 600) if k in kept]) < 10
