@@ -98,24 +98,51 @@ def _matches(text: Column, kind: Kind, make: Callable[[Column, Column, Column],
     return F.transform(F.array(parts), scored)[0]  # the outer list names the parts, so that they are found once
 
 
+#: Matches whose positions are added up together.
+BLOCK = 128
+SPANS = "array<struct<start:int,number:int,end:int,kind:string,score:double>>"
+
+
+def _walked(parts: Column, kind: Kind, number: int) -> Column:
+    """Where a block of matches ends, and the spans of those that reach the threshold, counted from its start."""
+    def add(seen: Column, part: Column) -> Column:
+        start = seen["at"] + part["gap"]
+        span = F.struct(start.alias("start"), F.lit(number).alias("number"), (start + part["length"]).alias("end"),
+                        F.lit(kind.name).alias("kind"), part["score"].alias("score"))
+        return F.struct((start + part["length"]).alias("at"), F.when(part["score"] >= THRESHOLD, F.concat(
+            seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+
+    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add)
+
+
+def _moved(block: Column) -> Column:
+    """The spans of a block, counted from the start of the text."""
+    return F.transform(block["spans"], lambda own: F.struct(
+        (own["start"] + block["from"]).alias("start"), own["number"].alias("number"), (own["end"] + block["from"]).alias("end"),
+        own["kind"].alias("kind"), own["score"].alias("score")))
+
+
 def _spans(text: Column, kind: Kind, number: int) -> Column:
     """start, number of the kind, end, kind and score of each match that reaches the threshold.
 
-    Splitting a text by a pattern gives what stands between its matches, so lengths add up to positions.
+    Splitting a text by a pattern gives what stands between its matches, so lengths add up to positions.  They are
+    added up in blocks, and then over the blocks: each step copies the list so far, which must stay short.
     """
     parts = _matches(text, kind, lambda gap, hit, score: F.struct(
         F.length(gap).alias("gap"), F.length(hit).alias("length"), score.alias("score")))
-    none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string,score:double>>")
-    walked = F.aggregate(
-        F.filter(parts, lambda part: part["length"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda seen, part: F.struct(
-            (seen["at"] + part["gap"] + part["length"]).alias("at"),
-            F.when(part["score"] >= THRESHOLD, F.concat(seen["spans"], F.array(F.struct(
-                (seen["at"] + part["gap"]).alias("start"), F.lit(number).alias("number"),
-                (seen["at"] + part["gap"] + part["length"]).alias("end"), F.lit(kind.name).alias("kind"),
-                part["score"].alias("score"))))).otherwise(seen["spans"]).alias("spans")))
-    return F.when(text.rlike(kind.pattern), walked["spans"]).otherwise(none)
+
+    def placed(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda k: _walked(F.slice(found, k, BLOCK), kind, number))
+        return F.aggregate(
+            blocks, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<from:int,spans:{SPANS}>>").alias("blocks")),
+            lambda seen, block: F.struct((seen["at"] + block["at"]).alias("at"), F.concat(seen["blocks"], F.array(F.struct(
+                seen["at"].alias("from"), block["spans"].alias("spans")))).alias("blocks")),
+            lambda seen: F.flatten(F.transform(seen["blocks"], _moved)))
+
+    # the outer list names the matches, so that they are found once
+    found = F.transform(F.array(F.filter(parts, lambda part: part["length"].isNotNull())), placed)[0]
+    return F.when(text.rlike(kind.pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

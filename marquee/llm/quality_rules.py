@@ -67,9 +67,10 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -
                 .select("doc_id", "text", "quality"))
 
     def run(batch: pa.RecordBatch) -> dict:
-        return {"features": [statistics(text)[1] for text in texts(batch)], "quality": batch.column("quality")}
+        return {"doc_id": batch.column("doc_id"), "features": [statistics(text)[1] for text in texts(batch)], "quality": batch.column("quality")}
 
-    rows = map_batches(examples, run, "features array<float>, quality int").toPandas()
+    rows = map_batches(examples, run, "doc_id bigint, features array<float>, quality int").toPandas()
+    rows = rows.sort_values("doc_id", kind="stable")  # tasks end in any order; the trees must not depend on it
     x = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
     return fit(x, rows["quality"].to_numpy(dtype=float), np.array(list(FEATURES.values())))
 

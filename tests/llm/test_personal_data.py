@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -74,3 +75,15 @@ def test_redacted(rows):
     assert found.schema == docs.schema
     assert {row["doc_id"]: row["text"] for row in found.collect()} == {
         1: "mail [EMAIL] or [PHONE], card [CARD] at [IP]", 2: None, 3: "1 2 3"}
+
+
+def test_many_matches_take_linear_time(rows):
+    def seconds(n):
+        docs = rows((1, " ".join(f"user{k}@mail.org" for k in range(n))), parts=1)
+        start = time.perf_counter()
+        row = find_personal_data(docs).select(F.size("base").alias("n"), F.element_at("base", -1)["end"].alias("end"), F.length(written(F.col("base")))).first()
+        assert row["n"] == n and row["end"] == sum(len(f"user{k}@mail.org ") for k in range(n)) - 1
+        return time.perf_counter() - start
+
+    seconds(100)  # compiles the query
+    assert seconds(16_000) < 6
