@@ -40,10 +40,13 @@ def _gap(seconds: int) -> Column:
     return F.expr(f"INTERVAL {int(seconds)} SECONDS")
 
 
-def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def sessionize(hits: DataFrame, gap_seconds: int = 1800, flags: tuple[str, ...] = ()) -> DataFrame:
     """One row per session: user_id, start_ts, start_hit_id, dimensions of the first hit,
-    hits, pageviews and end_ts (its last hit).  ``hits`` must already hold one row per hit_id."""
-    base = hits.select("user_id", "ts", "hit_id", "is_pageview", *DIMENSIONS).withColumn("_day", F.to_date("ts"))
+    hits, pageviews and end_ts (its last hit).  ``hits`` must already hold one row per hit_id.
+
+    ``flags`` names boolean columns of the hits; a session has those that any of its hits has."""
+    any_of = [F.bool_or(flag).alias(flag) for flag in flags]
+    base = hits.select("user_id", "ts", "hit_id", "is_pageview", *DIMENSIONS, *flags).withColumn("_day", F.to_date("ts"))
     next_day_start = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
     ghosts = (base.where(F.col("ts") >= next_day_start - _gap(gap_seconds))
                   .withColumn("_day", F.date_add(F.col("_day"), 1))
@@ -64,7 +67,7 @@ def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     parts = assigned.groupBy("user_id", "_day", "_session").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum(F.col("is_pageview").cast("long")).alias("pageviews"),
-        F.max("ts").alias("end_ts"),
+        F.max("ts").alias("end_ts"), *any_of,
     )
     earlier = (Window.partitionBy("user_id").orderBy(F.col("_day"), F.col("_session").asc_nulls_first())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -72,9 +75,9 @@ def sessionize(hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     sessions = located.groupBy("user_id", "_session").agg(
         F.sum("hits").alias("hits"),
         F.sum("pageviews").alias("pageviews"),
-        F.max("end_ts").alias("end_ts"),
+        F.max("end_ts").alias("end_ts"), *any_of,
     )
-    return sessions.select("user_id", "_session.*", "hits", "pageviews", "end_ts")
+    return sessions.select("user_id", "_session.*", "hits", "pageviews", "end_ts", *flags)
 
 
 def continued(sessions: DataFrame, hits: DataFrame, gap_seconds: int = 1800) -> DataFrame:

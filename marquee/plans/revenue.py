@@ -15,7 +15,7 @@ from marquee.functions.numbers import read_double, read_int
 from marquee.operators import grouping, reshape, schema
 from marquee.operators.quality import failing_columns
 from marquee.session import run_dir, run_suffix
-from marquee.sinks.tables import CREATE_IF_NEEDED, WRITE_APPEND, load_table
+from marquee.sinks.tables import CREATE_IF_NEEDED, WRITE_APPEND, load_table, publish_staged
 from marquee.sources.tables import read_table, organizer_text_columns, revenue_text_columns
 
 OWNER = "main"
@@ -181,6 +181,44 @@ def revenue_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where(F.col("positions") >= 2)
 
 
+def settlement_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per event the tickets and revenue of order rows against the organizer's settlement (re-deliveries once).
+
+    Each feed is summed per event before the two meet, so rows of one never multiply those of the other.
+    """
+    orders = clean_revenue_feed(_positions(_raw(spark, base_dir))).where("eventId IS NOT NULL").groupBy("eventId").agg(
+        F.count("*").alias("order_rows"), F.sum("countTickets").alias("order_tickets"), F.sum("total").alias("order_total"))
+    settled = schema.clean_organizer(_positions(_organizer_raw(spark, base_dir))).where("eventId IS NOT NULL").groupBy("eventId").agg(
+        F.count("*").alias("settlement_rows"), F.sum("soldTickets").alias("settled_tickets"), F.sum("totalRevenue").alias("settled_revenue"))
+    return orders.join(settled, "eventId", "full").select(
+        "eventId", *(F.coalesce(rows, F.lit(0)).alias(rows) for rows in ("order_rows", "settlement_rows")), "order_tickets", "settled_tickets",
+        (F.col("settled_tickets") - F.col("order_tickets")).alias("tickets_diff"), "order_total", "settled_revenue",
+        F.round(F.col("settled_revenue") - F.col("order_total"), 2).alias("revenue_diff"))
+
+
+def revenue_by_owner_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per owner, local order day and event, over both owners' feeds: rows, orders, tickets and total (re-deliveries once)."""
+    feeds = []
+    for owner, name in ((OWNER, "revenue_raw"), ("partner", "partner_revenue_raw")):
+        raw = _positions(read_table(spark, base_dir, name)).withColumn("order_day", local_day("date"))
+        feeds.append(clean_revenue_feed(raw, owner))
+    return feeds[0].unionByName(feeds[1]).groupBy("owner", "order_day", "eventId").agg(
+        F.count("*").alias("rows"), F.count_distinct("orderId").alias("orders"), F.sum("countTickets").alias("tickets"), F.sum("total").alias("total"))
+
+
+def current_orders(rows: DataFrame) -> DataFrame:
+    """Loaded revenue rows without those that a later workbook row corrects; rows without an orderId all stay."""
+    latest = F.max(F.struct("workbook", "rowNo", *(c for c in rows.columns if c not in ("workbook", "rowNo", "orderId")))).alias("row")
+    known = rows.where("orderId IS NOT NULL").groupBy("orderId").agg(latest)
+    return rows.where("orderId IS NULL").unionByName(known.select(*(F.col(c if c == "orderId" else f"row.{c}").alias(c) for c in rows.columns)))
+
+
+def revenue_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the revenue table with every order's latest workbook row only; returns the published table."""
+    name = f"current_revenue_{run_suffix()}"
+    return publish_staged(current_orders(ingest_frame(_positions(_raw(spark, base_dir)))), name, run_dir(spark, name))
+
+
 def quarantine_checks(raw: DataFrame) -> F.Column:
     """Sorted names of the numeric and date cells that are present but unreadable."""
     cleaned = {c: (read_int(c) if c in schema.REVENUE_INT else read_double(c)) for c in NUMERIC}
@@ -355,3 +393,23 @@ SELECT workbook, rowNo, bad_columns FROM b WHERE len(bad_columns) > 0
 
 
 REVENUE_QUARANTINE_SQL = _quarantine_sql()
+SETTLEMENT_RECONCILIATION_SQL = f"""
+WITH o AS (SELECT eventId, count(*) AS order_rows, CAST(sum(countTickets) AS BIGINT) AS order_tickets, sum(total) AS order_total
+           FROM (SELECT {_revenue_select(False)} FROM (SELECT DISTINCT ON (workbook, rowNo) * FROM revenue_raw))
+           WHERE eventId IS NOT NULL GROUP BY eventId),
+s AS (SELECT eventId, count(*) AS settlement_rows, CAST(sum(soldTickets) AS BIGINT) AS settled_tickets, sum(totalRevenue) AS settled_revenue
+      FROM (SELECT {_organizer_select()} FROM (SELECT DISTINCT ON (workbook, rowNo) * FROM organizer_revenue_raw))
+      WHERE eventId IS NOT NULL GROUP BY eventId)
+SELECT eventId, COALESCE(order_rows, 0) AS order_rows, COALESCE(settlement_rows, 0) AS settlement_rows, order_tickets, settled_tickets,
+       settled_tickets - order_tickets AS tickets_diff, order_total, settled_revenue, round(settled_revenue - order_total, 2) AS revenue_diff
+FROM o FULL JOIN s USING (eventId)
+"""
+REVENUE_BY_OWNER_DAY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{owner}' AS owner, CAST(timezone('Europe/Berlin', date) AS DATE) AS order_day, eventId, count(*) AS rows,
+       count(DISTINCT orderId) AS orders, CAST(sum(countTickets) AS BIGINT) AS tickets, sum(total) AS total
+FROM (SELECT {_revenue_select(False)} FROM (SELECT DISTINCT ON (workbook, rowNo) * FROM {name})) GROUP BY ALL"""
+    for owner, name in (("main", "revenue_raw"), ("partner", "partner_revenue_raw")))
+REVENUE_CURRENT_ORDERS_SQL = f"""
+SELECT * FROM (SELECT {_revenue_select(True)}, 'main' AS owner FROM (SELECT DISTINCT ON (workbook, rowNo) * FROM revenue_raw))
+QUALIFY orderId IS NULL OR row_number() OVER (PARTITION BY orderId ORDER BY workbook DESC, rowNo DESC) = 1
+"""

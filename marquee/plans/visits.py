@@ -214,6 +214,22 @@ def section_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def checkout_steps(hits: DataFrame) -> DataFrame:
+    """The hits with a flag for each step of a purchase that they are; only pageviews with a path count."""
+    page = F.regexp_replace(F.lower(F.regexp_replace("pagePath", r"(?s)\?.*", "")), "/+$", "")
+    steps = {"saw_tickets": F.substring_index(page, "/", -1) == "tickets", "checkout": page == "/checkout", "purchased": page == "/checkout/danke"}
+    return hits.withColumns({name: F.coalesce(F.col("is_pageview") & step, F.lit(False)) for name, step in steps.items()})
+
+
+def checkout_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per session start date and traffic source: sessions, those that reached each step of a purchase, and their conversion."""
+    steps = ("saw_tickets", "checkout", "purchased")
+    sessions = sessionize(checkout_steps(first_arrivals(read_table(spark, base_dir, "web_hits"))), GAP_SECONDS, steps)
+    source = F.concat("source", F.lit(" / "), "medium").alias("sourceMedium")
+    counts = sessions.groupBy(F.to_date("start_ts").alias("date"), source).agg(F.count("*").alias("sessions"), *(F.count_if(step).alias(step) for step in steps))
+    return counts.withColumn("conversion", F.col("purchased") / F.col("sessions"))
+
+
 def hit_report_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every hit with its report date (hit date plus one day)."""
     hits = read_table(spark, base_dir, "web_hits")
@@ -282,6 +298,14 @@ SELECT date, lower(COALESCE(string_split(regexp_replace(COALESCE(landingPagePath
        CAST(sum(CASE WHEN hits = 1 THEN 1 ELSE 0 END) AS DOUBLE) * 100.0 / count(*) AS bounceRate
 FROM sessions GROUP BY 1, 2
 """
+CHECKOUT_FUNNEL_SQL = _SESSIONS_SQL + """, pages AS (
+  SELECT user_id, sid, rtrim(lower(string_split(pagePath, '?')[1]), '/') AS page FROM g WHERE is_pageview AND pagePath IS NOT NULL),
+reached AS (SELECT user_id, sid, bool_or(string_split(page, '/')[-1] = 'tickets') AS t, bool_or(page = '/checkout') AS c,
+                   bool_or(page = '/checkout/danke') AS p FROM pages GROUP BY user_id, sid)
+SELECT CAST(g.ts AS DATE) AS date, g.source || ' / ' || g.medium AS sourceMedium, count(*) AS sessions, count(*) FILTER (t) AS saw_tickets,
+       count(*) FILTER (c) AS checkout, count(*) FILTER (p) AS purchased, CAST(count(*) FILTER (p) AS DOUBLE) / count(*) AS conversion
+FROM g LEFT JOIN reached USING (user_id, sid) WHERE g.st = 1 GROUP BY 1, 2
+"""
 SHIFT_DATE_SQL = "SELECT hit_id, ts, CAST(ts AS DATE) + 1 AS report_date FROM web_hits"
 FORMAT_EXPORT_LABEL_SQL = """
 SELECT start, "end", 'visits_web_' || strftime(start, '%Y%m%d') || '_' || strftime("end", '%Y%m%d') || '.csv' AS label
