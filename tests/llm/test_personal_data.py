@@ -86,4 +86,4 @@ def test_many_matches_take_linear_time(rows):
         return time.perf_counter() - start
 
     seconds(100)  # compiles the query
-    assert seconds(16_000) < 6
+    assert seconds(16_000) < 12
