@@ -214,9 +214,14 @@ def section_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def plain_page(path: str):
+    """A page's path in lower case, without query string and closing slashes."""
+    return F.regexp_replace(F.lower(F.regexp_replace(path, r"(?s)\?.*", "")), "/+$", "")
+
+
 def checkout_steps(hits: DataFrame) -> DataFrame:
     """The hits with a flag for each step of a purchase that they are; only pageviews with a path count."""
-    page = F.regexp_replace(F.lower(F.regexp_replace("pagePath", r"(?s)\?.*", "")), "/+$", "")
+    page = plain_page("pagePath")
     steps = {"saw_tickets": F.substring_index(page, "/", -1) == "tickets", "checkout": page == "/checkout", "purchased": page == "/checkout/danke"}
     return hits.withColumns({name: F.coalesce(F.col("is_pageview") & step, F.lit(False)) for name, step in steps.items()})
 
@@ -261,11 +266,13 @@ def report_hits(hits: DataFrame) -> DataFrame:
                                    "country"], RANGE_START, RANGE_END)
 
 
-_SESSIONS_SQL = """
-WITH h AS (SELECT * FROM web_hits QUALIFY row_number() OVER (PARTITION BY hit_id ORDER BY received) = 1),
-s AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts > lag(ts) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
+FIRST_HITS_SQL = "WITH h AS (SELECT * FROM web_hits QUALIFY row_number() OVER (PARTITION BY hit_id ORDER BY received) = 1)"
+SESSION_STARTS_SQL = FIRST_HITS_SQL + """,
+starts AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts > lag(ts) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS st
       FROM h WINDOW w AS (PARTITION BY user_id ORDER BY ts, hit_id)),
-g AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ts, hit_id ROWS UNBOUNDED PRECEDING) AS sid FROM s),
+g AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ts, hit_id ROWS UNBOUNDED PRECEDING) AS sid FROM starts)
+"""
+_SESSIONS_SQL = SESSION_STARTS_SQL + """,
 counts AS (SELECT user_id, sid, count(*) AS hits, sum(CASE WHEN is_pageview THEN 1 ELSE 0 END) AS pageviews
            FROM g GROUP BY user_id, sid),
 sessions AS (SELECT g.user_id, CAST(g.ts AS DATE) AS date, g.pagePath AS landingPagePath, g.medium,
