@@ -87,6 +87,18 @@ def test_nearest_examples_equal_brute_force():
         assert np.allclose(index.nearest(query, 15)[1], expected[expected > 0])
 
 
+def test_votes_become_chances():
+    rng = np.random.default_rng(5)
+    chances = rng.uniform(0.02, 0.98, 20_000)
+    toxic = (rng.random(20_000) < chances).astype(float)
+    odds = toxicity.log_odds(chances)
+    shift, factor = toxicity.calibrate(1 / (1 + np.exp(-(odds + 1) / 2)), toxic)  # votes that are too timid and too high
+    assert abs(shift + 1) < 0.1 and abs(factor - 2) < 0.1
+    assert toxicity.calibrate(np.zeros(0), np.zeros(0)) == (0, 1)
+    alone = toxicity.calibrate(np.full(3, 0.9), np.ones(3))
+    assert 0 <= alone[0] < 1 and 1 <= alone[1] < 2
+
+
 def test_toxicity(spark, rows):
     rng = random.Random(1)
     bad = ["rotter", "scoundrel", "blighter"]  # stand-ins for abuse
