@@ -67,6 +67,28 @@ def test_stop_between_record_and_append(spark, scratch_dir, monkeypatch, appende
     assert sorted(r.x for r in spark.table(name).collect()) == [0, 1, 2, 3]
 
 
+def test_known_sizes_are_neither_counted_nor_recorded_again(spark, scratch_dir, monkeypatch):
+    df, name = spark.range(9).withColumnRenamed("id", "x"), _name()
+    chunks, place = [df.where(F.floor(F.col("x") / 3) == k) for k in range(3)] + [df.limit(0)], (f"{scratch_dir}/t", f"{scratch_dir}/record")
+    load, write, loads, records = tables.load_table, tables._write_record, [], []
+
+    def stops(chunk, *args):
+        loads.append(chunk)
+        if len(loads) == 3:
+            raise KeyboardInterrupt
+        return load(chunk, *args)
+
+    monkeypatch.setattr(tables, "load_table", stops)
+    monkeypatch.setattr(tables, "_write_record", lambda *args: (records.append(args), write(*args)))
+    monkeypatch.setattr(type(df), "count", lambda own: pytest.fail("a chunk was counted") if own in chunks else len(own.collect()))
+    with pytest.raises(KeyboardInterrupt):
+        tables.append_chunks(chunks, name, *place, sizes=[3, 3, 3, 0])
+    assert len(records) == 2  # an empty one and one for all chunks
+    assert tables.append_chunks(chunks, name, *place, sizes=[3, 3, 3, 0]) == 1
+    assert tables.append_chunks(chunks, name, *place, sizes=[3, 3, 3, 0]) == 0
+    assert sorted(r.x for r in spark.table(name).collect()) == list(range(9))
+
+
 def test_replace_table_takes_new_schema(spark, scratch_dir):
     name = _name()
     spark.range(2).write.saveAsTable(name, format="parquet", path=f"{scratch_dir}/old")
