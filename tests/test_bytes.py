@@ -1,5 +1,7 @@
 """Invalid bytes and malformed bodies, built here from raw bytes."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,18 @@ def test_clean_text_folder_keeps_every_key(spark, scratch_dir, keys):
     assert {(row["name"], row["line"]) for row in out.collect()} == {(key, f"line of {key}") for key in keys}
 
 
+def test_cleaned_copies_lie_where_their_files_lie(spark, scratch_dir):
+    source, cleaned = pathlib.Path(scratch_dir, "deep"), pathlib.Path(scratch_dir, "deep-clean")
+    for k in range(40):
+        folder = source / str(k % 3) / f"doc_id={k % 20}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{k}.txt").write_bytes(b"one\x00\n\n%d\n" % k)
+    out = clean_text_folder(spark, str(source), str(cleaned), "doc_id")
+    assert sorted(map(tuple, out.collect())) == sorted((str(k % 20), line) for k in range(40) for line in ("one", "", str(k)))
+    assert {(p.relative_to(cleaned), p.read_bytes()) for p in cleaned.rglob("*.txt")} == {
+        (p.relative_to(source), p.read_bytes().replace(b"\x00", b"")) for p in source.rglob("*.txt")}
+
+
 def test_scrub_invalid_text_only_touches_strings(spark):
     df = _texts(spark, [b"ok", b"bad\xc3"]).withColumn("n", F.lit(5))
     rows = scrub_invalid_text(df).orderBy("id").collect()
