@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from marquee.session import stored
 from marquee.operators.sessions import first_arrivals, sessionize, visit_metrics
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.landing import ensure_dataset, read_landed, write_batch
@@ -41,7 +42,7 @@ def land_first_arrivals(batch: DataFrame, batch_id: int, landed: str) -> DataFra
     """Land the hits of ``batch`` not landed before; returns the newly landed hits."""
     spark = batch.sparkSession
     fresh = first_arrivals(batch).withColumn("date", F.to_date("ts"))
-    days = [r[0] for r in fresh.select("date").distinct().collect()]
+    days = [r[0] for r in batch.select(F.to_date("ts")).distinct().collect()]  # before the copies are compared: only ts is read
     earlier = (read_landed(spark, landed, landed_schema())
                .where(F.col("date").isin(days) & (F.col("batch_id") < batch_id))
                .select("hit_id"))
@@ -158,7 +159,7 @@ def update_visit_metrics(new: DataFrame, batch_id: int, landed: str, sessions_pa
             .where((F.col("batch_id") <= batch_id) & (F.col("date") >= F.lit(earliest.date().isoformat()).cast("date")))
             .join(starts, "user_id").where(F.col("ts") >= F.col("_from"))
             .select(*hit_schema().fieldNames()))
-    rebuilt = sessionize(hits, GAP_SECONDS).withColumn("date", F.to_date("start_ts"))
+    rebuilt = stored(sessionize(hits, GAP_SECONDS).withColumn("date", F.to_date("start_ts")), "rebuilt-sessions")
     replaced = reachable.join(starts, "user_id").where(F.col("start_ts") >= F.col("_from"))
     days = [r[0] for r in replaced.select("date").union(rebuilt.select("date")).distinct().collect()]
     if not days:

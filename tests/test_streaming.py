@@ -59,6 +59,26 @@ def test_live_metrics_follow_late_hits(spark, scratch_dir):
     assert rows == [("2022-07-01", 2, 2)]
 
 
+def test_sessions_of_a_batch_are_built_once(spark, scratch_dir, monkeypatch):
+    built, sessionize = spark.sparkContext.accumulator(0), hits.sessionize
+
+    def counted(*args):
+        def run(batches):
+            for batch in batches:
+                built.add(batch.num_rows)
+                yield batch
+        found = sessionize(*args)
+        return found.mapInArrow(run, found.schema)
+
+    monkeypatch.setattr(hits, "sessionize", counted)
+    source = f"{scratch_dir}/source"
+    os.makedirs(source)
+    _land(spark, [_hit(k, k, 0, 0) for k in range(20)], source, "a")
+    hits.live_visit_metrics(spark, source + "/*", f"{scratch_dir}/state", f"{scratch_dir}/ckpt").awaitTermination()
+    assert hits.read_visit_metrics(spark, f"{scratch_dir}/state").first().sessions == 20
+    assert built.value == 20
+
+
 def test_late_hit_monitor(spark, scratch_dir):
     source = f"{scratch_dir}/source"
     os.makedirs(source)
