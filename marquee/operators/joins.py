@@ -13,6 +13,17 @@ def live_versions(dim: DataFrame, stage_col: str = "stage", stage: str = "live")
     return dim.where(F.col(stage_col) == stage)
 
 
+def left_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join ``lookup`` on ``key``.
+
+    Rows without a key find nothing.  ``spread_by``, a column of theirs, deals them over the tasks; by their key alone
+    they would all meet in one.
+    """
+    rows = rows.withColumn("_dealt", F.when(F.col(key).isNull(), F.xxhash64(spread_by)).otherwise(F.xxhash64(key)))
+    lookup = lookup.withColumn("_dealt", F.xxhash64(key))
+    return rows.join(lookup, [key, "_dealt"], "left").drop("_dealt")
+
+
 def attach_translation(df: DataFrame, owner_no: str, translations: DataFrame, key: str,
                        title_alias: str, locale: str = GERMAN) -> DataFrame:
     """Left-join the ``locale`` title for the owner's version number; no fallback locale."""

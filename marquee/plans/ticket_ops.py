@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.money import cents_to_units, whole_units
 from marquee.operators import filters, flags, grouping, reshape
-from marquee.operators.joins import attach_role, live_versions
+from marquee.operators.joins import attach_role, left_lookup, live_versions
 from marquee.operators.schema import normalize_column_names, tag_owner
 from marquee.plans.ticket_mart import CUTOFF
 from marquee.sources.tables import read_table
@@ -169,10 +169,10 @@ def _chain(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("no").alias("orderId"), "orderDate", "contactId")
     contacts = read_table(spark, base_dir, "co_contacts").select(
         F.col("id").alias("contactId"), "firstName", "lastName")
-    return (tickets.join(refs, "ticketId", "left")
-                   .join(items, "orderItemId", "left")
-                   .join(orders, "orderId", "left")
-                   .join(contacts, "contactId", "left"))
+    rows = tickets.join(refs, "ticketId", "left")
+    for lookup, key in ((items, "orderItemId"), (orders, "orderId"), (contacts, "contactId")):
+        rows = left_lookup(rows, lookup, key, "ticketId")  # unsold tickets have no keys
+    return rows
 
 
 def ticket_buyer_chain(spark: SparkSession, base_dir: str) -> DataFrame:

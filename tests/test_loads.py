@@ -1,11 +1,12 @@
 """Lookup joins, daily partition loads and the quarantine split on rows built here."""
 
+import collections
 import datetime
 import uuid
 
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import attach_role, attach_translation, live_versions
+from marquee.operators.joins import attach_role, attach_translation, left_lookup, live_versions
 from marquee.plans import revenue, visits
 from marquee.sources.tables import SCHEMAS, revenue_text_columns
 
@@ -28,6 +29,22 @@ def test_accounts_in_two_roles(spark):
         (1, "Partner AG", "Veranstalter GmbH"), (2, None, "Partner AG")]
 
 
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    rows = spark.range(4000).select(F.col("id").alias("ticket"), F.when(F.col("id") < 100, F.col("id")).alias("item"))
+    items = spark.range(50).select(F.col("id").alias("item"), (F.col("id") * 2).alias("order"))
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        found = left_lookup(rows, items, "item", "ticket").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {(r.ticket, r.item, r.order) for r in found} == {(k, k if k < 100 else None, 2 * k if k < 50 else None) for k in range(4000)}
+    assert len(found) == 4000 and max(collections.Counter(r.task for r in found).values()) < 1000
+
+
 def _hits(spark):
     def hit(i, user, minutes):
         ts = T0 + datetime.timedelta(minutes=minutes)
