@@ -116,45 +116,50 @@ def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 class Presence:
-    """A table of bits that tells which 64-bit hashes may be in a set, of one size for a set of any size.
+    """A table of bits that tells which 64-bit hashes may be in a set, small enough to go to every task.
 
-    So it can go to every task.  A hash of the set is always found; others are found now and then, the more
-    the fuller the table, and an exact join has to follow.
+    A hash of the set is always found; others are found now and then, the more the fuller the table, and an exact
+    join has to follow.  A table has at least 2**27 bits.  For a large set, give its size: with a byte or more for
+    each member, the share of others that are found stays below a twentieth.
     """
 
-    BITS = 27
+    LEAST, MOST = 27, 31
 
-    def __init__(self, hashes: DataFrame):
+    def __init__(self, hashes: DataFrame, size: int = 0):
         """hashes: one bigint column."""
+        words, places = 2**min(max(self.LEAST, (8 * size).bit_length()), self.MOST) // 64, self._places
+
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            places = [self._places(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)) for batch in batches]
-            places = np.unique(np.concatenate([np.zeros(0, np.uint64), *places]))
-            bits = np.zeros(2**self.BITS // 8, np.uint8)
-            np.bitwise_or.at(bits, places >> np.uint64(3), self._bit(places))
-            filled = np.flatnonzero(bits)
+            table = np.zeros(words, np.uint64)
+            for batch in batches:
+                np.bitwise_or.at(table, *places(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), words))
+            filled = np.flatnonzero(table)
             for k in range(0, len(filled), 100_000):
                 own = filled[k:k + 100_000]
-                yield pa.record_batch([pa.array(own), pa.array(bits[own].astype(np.int64))], names=["byte", "bits"])
+                yield pa.record_batch([pa.array(own), pa.array(table[own].view(np.int64))], names=["word", "bits"])
 
-        self.table = np.zeros(2**self.BITS // 8, np.uint8)
-        found = hashes.mapInArrow(mark, "byte bigint, bits bigint").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
-        self.table[found["byte"].to_numpy()] = found["bits"].to_numpy()
+        found = hashes.mapInArrow(mark, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.table = np.zeros(words, np.uint64)
+        self.table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
     def __getstate__(self) -> bytes:
         return zlib.compress(self.table, 1)  # mostly empty for a small set
 
     def __setstate__(self, state: bytes) -> None:
-        self.table = np.frombuffer(zlib.decompress(state), np.uint8)
+        self.table = np.frombuffer(zlib.decompress(state), np.uint64)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be in the set."""
-        places = self._places(hashes)
-        return (self.table[places >> np.uint64(3)] & self._bit(places)) > 0
-
-    @classmethod
-    def _places(cls, hashes: np.ndarray) -> np.ndarray:
-        return hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - cls.BITS)
+        word, bits = self._places(hashes, len(self.table))
+        return self.table[word] & bits == bits
 
     @staticmethod
-    def _bit(places: np.ndarray) -> np.ndarray:
-        return np.left_shift(np.uint8(1), (places & np.uint64(7)).astype(np.uint8))
+    def _places(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word of the table that belongs to each hash, and the three bits of it that are set for the hash."""
+        mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        bits = np.zeros(len(hashes), np.uint64)
+        for shift in (20, 26, 32):
+            bits |= np.uint64(1) << (mixed >> np.uint64(shift) & np.uint64(63))
+        return mixed >> np.uint64(65 - words.bit_length()), bits

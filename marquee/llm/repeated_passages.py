@@ -26,8 +26,10 @@ BEFORE = LENGTH - CORE
 AROUND = BEFORE + LENGTH
 #: A byte that UTF-8 never uses stands between texts.
 GAP = b"\xff" * LENGTH
-#: Bytes of text looked at together, and surroundings sorted together.
-CHUNK, SORTED_TOGETHER = 4_000_000, 25_000
+#: The bytes around a place that lie in the first and in the second half of a string through it.
+HALVES = slice(BEFORE // 2, LENGTH), slice(BEFORE, LENGTH + BEFORE // 2)
+#: Bytes of text looked at together, and surroundings compared together.
+CHUNK, COMPARED_TOGETHER = 4_000_000, 50_000
 
 
 def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -124,19 +126,58 @@ def _surroundings(texts: DataFrame, firsts: Presence, shared: Presence) -> DataF
     return texts.mapInArrow(run, "core bigint, around binary, doc_id bigint, tag int, start int")
 
 
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of bytes."""
+    hashes = np.zeros(len(rows), np.uint64)
+    for k in [*range(0, rows.shape[1] - 7, 8), rows.shape[1] - 8]:
+        hashes = (hashes ^ np.ascontiguousarray(rows[:, k:k + 8]).view("<u8").ravel()) * np.uint64(0x9FB21C651E98DF25)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def _alike(around: np.ndarray) -> np.ndarray:
+    """Which surroundings may share a string of LENGTH bytes through their place with others.
+
+    Such a string reaches at least half of the free bytes to one side of the short string at the place.
+    """
+    alike = np.zeros(len(around), bool)
+    for half in HALVES:
+        _, kind, n = np.unique(_row_hashes(around[:, half]), return_inverse=True, return_counts=True)
+        alike |= n[kind] > 1
+    return alike
+
+
+def _kinds(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different surroundings, and which of them each row has."""
+    _, at, kind = np.unique(_row_hashes(around), return_index=True, return_inverse=True)
+    if not np.array_equal(around[at[kind]], around):  # two of them have one hash
+        _, at, kind = np.unique(np.ascontiguousarray(around).view(f"V{AROUND}").ravel(), return_index=True, return_inverse=True)
+    return around[at], kind
+
+
 def _repeats(around: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which bytes around each place repeat a smaller document: (row, from, to), rows possibly more than once.
 
-    Equal surroundings are sorted once; all but those of the smallest document repeat as a whole.
+    All but the smallest document with equal surroundings repeat as a whole.  Suffixes are sorted once for equal
+    surroundings, and only of those that may share a part with others.
     """
-    kinds, kind = np.unique(np.ascontiguousarray(around).view(f"V{AROUND}").ravel(), return_inverse=True)
+    kinds, kind = _kinds(around)
     first = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(first, kind, docs)
     whole = np.flatnonzero(docs > first[kind])
-    text = np.full((len(kinds), AROUND + 1), 255, np.uint8)
-    text[:, :AROUND] = kinds.view(np.uint8).reshape(-1, AROUND)
-    inside = text[:, :AROUND] != 255
+    inside = kinds != 255
     lead, size = np.argmax(inside, axis=1), inside.sum(axis=1)
+    whole_ranges = whole, lead[kind[whole]], (lead + size)[kind[whole]]
+    # from here on, kinds are those that may share a part, and own the rows of the smallest document with each
+    alike = _alike(kinds)
+    own = np.flatnonzero((docs == first[kind]) & alike[kind])
+    kind = (np.cumsum(alike) - 1)[kind[own]]
+    own, kind = own[np.argsort(kind, kind="stable")], np.sort(kind)
+    first, lead, size = first[alike], lead[alike], size[alike]
+    text = np.full((len(first), AROUND + 1), 255, np.uint8)
+    text[:, :AROUND] = kinds[alike]
+    if not len(text):
+        return whole_ranges
     suffixes = suffix_array(text.ravel(), LENGTH)
     row, offset = np.divmod(suffixes, AROUND + 1)
     full = (offset >= lead[row]) & (offset + LENGTH <= (lead + size)[row])
@@ -144,26 +185,26 @@ def _repeats(around: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarr
     edges = np.flatnonzero(~shares_prefix(text.ravel(), suffixes, LENGTH))
     smallest = np.repeat(np.minimum.reduceat(first[row], edges), np.diff(np.append(edges, len(row)))) if len(row) else first[row]
     repeated = smallest < first[row]
-    covered = np.zeros((len(kinds), BEFORE + 2), np.int8)  # one more on either side of the offsets
+    covered = np.zeros((len(text), BEFORE + 2), np.int8)  # one more on either side of the offsets
     covered[row[repeated], offset[repeated] + 1] = 1
     change = np.diff(np.pad(covered, ((0, 0), (0, 1))), axis=1)
     (row, begin), (_, end) = np.nonzero(change > 0), np.nonzero(change < 0)
     # those ranges hold for every row of the smallest document with these surroundings
-    own = np.flatnonzero(docs == first[kind])
-    own = own[np.argsort(kind[own], kind="stable")]
-    low, high = np.searchsorted(kind[own], row), np.searchsorted(kind[own], row, side="right")
+    low, high = np.searchsorted(kind, row), np.searchsorted(kind, row, side="right")
     ranges = np.repeat(np.arange(len(row)), high - low)
     rows = own[np.arange(len(ranges)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[ranges]]
-    return (np.concatenate((whole, rows)), np.concatenate((lead[kind[whole]], begin[ranges])),
-            np.concatenate(((lead + size)[kind[whole]], end[ranges] - 1 + LENGTH)))
+    return tuple(map(np.concatenate, zip(whole_ranges, (rows, begin[ranges], end[ranges] - 1 + LENGTH))))
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated ranges of documents from surroundings that come sorted by core."""
     def found(table: pa.Table) -> pa.RecordBatch:
         docs = table["doc_id"].to_numpy()
-        values = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, AROUND)
-        rows, begin, end = _repeats(values, docs)
+        values = np.concatenate([np.frombuffer(own.buffers()[2], np.uint8)[:(own.offset + len(own)) * AROUND][own.offset * AROUND:]
+                                 for own in table["around"].chunks]).reshape(-1, AROUND)
+        alike = np.flatnonzero(_alike(values))
+        rows, begin, end = _repeats(values[alike], docs[alike])
+        rows = alike[rows]
         long = end - begin >= LENGTH
         rows, begin, end = rows[long], begin[long], end[long]
         start = table["start"].to_numpy()[rows]
@@ -172,16 +213,16 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                names=["doc_id", "tag", "begin", "end"])
 
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in filter(len, batches):
         held.append(batch)
-        if sum(own.num_rows for own in held) >= SORTED_TOGETHER:
+        if sum(own.num_rows for own in held) >= COMPARED_TOGETHER and held[0]["core"][0] != batch["core"][-1]:
             table = pa.Table.from_batches(held)
             cores = table["core"].to_numpy()
             cut = int(np.searchsorted(cores, cores[-1]))  # the last core may go on
             if cut:
                 yield found(table.slice(0, cut))
                 held = table.slice(cut).combine_chunks().to_batches()
-    if held and sum(own.num_rows for own in held):
+    if held:
         yield found(pa.Table.from_batches(held))
 
 
@@ -215,7 +256,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     known = texts.where("doc_id IS NOT NULL")
     copies = saved(known.groupBy("node").agg(F.min("doc_id").alias("first")), "first-copies")
     firsts = Presence(copies.select("first"))
-    shared = Presence(_shared_places(known.select("doc_id", "bytes"), firsts))
+    cores = saved(_shared_places(known.select("doc_id", "bytes"), firsts), "shared-places")
+    shared = Presence(cores, cores.count())
     around = _surroundings(known.select("doc_id", "bytes", "tag"), firsts, shared)
     ranges = saved(around.repartition("core").sortWithinPartitions("core")
                    .mapInArrow(_covered, "doc_id bigint, tag int, begin int, end int")

@@ -5,7 +5,9 @@ import random
 
 import numpy as np
 
-from marquee.llm.repeated_passages import remove_repeated_passages
+from marquee.llm import repeated_passages
+from marquee.llm.common import Presence
+from marquee.llm.repeated_passages import AROUND, BEFORE, CORE, remove_repeated_passages
 from marquee.llm.suffix_array import shares_prefix, suffix_array
 
 
@@ -55,3 +57,22 @@ def test_removal(rows):
     found = remove_repeated_passages(rows(*numbered)).drop("kept").collect()
     assert sorted(map(tuple, found), key=str) == expected(numbered)
     assert remove_repeated_passages(rows().where("false")).count() == 0
+
+
+def test_table_of_bits_grows_with_its_set(spark, monkeypatch):
+    monkeypatch.setattr(Presence, "LEAST", 17)
+    members = 200_000
+    table = Presence(spark.range(members), members)
+    assert table.find(np.arange(0, members, dtype=np.uint64)).all()
+    assert table.find(np.arange(members, 2 * members, dtype=np.uint64)).mean() < 0.05
+
+
+def test_only_surroundings_that_share_a_part_are_sorted(monkeypatch):
+    rng = np.random.default_rng(2)
+    around = rng.integers(97, 123, (300, AROUND), dtype=np.uint8)
+    around[:, BEFORE:BEFORE + CORE] = 65  # one short string in all of them
+    around[1, 10:60] = around[0, 10:60]
+    sizes = []
+    monkeypatch.setattr(repeated_passages, "suffix_array", lambda text, depth: sizes.append(len(text)) or suffix_array(text, depth))
+    found = [part.tolist() for part in repeated_passages._repeats(around, np.arange(300))]
+    assert found == [[1], [10], [60]] and sizes == [2 * (AROUND + 1)]
