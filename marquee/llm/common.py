@@ -61,6 +61,11 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [text or "" for text in batch.column(column).to_pylist()]
 
 
+def each_text(batch: pa.RecordBatch) -> Iterator[str]:
+    """The texts of a batch one after the other, so that only one of them is held twice."""
+    return (text.as_py() or "" for text in batch.column("text"))
+
+
 def crc32_of_id(column: str = "doc_id") -> F.Column:
     """Checksum of an id written as text: a stable way to deal rows into folds."""
     return F.crc32(F.col(column).cast("string").cast("binary"))
@@ -84,7 +89,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: str) -> int:
         found = xxhash.xxh64_intdigest(word)
-        if len(self) >= 500_000:
+        if len(self) >= 250_000:
             self.clear()
         if len(word) < 100:
             self[word] = found

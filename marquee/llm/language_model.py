@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import Presence, WordHashes, crc32_of_id, in_use, map_batches, saved, texts
+from marquee.llm.common import Presence, WordHashes, crc32_of_id, each_text, in_use, map_batches, saved
 
 #: The hash of the boundary before and after a text.
 BOUNDARY = 0
 #: Values sent to every task at most, and words counted at a time.
-FREQUENT, BLOCK = 1_500_000, 2_000_000
+FREQUENT, BLOCK = 1_500_000, 1_000_000
 PAIRS = "first bigint, second bigint, n bigint"
 _HASHES = WordHashes()
 
@@ -44,25 +44,33 @@ def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(documents: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """(first, second, n) of the texts, counted in blocks before they are moved; ``wanted`` tells from ids which texts count."""
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+    """(first, second, n) of the texts, counted in blocks before they are moved; ``wanted`` tells from ids which texts count.
+
+    Pairs with one first word follow each other, so that they take less room when they are moved and stored.
+    """
+    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first, second = (np.concatenate([codes[part] for codes in held]) for part in (slice(None, -1), slice(1, None)))
         _, at, n = np.unique(pair_codes(first, second), return_index=True, return_counts=True)
-        return pa.record_batch([pa.array(first[at].view(np.int64)), pa.array(second[at].view(np.int64)), pa.array(n)], names=["first", "second", "n"])
+        order = np.argsort(first[at])
+        at, n = at[order], n[order]
+        for k in range(0, len(at), 50_000):
+            own = at[k:k + 50_000]
+            yield pa.record_batch([pa.array(first[own].view(np.int64)), pa.array(second[own].view(np.int64)), pa.array(n[k:k + 50_000])],
+                                  names=["first", "second", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             if wanted:
                 batch = batch.filter(pa.array(wanted(batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64))))
-            for text in texts(batch):
+            for text in each_text(batch):
                 held.append(word_codes(text))
                 size += len(held[-1])
                 if size >= BLOCK:
-                    yield counted(held)
+                    yield from counted(held)
                     held, size = [], 0
         if held:
-            yield counted(held)
+            yield from counted(held)
 
     return documents.select("doc_id", "text").mapInArrow(run, PAIRS)
 
@@ -146,12 +154,12 @@ def perplexities(documents: DataFrame, values: DataFrame, unknown: float) -> Dat
     order = np.argsort(codes)
     rare = values.where(F.col("n") < least).select("code", "value")
     shared = documents.sparkSession.sparkContext.broadcast(
-        (codes[order], frequent["value"].to_numpy()[order].astype(np.float32), Presence(rare.select("code"))))
+        (codes[order], frequent["value"].to_numpy()[order].astype(np.float32), Presence(rare.select("code"), rare.count())))
 
     def run(batch: pa.RecordBatch) -> dict:
         known, value, others = shared.value
         sums, sizes, asked = [], [], []
-        for text in texts(batch):
+        for text in each_text(batch):
             words = word_codes(text)
             found = np.concatenate((words[1:], pair_codes(words[:-1], words[1:])))
             at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
