@@ -19,14 +19,23 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, free_disk: bool = False) -> DataFrame:
     """The rows written once to the shared folder and read back.
 
-    This cuts the lineage and survives lost executors, since every executor can read the files.
+    This cuts the lineage and survives lost executors, since every executor can read the files.  With ``free_disk``
+    Spark deletes what it shuffled for the rows as soon as they are written, not some time later.
     """
     spark = df.sparkSession
     path = f"{run_dir(spark, purpose)}/rows"
-    df.write.parquet(path)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    if free_disk:
+        spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if free_disk:
+            spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -170,3 +170,20 @@ def test_word_salad_is_not_fluent(spark, rows):
     found = language_model.judge_fluency(rows(*enumerate(texts + salad)), labels(spark, "x", ((k, 1) for k in range(200)))).collect()
     kept = {row["doc_id"] for row in found if row["kept"]}
     assert len([k for k in range(300) if k in kept]) > 290 and len([k for k in range(300, 600) if k in kept]) < 10
+
+
+def test_rare_pairs_are_moved_once_and_not_stored(spark, capsys):
+    rng = random.Random(9)
+    blocks = [Counter((rng.randrange(40), rng.randrange(40)) for _ in range(500)) for _ in range(3)]
+    counts = spark.createDataFrame([(*pair, n) for block in blocks for pair, n in block.items()], language_model.PAIRS)
+    summed = language_model.sum_pairs(counts, 3)
+    summed.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    found, whole = summed.collect(), sum(blocks, Counter())
+    assert {(row["first"], row["second"]): row["n"] for row in found if row["first"] is not None} == {pair: n for pair, n in whole.items() if n >= 3}
+    rare = Counter()
+    for row in found:
+        if row["first"] is None:
+            rare[row["second"], row["n"]] += row["pairs"]
+    assert rare == Counter((second, n) for (_, second), n in whole.items() if n < 3)
+    assert len(found) < 0.9 * len(whole)
