@@ -5,19 +5,23 @@ over its words and pairs: each word has a value for its own frequency and for wh
 the model knows adds a value of its own.  So scoring is a join of the words and pairs of documents with one table
 of values, which may be as long as the corpus makes it.
 
-Most words of a text are frequent ones, so the values of the most frequent words and pairs go to every task, in a
-table of fixed size.  Only the other words and pairs that the model has are joined.
+Most words of a text are frequent ones, so the values of words and pairs that make up a certain share of the trusted
+text go to every task.  There are never more than a fixed number of them, and they cover about the same part of a text
+however long the corpus is.  Only the other words and pairs that the model has are joined, packed by blocks of documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marquee.llm.common import Presence, WordHashes, crc32_of_id, each_text, in_use, map_batches, saved
 
@@ -26,6 +30,9 @@ BOUNDARY = 0
 #: Values sent to every task at most, and words counted at a time.
 FREQUENT, BLOCK = 1_500_000, 1_000_000
 PAIRS = "first bigint, second bigint, n bigint"
+SUMS = pa.schema({"doc_id": pa.int64(), "lang": pa.string(), "n_words": pa.int64(), "known": pa.float64()})
+#: Places of values in a block of documents, by part of the range of codes; a row with a negative part has the documents.
+PLACES = pa.schema({"part": pa.int64(), "block": pa.int64(), "codes": pa.binary(), "others": pa.binary(), "rows": pa.list_(pa.struct(SUMS))})
 _HASHES = WordHashes()
 
 
@@ -156,45 +163,142 @@ def train(pairs: DataFrame, least_count: int = 2) -> tuple[DataFrame, float]:
     return saved(of_words.unionByName(of_pairs), "model-values", free_disk=True), math.log(unknown)
 
 
+def _in_planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: the zeros of small numbers lie together, which packs well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def dealt(codes: np.ndarray, others: np.ndarray, parts: int) -> Iterator[dict]:
+    """Codes, each with another number, as one row for each part of the range of codes; in order, by their differences."""
+    order = np.argsort(codes)
+    codes, others = codes[order], others[order]
+    part = (codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    ends = np.flatnonzero(np.diff(part, append=np.uint64(parts))) + 1
+    for start, end in zip([0, *ends], ends):
+        yield {"part": int(part[start]), "codes": _in_planes(np.diff(codes[start:end], prepend=np.uint64(0))), "others": _in_planes(others[start:end])}
+
+
+def _dealt_values(values: DataFrame, parts: int) -> DataFrame:
+    """(code, value) rows as ``PLACES`` without a block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append((batch.column("code").to_numpy().view(np.uint64), batch.column("value").to_numpy().astype(np.float32)))
+                size += batch.num_rows
+            if size >= BLOCK or size and batch is None:
+                yield pa.RecordBatch.from_pylist(list(dealt(*map(np.concatenate, zip(*held)), parts)), schema=PLACES)
+                held, size = [], 0
+
+    return values.mapInArrow(run, from_arrow_schema(PLACES))
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the places of each block add to its documents; the values of a part come before the places in it."""
+    part, held, codes, values = None, [], None, None
+    for batch in batches:
+        found = []
+        for k, (own, block) in enumerate(zip(batch.column("part").to_pylist(), batch.column("block").to_pylist())):
+            if own < 0:  # the documents of a block
+                found.append({"block": block, "part": own, "rows": batch.column("rows")[k].as_py()})
+                continue
+            if own != part:
+                part, held, codes = own, [], None
+            asked = np.cumsum(_from_planes(batch.column("codes")[k].as_py(), np.uint64), dtype=np.uint64)
+            others = batch.column("others")[k].as_py()
+            if block is None:
+                held.append((asked, _from_planes(others, np.float32)))
+                continue
+            if codes is None:
+                codes, values = map(np.concatenate, zip(*held)) if held else (np.zeros(0, np.uint64), np.zeros(0, np.float32))
+                order = np.argsort(codes)
+                codes, values = codes[order], values[order]
+            if len(codes):
+                at = np.minimum(np.searchsorted(codes, asked), len(codes) - 1)
+                hit = codes[at] == asked
+                rows = _from_planes(others, np.uint32)[hit]
+                sums = np.bincount(rows, values[at[hit]])
+                rows = np.unique(rows)
+                found.append({"block": block, "part": own, "codes": _in_planes(np.diff(rows, prepend=np.uint32(0))), "others": _in_planes(sums[rows].astype(np.float32))})
+        yield pa.RecordBatch.from_pylist(found, schema=PLACES)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each block with all that was found for them; they come before what was found."""
+    rows, more = [], None
+
+    def summed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([row | {"known": row["known"] + x} for row, x in zip(rows, more.tolist())], schema=SUMS)
+
+    for batch in batches:
+        for k, part in enumerate(batch.column("part").to_pylist()):
+            if part < 0:
+                if rows:
+                    yield summed()
+                rows = batch.column("rows")[k].as_py()
+                more = np.zeros(len(rows))
+            else:
+                at = np.cumsum(_from_planes(batch.column("codes")[k].as_py(), np.uint32))
+                more[at] += _from_planes(batch.column("others")[k].as_py(), np.float32)
+    if rows:
+        yield summed()
+
+
+def least_frequent(values: DataFrame) -> float:
+    """The count from which a value goes to every task: a fixed share of all counts, which at most FREQUENT values can have."""
+    return (values.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+
+
 def perplexities(documents: DataFrame, values: DataFrame, unknown: float) -> DataFrame:
     """doc_id, lang, n_words and perplexity of each document, whole texts; no word, no perplexity."""
-    # the least count with which at most FREQUENT values are frequent
-    steps = values.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n"))
-    least, seen = 2**62, 0
-    for row in steps.toLocalIterator():
-        seen += row["rows"]
-        if seen > FREQUENT:
-            break
-        least = row["n"]
+    spark = documents.sparkSession
+    least = least_frequent(values)
     frequent = values.where(F.col("n") >= least).select("code", "value").toArrow()
     codes = frequent["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
     rare = values.where(F.col("n") < least).select("code", "value")
-    shared = documents.sparkSession.sparkContext.broadcast(
+    shared = spark.sparkContext.broadcast(
         (codes[order], frequent["value"].to_numpy()[order].astype(np.float32), Presence(rare.select("code"), rare.count())))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def run(batch: pa.RecordBatch) -> dict:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, value, others = shared.value
-        sums, sizes, asked = [], [], []
-        for text in each_text(batch):
-            words = word_codes(text)
-            found = np.concatenate((words[1:], pair_codes(words[:-1], words[1:])))
-            at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            hit = known[at] == found if len(known) else np.zeros(len(found), bool)
-            sums.append(float(value[at[hit]].sum(dtype=np.float64)) + unknown * (len(words) - 1))
-            sizes.append(len(words) - 2)
-            missed = found[~hit]
-            asked.append(missed[others.find(missed)].view(np.int64))
-        return {"doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "n_words": sizes, "known": sums, "asked": asked}
-
-    rows = saved(map_batches(documents.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text"), run,
-                             "doc_id bigint, lang string, n_words bigint, known double, asked array<bigint>")
-                 .withColumn("row", F.monotonically_increasing_id()), "known-words")
-    joined = (rows.select("row", F.explode("asked").alias("code")).join(rare, "code")
-              .groupBy("row").agg(F.sum("value").alias("more")))
-    total = F.col("known") + F.coalesce("more", F.lit(0.0))
-    return rows.join(joined, "row", "left").select(
-        "doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(-total / (F.col("n_words") + 1))).alias("perplexity"))
+        block, rows, asked, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def places() -> pa.RecordBatch:
+            at = np.repeat(np.arange(len(asked), dtype=np.uint32), [len(x) for x in asked])
+            found = dealt(np.concatenate(asked), at, parts) if len(at) else ()
+            return pa.RecordBatch.from_pylist([{"part": -1 - block, "block": block, "rows": rows}, *({"block": block} | x for x in found)],
+                                              schema=PLACES)
+
+        for batch in batches:
+            for doc_id, lang, text in zip(batch.column("doc_id").to_pylist(), batch.column("lang").to_pylist(), each_text(batch)):
+                words = word_codes(text)
+                found = np.concatenate((words[1:], pair_codes(words[:-1], words[1:])))
+                at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
+                hit = known[at] == found if len(known) else np.zeros(len(found), bool)
+                missed = found[~hit]
+                asked.append(missed[others.find(missed)])
+                rows.append({"doc_id": doc_id, "lang": lang, "n_words": len(words) - 2,
+                             "known": float(value[at[hit]].sum(dtype=np.float64)) + unknown * (len(words) - 1)})
+                size += len(words)
+                if size >= BLOCK or len(rows) == 20_000:
+                    yield places()
+                    block, rows, asked, size = block + 1, [], [], 0
+        if rows:
+            yield places()
+
+    asked = documents.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text").mapInArrow(run, from_arrow_schema(PLACES))
+    found = (asked.unionByName(_dealt_values(rare, parts)).repartition("part").sortWithinPartitions("part", F.col("block").asc_nulls_first())
+             .mapInArrow(_look_up, from_arrow_schema(PLACES)))
+    sums = found.repartition("block").sortWithinPartitions("block", "part").mapInArrow(_add_up, from_arrow_schema(SUMS))
+    return sums.select("doc_id", "lang", "n_words",
+                       F.when(F.col("n_words") > 0, F.exp(-F.col("known") / (F.col("n_words") + 1))).alias("perplexity"))
 
 
 def judge_fluency(documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> DataFrame:

@@ -187,3 +187,21 @@ def test_rare_pairs_are_moved_once_and_not_stored(spark, capsys):
             rare[row["second"], row["n"]] += row["pairs"]
     assert rare == Counter((second, n) for (_, second), n in whole.items() if n < 3)
     assert len(found) < 0.9 * len(whole)
+
+
+def test_rare_places_are_packed_and_in_proportion(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    codes, rows = rng.integers(0, 2**64, 200_000, np.uint64), np.sort(rng.integers(0, 2000, 200_000)).astype(np.uint32)
+    found, size = [], 0
+    for part in language_model.dealt(codes, rows, 40):
+        own = np.cumsum(language_model._from_planes(part["codes"], np.uint64), dtype=np.uint64)
+        assert (own >> np.uint64(32)).min() * 40 >> 32 == (own >> np.uint64(32)).max() * 40 >> 32 == part["part"]
+        found += zip(own.tolist(), language_model._from_planes(part["others"], np.uint32).tolist())
+        size += sum(len(zlib.compress(part[name], 1)) for name in ("codes", "others"))
+    assert sorted(found) == sorted(zip(codes.tolist(), rows.tolist())) and size < 8.5 * len(codes)
+    # a corpus of ten times the size has more rare values, but the same ones are frequent
+    monkeypatch.setattr(language_model, "FREQUENT", 100)
+    small = [500] * 5 + [3] * 90
+    for counts in (small, [10 * n for n in small] + [2] * 1000):
+        values = spark.createDataFrame(list(enumerate(counts)), "code bigint, n bigint")
+        assert values.where(f"n >= {language_model.least_frequent(values)}").count() == 5
